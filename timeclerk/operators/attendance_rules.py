@@ -76,15 +76,11 @@ def fill_clock_out(classified: DataFrame) -> DataFrame:
     )
 
 
-def load_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) -> LoadResult:
-    """Validate, de-duplicate and classify raw attendance records.
+def flag_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Distinct raw records with the shift attached and validation flags.
 
-    Rejected: a status that is not NULL or an allowed code after cleaning
-    (``bad_status``), an employee not in ``employees`` (``unknown_employee``),
-    notes over 255 characters (``notes_too_long``), and every record of an
-    employee-day other than the earliest-recorded valid one
-    (``duplicate_day``; ties go to the lowest id). Kept records get the
-    cleaned or inferred status and the default clock-out.
+    ``_kept`` marks the record each employee-day keeps: the earliest
+    ``recorded_at`` (ties: lowest id) among records that pass validation.
     """
     x = distinct_records(with_shift(att, employees, shifts))
     status = E.clean_code("status")
@@ -94,7 +90,7 @@ def load_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) ->
     eligible = ~(bad_status | unknown | long_notes)
     day = Window.partitionBy("employee_id", "att_date")
     first_ok = F.min(F.when(eligible, F.struct("recorded_at", "attendance_id"))).over(day)
-    x = (
+    return (
         x.withColumn("_status", status)
         .withColumn("_bad_status", bad_status)
         .withColumn("_unknown", unknown)
@@ -102,12 +98,20 @@ def load_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) ->
         .withColumn("_eligible", eligible)
         .withColumn("_kept", eligible & (F.col("attendance_id") == first_ok["attendance_id"]))
     )
-    kept = (
-        x.where("_kept")
+
+
+def kept_records(flagged: DataFrame) -> DataFrame:
+    """Kept records with the cleaned or inferred status and default clock-out."""
+    return (
+        flagged.where("_kept")
         .withColumn("status", F.coalesce("_status", E.infer_status("clock_in", _deadline())))
         .withColumn("clock_out", E.default_clock_out("clock_out", "status", "att_date", "shift_end"))
         .select(*ATTENDANCE_COLUMNS)
     )
+
+
+def rejected_records(flagged: DataFrame) -> DataFrame:
+    """Records not kept, as received, with every reason that applies."""
     reasons = F.filter(
         F.array(
             F.when(F.col("_bad_status"), F.lit("bad_status")),
@@ -117,8 +121,21 @@ def load_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) ->
         ),
         lambda r: r.isNotNull(),
     )
-    rejected = x.where(~F.col("_kept")).select(*ATTENDANCE_COLUMNS, reasons.alias("reasons"))
-    return LoadResult(kept=kept, rejected=rejected)
+    return flagged.where(~F.col("_kept")).select(*ATTENDANCE_COLUMNS, reasons.alias("reasons"))
+
+
+def load_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) -> LoadResult:
+    """Validate, de-duplicate and classify raw attendance records.
+
+    Rejected: a status that is not NULL or an allowed code after cleaning
+    (``bad_status``), an employee not in ``employees`` (``unknown_employee``),
+    notes over 255 characters (``notes_too_long``), and every record of an
+    employee-day other than the earliest-recorded valid one
+    (``duplicate_day``; ties go to the lowest id). Kept records get the
+    cleaned or inferred status and the default clock-out.
+    """
+    flagged = flag_attendance(att, employees, shifts)
+    return LoadResult(kept=kept_records(flagged), rejected=rejected_records(flagged))
 
 
 def recompute_status(

@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timeclerk.plans import reporting
+from timeclerk.plans import attendance, corrections, integrity, punches, reporting
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    # Monthly and historical reports.
     "monthly_summary": reporting.monthly_summary,
     "late_arrivals": reporting.late_arrivals,
     "absentees_on_date": reporting.absentees_on_date,
@@ -29,4 +30,52 @@ JOBS: dict[str, Job] = {
     "monthly_work_minutes": reporting.monthly_work_minutes,
     "range_work_hours": reporting.range_work_hours,
     "attendance_total_hours": reporting.attendance_total_hours,
+    # Attendance load, rules, roster and record lists.
+    "ingest_attendance": attendance.ingest_attendance,
+    "classify_status": attendance.classify_status,
+    "default_clock_out": attendance.default_clock_out,
+    "recompute_status_backfill": attendance.recompute_status_backfill,
+    "recompute_status_preserving": attendance.recompute_status_preserving,
+    "override_status_range": attendance.override_status_range,
+    "record_no_shows": attendance.record_no_shows,
+    "business_days": attendance.business_days,
+    "expected_roster": attendance.expected_roster,
+    "daily_work_minutes": attendance.daily_work_minutes,
+    "no_show_days": attendance.no_show_days,
+    "monthly_summary_with_no_shows": attendance.monthly_summary_with_no_shows,
+    "weekend_holiday_work": attendance.weekend_holiday_work,
+    "negative_work_minutes": attendance.negative_work_minutes,
+    "records_before_hire": attendance.records_before_hire,
+    "employee_month_records": attendance.employee_month_records,
+    "late_streaks": attendance.late_streaks,
+    "absence_streaks": attendance.absence_streaks,
+    "audit_sample_records": attendance.audit_sample_records,
+    "duplicate_employee_days": attendance.duplicate_employee_days,
+    "quarantine_summary": attendance.quarantine_summary,
+    # Badge punches.
+    "ingest_clock_punches": punches.ingest_clock_punches,
+    "derive_attendance_from_punches": punches.derive_attendance_from_punches,
+    "reconcile_attendance_with_punches": punches.reconcile_attendance_with_punches,
+    "work_intervals_from_punches": punches.work_intervals_from_punches,
+    "double_tap_punches": punches.double_tap_punches,
+    "device_hourly_traffic": punches.device_hourly_traffic,
+    "late_uploaded_punches": punches.late_uploaded_punches,
+    "unknown_badge_punches": punches.unknown_badge_punches,
+    # Integrity and key maintenance.
+    "check_not_null": integrity.check_not_null,
+    "check_unique": integrity.check_unique,
+    "check_salary_positive": integrity.check_salary_positive,
+    "check_enum": integrity.check_enum,
+    "check_length": integrity.check_length,
+    "check_foreign_keys": integrity.check_foreign_keys,
+    "validate_all_tables": integrity.validate_all_tables,
+    "role_department_mismatch": integrity.role_department_mismatch,
+    "delete_departments_restrict": integrity.delete_departments_restrict,
+    "delete_employees_cascade": integrity.delete_employees_cascade,
+    "rekey_departments_cascade": integrity.rekey_departments_cascade,
+    "insert_holidays_ignore": integrity.insert_holidays_ignore,
+    # Corrections.
+    "apply_attendance_corrections": corrections.apply_attendance_corrections,
+    "latest_correction_per_record": corrections.latest_correction_per_record,
+    "corrections_audit": corrections.corrections_audit,
 }
