@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timeclerk.plans import attendance, corrections, integrity, punches, reporting
+from timeclerk.plans import approximate, attendance, closing, corrections, integrity, punches, reporting
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,4 +78,12 @@ JOBS: dict[str, Job] = {
     "apply_attendance_corrections": corrections.apply_attendance_corrections,
     "latest_correction_per_record": corrections.latest_correction_per_record,
     "corrections_audit": corrections.corrections_audit,
+    # Approximate dashboards.
+    "approx_daily_attendees": approximate.approx_daily_attendees,
+    "approx_arrival_quantiles": approximate.approx_arrival_quantiles,
+    "approx_device_people": approximate.approx_device_people,
+    "approx_busiest_devices": approximate.approx_busiest_devices,
+    # Period jobs.
+    "month_end_close": closing.month_end_close,
+    "backfill_by_month_resumable": closing.backfill_by_month_resumable,
 }
