@@ -52,10 +52,11 @@ def _deadline() -> F.Column:
 def distinct_records(att: DataFrame) -> DataFrame:
     """Drop re-sent copies (same ``attendance_id``, identical values).
 
-    Keyed on employee and date as well, which copies share, so the exchange
-    that already groups rows by employee is reused.
+    Copies are identical rows, so a plain ``distinct`` suffices: a hash
+    aggregate on grouping keys only, and any partitioning by employee (such
+    as the shift join's) already satisfies it, so it adds no exchange.
     """
-    return att.dropDuplicates(["employee_id", "att_date", "attendance_id"])
+    return att.distinct()
 
 
 def classify_status(att: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -82,21 +83,25 @@ def flag_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) ->
     ``_kept`` marks the record each employee-day keeps: the earliest
     ``recorded_at`` (ties: lowest id) among records that pass validation.
     """
-    x = distinct_records(with_shift(att, employees, shifts))
+    x = with_shift(att, employees, shifts)
     status = E.clean_code("status")
     bad_status = ~E.valid_attendance_code(status)
     unknown = ~F.col("employee_known")
     long_notes = F.coalesce(F.length("notes") > E.NOTES_MAX_LENGTH, F.lit(False))
     eligible = ~(bad_status | unknown | long_notes)
+    # The per-day window runs before copies are dropped (copies do not change
+    # a minimum), so the distinct that follows reuses the window's
+    # (employee_id, att_date) partitioning instead of shuffling again.
     day = Window.partitionBy("employee_id", "att_date")
     first_ok = F.min(F.when(eligible, F.struct("recorded_at", "attendance_id"))).over(day)
+    x = distinct_records(x.withColumn("_first_ok", first_ok["attendance_id"]))
     return (
         x.withColumn("_status", status)
         .withColumn("_bad_status", bad_status)
         .withColumn("_unknown", unknown)
         .withColumn("_long_notes", long_notes)
         .withColumn("_eligible", eligible)
-        .withColumn("_kept", eligible & (F.col("attendance_id") == first_ok["attendance_id"]))
+        .withColumn("_kept", eligible & (F.col("attendance_id") == F.col("_first_ok")))
     )
 
 

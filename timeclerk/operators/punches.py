@@ -43,15 +43,14 @@ def _known_ids(employees: DataFrame) -> DataFrame:
 def distinct_punches_with_employee(punches: DataFrame, employees: DataFrame) -> DataFrame:
     """Raw punches with re-uploaded copies dropped and ``_known`` telling
     whether the badge belongs to an employee (false for NULL ids)."""
-    unreadable = (
-        punches.where(F.col("employee_id").isNull())
-        .dropDuplicates(["punch_id"])
-        .withColumn("_known", F.lit(False))
-    )
+    # Copies are identical rows, so ``distinct`` drops them with a hash
+    # aggregate on grouping keys; after the join it reuses the employee_id
+    # partitioning.
+    unreadable = punches.where(F.col("employee_id").isNull()).distinct().withColumn("_known", F.lit(False))
     keyed = (
         punches.where(F.col("employee_id").isNotNull())
         .join(_known_ids(employees), "employee_id", "left")
-        .dropDuplicates(["employee_id", "punch_id"])
+        .distinct()
         .withColumn("_known", F.coalesce("_known", F.lit(False)))
     )
     return keyed.select(*PUNCH_COLUMNS, "_known").unionByName(unreadable.select(*PUNCH_COLUMNS, "_known"))
@@ -172,7 +171,7 @@ def hourly_traffic(punches: DataFrame) -> DataFrame:
 def late_uploads(raw_punches: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Per device: punches received more than ``threshold_seconds`` after they
     happened, the worst delay in whole minutes and the first late arrival."""
-    x = raw_punches.dropDuplicates(["device_id", "punch_id"]).withColumn(
+    x = raw_punches.select("device_id", "punch_id", "punch_ts", "received_at").distinct().withColumn(
         "_late", E.whole_seconds("punch_ts", "received_at") > F.lit(threshold_seconds)
     )
     agg = x.groupBy("device_id").agg(
