@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timeclerk.plans import approximate, attendance, closing, corrections, integrity, punches, reporting
+from timeclerk.plans import approximate, attendance, closing, corrections, integrity, loading, models, punches, reporting
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -30,6 +30,9 @@ JOBS: dict[str, Job] = {
     "monthly_work_minutes": reporting.monthly_work_minutes,
     "range_work_hours": reporting.range_work_hours,
     "attendance_total_hours": reporting.attendance_total_hours,
+    # Reference-table loads.
+    "load_lookup_tables": loading.load_lookup_tables,
+    "load_employees": loading.load_employees,
     # Attendance load, rules, roster and record lists.
     "ingest_attendance": attendance.ingest_attendance,
     "classify_status": attendance.classify_status,
@@ -86,4 +89,8 @@ JOBS: dict[str, Job] = {
     # Period jobs.
     "month_end_close": closing.month_end_close,
     "backfill_by_month_resumable": closing.backfill_by_month_resumable,
+    # Models.
+    "absence_risk_model": models.absence_risk_model,
+    "late_arrival_forecast": models.late_arrival_forecast,
+    "arrival_anomaly_scores": models.arrival_anomaly_scores,
 }
