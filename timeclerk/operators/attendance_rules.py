@@ -52,9 +52,10 @@ def _deadline() -> F.Column:
 def distinct_records(att: DataFrame) -> DataFrame:
     """Drop re-sent copies (same ``attendance_id``, identical values).
 
-    Copies are identical rows, so a plain ``distinct`` suffices: a hash
-    aggregate on grouping keys only, and any partitioning by employee (such
-    as the shift join's) already satisfies it, so it adds no exchange.
+    Copies are identical rows, so a plain ``distinct`` suffices. It runs
+    before anything else: its partial aggregation collapses copies inside
+    each input task before the shuffle, so even a record re-sent millions of
+    times reaches the next stage at most once per task.
     """
     return att.distinct()
 
@@ -65,7 +66,7 @@ def classify_status(att: DataFrame, employees: DataFrame, shifts: DataFrame) ->
     One row per distinct ``attendance_id``; invalid codes stay as cleaned.
     Adds the shift columns used by the later rules.
     """
-    x = distinct_records(with_shift(att, employees, shifts))
+    x = with_shift(distinct_records(att), employees, shifts)
     status = E.clean_code("status")
     return x.withColumn("status", F.coalesce(status, E.infer_status("clock_in", _deadline())))
 
@@ -83,18 +84,19 @@ def flag_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) ->
     ``_kept`` marks the record each employee-day keeps: the earliest
     ``recorded_at`` (ties: lowest id) among records that pass validation.
     """
-    x = with_shift(att, employees, shifts)
+    # Copies go first (pre-aggregated per task); the per-day window then
+    # reuses the shift join's employee_id partitioning when the join shuffles.
+    # After copies are gone, a window group is one employee's records of one
+    # day.
+    x = with_shift(distinct_records(att), employees, shifts)
     status = E.clean_code("status")
     bad_status = ~E.valid_attendance_code(status)
     unknown = ~F.col("employee_known")
     long_notes = F.coalesce(F.length("notes") > E.NOTES_MAX_LENGTH, F.lit(False))
     eligible = ~(bad_status | unknown | long_notes)
-    # The per-day window runs before copies are dropped (copies do not change
-    # a minimum), so the distinct that follows reuses the window's
-    # (employee_id, att_date) partitioning instead of shuffling again.
     day = Window.partitionBy("employee_id", "att_date")
     first_ok = F.min(F.when(eligible, F.struct("recorded_at", "attendance_id"))).over(day)
-    x = distinct_records(x.withColumn("_first_ok", first_ok["attendance_id"]))
+    x = x.withColumn("_first_ok", first_ok["attendance_id"])
     return (
         x.withColumn("_status", status)
         .withColumn("_bad_status", bad_status)

@@ -43,14 +43,14 @@ def _known_ids(employees: DataFrame) -> DataFrame:
 def distinct_punches_with_employee(punches: DataFrame, employees: DataFrame) -> DataFrame:
     """Raw punches with re-uploaded copies dropped and ``_known`` telling
     whether the badge belongs to an employee (false for NULL ids)."""
-    # Copies are identical rows, so ``distinct`` drops them with a hash
-    # aggregate on grouping keys; after the join it reuses the employee_id
-    # partitioning.
-    unreadable = punches.where(F.col("employee_id").isNull()).distinct().withColumn("_known", F.lit(False))
+    # Copies are identical rows, so ``distinct`` drops them; it runs before
+    # the join so its partial aggregation collapses copies inside each input
+    # task, before any shuffle.
+    unique = punches.distinct()
+    unreadable = unique.where(F.col("employee_id").isNull()).withColumn("_known", F.lit(False))
     keyed = (
-        punches.where(F.col("employee_id").isNotNull())
+        unique.where(F.col("employee_id").isNotNull())
         .join(_known_ids(employees), "employee_id", "left")
-        .distinct()
         .withColumn("_known", F.coalesce("_known", F.lit(False)))
     )
     return keyed.select(*PUNCH_COLUMNS, "_known").unionByName(unreadable.select(*PUNCH_COLUMNS, "_known"))
