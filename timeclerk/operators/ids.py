@@ -16,18 +16,34 @@ from timeclerk.operators.lookups import broadcast_if_small
 
 
 def assign_consecutive_ids(
-    rows: DataFrame, id_col: str, first_id: int, bucket_col: str, order_cols: list[str]
+    rows: DataFrame,
+    id_col: str,
+    first_id: int,
+    bucket_col: str,
+    order_cols: list[str],
+    sub_bucket_width: int | None = 1 << 16,
 ) -> DataFrame:
-    """Give ``rows`` ids ``first_id, first_id + 1, ...`` in (bucket_col, *order_cols) order."""
-    counts = rows.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(bucket_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(bucket_col).orderBy(*order_cols)
-    numbered = rows.withColumn("_rn", F.row_number().over(within))
+    """Give ``rows`` ids ``first_id, first_id + 1, ...`` in (bucket_col, *order_cols) order.
+
+    Each ``bucket_col`` value is split further by ``order_cols[0] div
+    sub_bucket_width`` (an order-preserving cut of a numeric first sort key),
+    so one busy date is numbered by several tasks. Only the per-bucket counts,
+    one row per bucket, are ordered in a single task.
+    """
+    keys = [bucket_col]
+    x = rows
+    if sub_bucket_width and order_cols:
+        x = x.withColumn("_sub", F.floor(F.col(order_cols[0]) / F.lit(sub_bucket_width)))
+        keys.append("_sub")
+    counts = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
+    numbered = x.withColumn("_rn", F.row_number().over(within))
     return (
-        numbered.join(broadcast_if_small(offsets), bucket_col)
+        numbered.join(broadcast_if_small(offsets), keys)
         .withColumn(id_col, (F.lit(first_id) + F.col("_offset") + F.col("_rn") - F.lit(1)).cast("bigint"))
-        .drop("_rn", "_offset")
+        .drop("_rn", "_offset", "_sub")
     )
 
 

@@ -382,3 +382,67 @@ def headcount_by_department(employees: DataFrame, departments: DataFrame) -> Dat
         )
         .orderBy("department_id")
     )
+
+
+def shift_coverage(
+    classified: DataFrame, roster: DataFrame, shifts: DataFrame
+) -> DataFrame:
+    """Per shift and working day: rostered employees and how many of them
+    attended, were on leave, absent or had no record; coverage in percent."""
+    s = broadcast_if_small(shifts.select("shift_id", "shift_name"))
+    rec = classified.select("employee_id", "att_date", "status")
+    x = roster.select("employee_id", "att_date", "shift_id").join(rec, ["employee_id", "att_date"], "left")
+    agg = x.groupBy("shift_id", "att_date").agg(
+        F.count(F.lit(1)).alias("rostered"),
+        F.count_if(F.col("status").isin(*E.ATTENDED)).alias("attended"),
+        F.count_if(F.col("status") == "LEAVE").alias("on_leave"),
+        F.count_if(F.col("status") == "A").alias("absent"),
+        F.count_if(F.col("status").isNull()).alias("no_record"),
+    )
+    return agg.join(s, "shift_id").select(
+        "shift_id",
+        "shift_name",
+        "att_date",
+        "rostered",
+        "attended",
+        "on_leave",
+        "absent",
+        "no_record",
+        E.round_ratio(F.col("attended") * F.lit(100), "rostered").alias("coverage_pct"),
+    ).orderBy("att_date", "shift_id")
+
+
+def overtime_by_employee(classified: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Per employee and month: attended minutes beyond the scheduled shift length.
+
+    The scheduled length wraps past midnight for overnight shifts. Only
+    attended records with both clocks and a non-negative span count (a
+    same-day default clock-out of an overnight shift is not a worked span).
+    """
+    s = broadcast_if_small(shifts.select("shift_id", "shift_start", "shift_end"))
+    span = E.whole_minutes("clock_in", "clock_out")
+    sched = F.pmod(F.col("shift_end") - F.col("shift_start"), F.lit(86400)) / F.lit(60)
+    x = (
+        classified.where(F.col("status").isin(*E.ATTENDED))
+        .select("employee_id", "att_date", span.alias("_m"))
+        .where(F.col("_m") >= 0)
+        .join(employees.select("employee_id", "shift_id"), "employee_id")
+        .join(s, "shift_id")
+        .withColumn("_sched", sched.cast("bigint"))
+        .withColumn("month", E.month_start("att_date"))
+    )
+    agg = x.groupBy("employee_id", "month").agg(
+        F.count(F.lit(1)).alias("worked_days"),
+        F.sum("_m").alias("worked_minutes"),
+        F.sum("_sched").alias("scheduled_minutes"),
+        F.sum(F.greatest(F.lit(0).cast("bigint"), F.col("_m") - F.col("_sched"))).alias("overtime_minutes"),
+    )
+    return agg.select(
+        "employee_id",
+        "month",
+        "worked_days",
+        "worked_minutes",
+        "scheduled_minutes",
+        "overtime_minutes",
+        E.round_ratio("overtime_minutes", F.lit(60)).alias("overtime_hours"),
+    ).orderBy("employee_id", "month")

@@ -27,6 +27,8 @@ JOBS: dict[str, Job] = {
     "shift_lateness_profile": reporting.shift_lateness_profile,
     "department_month_hours": reporting.department_month_hours,
     "headcount_by_department": reporting.headcount_by_department,
+    "shift_coverage": reporting.shift_coverage,
+    "overtime_by_employee": reporting.overtime_by_employee,
     "monthly_work_minutes": reporting.monthly_work_minutes,
     "range_work_hours": reporting.range_work_hours,
     "attendance_total_hours": reporting.attendance_total_hours,

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timeclerk.functions.expressions import month_bounds
 from timeclerk.operators import metrics as M
 from timeclerk.operators import reports as R
 from timeclerk.plans.inputs import Inputs
@@ -109,3 +110,20 @@ def range_work_hours(
 def attendance_total_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return M.with_total_hours(t.classified)
+
+
+def shift_coverage(spark: SparkSession, data_dir: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
+    """Rostered versus attended employees per shift and working day of a month."""
+    from timeclerk.operators.calendar import expected_roster
+
+    t = Inputs(spark, data_dir)
+    first, nxt = month_bounds(year, month)
+    last = date.fromordinal(nxt.toordinal() - 1)
+    roster = expected_roster(t["employees"], t["shifts"], t["holidays"], first, last)
+    return R.shift_coverage(t.classified, roster, t["shifts"])
+
+
+def overtime_by_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes worked beyond the scheduled shift length, per employee and month."""
+    t = Inputs(spark, data_dir)
+    return R.overtime_by_employee(t.classified, t["employees"], t["shifts"])
