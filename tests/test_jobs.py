@@ -20,6 +20,7 @@ def test_ingest_writes_month_partitions_and_quarantine(spark, data_dir):
     files = out.inputFiles()
     assert files and all("att_month=" in f for f in files)
     run = files[0].split("/attendance.parquet/")[0].replace("file:", "")
+    assert run.startswith("/")
     assert os.path.isdir(os.path.join(run, "quarantine", "attendance.parquet"))
     assert os.path.isdir(os.path.join(run, "_manifest"))
     assert out.count() == Inputs(spark, data_dir).classified.count()

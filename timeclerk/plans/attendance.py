@@ -53,20 +53,29 @@ def publish_attendance(spark: SparkSession, df: DataFrame, job: str, extra: dict
     return run
 
 
-def ingest_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load raw attendance: validate, keep one record per employee-day, infer
-    statuses and clock-outs, write by month and quarantine the rest."""
+def publish_ingest(spark: SparkSession, data_dir: str) -> str:
+    """Run the attendance load and publish it; return the snapshot folder.
+
+    The flagged records are persisted so the kept table and the quarantine
+    are written from one pass over the raw records (a lost executor's blocks
+    are recomputed from the scan).
+    """
     t = Inputs(spark, data_dir)
     flagged = T.flag_attendance(t["attendance"], t["employees"], t["shifts"]).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        run = publish_attendance(
+        return publish_attendance(
             spark, T.kept_records(flagged), "ingest_attendance", {"attendance": T.rejected_records(flagged)}
         )
     finally:
         flagged.unpersist()
-    return read_table(spark, run, "attendance")
+
+
+def ingest_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw attendance: validate, keep one record per employee-day, infer
+    statuses and clock-outs, write by month and quarantine the rest."""
+    return read_table(spark, publish_ingest(spark, data_dir), "attendance")
 
 
 def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
