@@ -65,3 +65,20 @@ def test_recompute_is_idempotent(spark, data_dir):
     once = T.recompute_status(t.classified, t["employees"], t["shifts"])
     twice = T.recompute_status(once, t["employees"], t["shifts"])
     assert _rows(once) == _rows(twice)
+
+
+def test_reports_read_a_published_snapshot(spark, data_dir):
+    from timeclerk.plans import punches as PU
+    from timeclerk.plans import reporting as RP
+    from timeclerk.plans.inputs import ATTENDANCE_SNAPSHOT_SETTING, PUNCH_SNAPSHOT_SETTING
+
+    fresh = _rows(RP.monthly_summary(spark, data_dir))
+    traffic = _rows(PU.device_hourly_traffic(spark, data_dir))
+    spark.conf.set(ATTENDANCE_SNAPSHOT_SETTING, AT.publish_ingest(spark, data_dir))
+    spark.conf.set(PUNCH_SNAPSHOT_SETTING, PU.publish_punches(spark, data_dir))
+    try:
+        assert _rows(RP.monthly_summary(spark, data_dir)) == fresh
+        assert _rows(PU.device_hourly_traffic(spark, data_dir)) == traffic
+    finally:
+        spark.conf.unset(ATTENDANCE_SNAPSHOT_SETTING)
+        spark.conf.unset(PUNCH_SNAPSHOT_SETTING)

@@ -120,6 +120,16 @@ def in_half_open(day: str | Column, start: date, end_exclusive: date) -> Column:
     return (day >= F.lit(start)) & (day < F.lit(end_exclusive))
 
 
+def prune_months(df, start: date, end_exclusive: date, column: str = "att_month"):
+    """Add a filter on the month partition column, when ``df`` has one, that
+    matches the date range [start, end_exclusive); Spark then lists only those
+    month folders. Without the column ``df`` is returned unchanged."""
+    if column not in df.columns:
+        return df
+    first = date(start.year, start.month, 1)
+    return df.where((F.col(column) >= F.lit(first)) & (F.col(column) < F.lit(end_exclusive)))
+
+
 def in_month(day: str | Column, year: int, month: int) -> Column:
     first, nxt = month_bounds(year, month)
     return in_half_open(day, first, nxt)

@@ -37,7 +37,11 @@ def monthly_summary_with_no_shows(
     first, nxt = E.month_bounds(year, month)
     last = date.fromordinal(nxt.toordinal() - 1)
     roster = expected_roster(employees, shifts, holidays, first, last)
-    recs = classified.where(E.in_month("att_date", year, month)).select("employee_id", "att_date", "status")
+    recs = (
+        E.prune_months(classified, first, nxt)
+        .where(E.in_month("att_date", year, month))
+        .select("employee_id", "att_date", "status")
+    )
     counts = recs.groupBy("employee_id").agg(
         *[
             F.count_if(F.col("status") == code).alias(name)

@@ -39,7 +39,8 @@ def daily_work_minutes(pairs: DataFrame, classified: DataFrame) -> DataFrame:
 def attended_minutes_between(classified: DataFrame, start: date, end_exclusive: date) -> DataFrame:
     """Per employee: summed minutes of attended records in [start, end)."""
     return (
-        classified.where(E.in_half_open("att_date", start, end_exclusive))
+        E.prune_months(classified, start, end_exclusive)
+        .where(E.in_half_open("att_date", start, end_exclusive))
         .where(F.col("status").isin(*E.ATTENDED))
         .groupBy("employee_id")
         .agg(F.sum(E.whole_minutes("clock_in", "clock_out")).alias("_mins"))

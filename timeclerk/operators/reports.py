@@ -31,7 +31,8 @@ def _status_counts(prefix: str = "days_", names: dict[str, str] | None = None) -
 
 
 def _month(classified: DataFrame, year: int, month: int) -> DataFrame:
-    return classified.where(E.in_month("att_date", year, month))
+    first, nxt = E.month_bounds(year, month)
+    return E.prune_months(classified, first, nxt).where(E.in_month("att_date", year, month))
 
 
 def _names(employees: DataFrame) -> DataFrame:

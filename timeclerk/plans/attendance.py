@@ -226,7 +226,7 @@ def audit_sample_records(
 ) -> DataFrame:
     """A repeatable ~1% sample of classified records for manual audit."""
     t = Inputs(spark, data_dir)
-    return bernoulli_sample(t.classified, "attendance_id", fraction, seed)
+    return bernoulli_sample(t.classified.select(*ATTENDANCE_COLUMNS), "attendance_id", fraction, seed)
 
 
 def duplicate_employee_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,35 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from timeclerk.operators.attendance_rules import LoadResult, load_attendance
-from timeclerk.sources.tables import read_table
+from timeclerk.sources.tables import read_published, read_table
+
+
+# Session settings naming published snapshots (folders written by the load
+# jobs). When set, reports read the published table instead of re-running the
+# load from the raw records.
+ATTENDANCE_SNAPSHOT_SETTING = "timeclerk.attendance.snapshot"
+PUNCH_SNAPSHOT_SETTING = "timeclerk.punches.snapshot"
 
 
 class Inputs:
     """Tables of ``data_dir`` read under their fixed schemas, plus the
     classified attendance every report starts from (built lazily, so each
-    report plans only the columns and months it needs)."""
+    report plans only the columns and months it needs).
+
+    With ``timeclerk.attendance.snapshot`` (or ``timeclerk.punches.snapshot``)
+    set on the session, the classified attendance (or accepted punches) are
+    read from that published snapshot; its month (day) folders and
+    per-employee clustering then let Parquet skip what a report does not need.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
 
+    def _snapshot(self, setting: str) -> str | None:
+        value = self.spark.conf.get(setting, None)
+        return value or None
+
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -29,6 +46,9 @@ class Inputs:
     @property
     def classified(self) -> DataFrame:
         """Kept, classified attendance records (the attendance load's output)."""
+        snapshot = self._snapshot(ATTENDANCE_SNAPSHOT_SETTING)
+        if snapshot:
+            return read_published(self.spark, snapshot, "attendance", "att_month")
         return self.attendance_load.kept
 
     @cached_property
@@ -40,4 +60,7 @@ class Inputs:
     @property
     def punches(self) -> DataFrame:
         """Accepted, de-duplicated badge punches (the punch load's output)."""
+        snapshot = self._snapshot(PUNCH_SNAPSHOT_SETTING)
+        if snapshot:
+            return read_table(self.spark, snapshot, "clock_punches")
         return self.punch_load.kept

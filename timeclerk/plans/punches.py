@@ -26,6 +26,11 @@ def write_punches(df: DataFrame, folder: str) -> str:
 def ingest_clock_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop re-uploads, validate employee and direction, write clean punches by
     day and quarantine the rest."""
+    return read_table(spark, publish_punches(spark, data_dir), "clock_punches")
+
+
+def publish_punches(spark: SparkSession, data_dir: str) -> str:
+    """Run the punch load and publish it; return the snapshot folder."""
     t = Inputs(spark, data_dir)
     flagged = P.flag_punches(t["clock_punches"], t["employees"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -38,7 +43,7 @@ def ingest_clock_punches(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_manifest(spark, run, paths)
     finally:
         flagged.unpersist()
-    return read_table(spark, run, "clock_punches")
+    return run
 
 
 def derive_attendance_from_punches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,3 +29,13 @@ def read_written(spark: SparkSession, path: str, columns: list[str] | None = Non
     """Read back a folder written by a job, keeping ``columns`` in that order."""
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def read_published(spark: SparkSession, folder: str, name: str, partition_column: str) -> DataFrame:
+    """A published table under its fixed schema plus its partition column, so
+    filters on that column prune folders. Falls back to the schema columns
+    when the table is not partitioned."""
+    df = spark.read.parquet(table_path(folder, name))
+    cols = [f.name for f in TABLES[name].fields]
+    extra = [partition_column] if partition_column in df.columns else []
+    return df.select(*cols, *extra)
