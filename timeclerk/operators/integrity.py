@@ -106,25 +106,40 @@ def _normalised(c: str, dtype: T.DataType) -> F.Column:
     return F.lower(F.trim(F.col(c))) if isinstance(dtype, T.StringType) else _text(c)
 
 
+def _key_text(c: str, dtype: T.DataType) -> F.Column:
+    return _normalised(c, dtype)
+
+
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    """A row per key value held by two or more rows (copies count separately)."""
+    """A row per key value held by two or more rows (copies count separately).
+
+    Each table is read once: every row is expanded into one (rule, key) pair
+    per unique key (rows with a NULL key part give none for that key), and
+    the pairs are counted together. The count is pre-aggregated in each task,
+    so a value shared by a third of the rows costs one partial row per task.
+    """
     frames = []
     for t in CHECKED_TABLES:
         types = {f.name: f.dataType for f in TABLES[t].fields}
+        pairs = []
         for key in UNIQUE_KEYS[t]:
-            parts = [_normalised(c, types[c]).alias(f"_p{i}") for i, c in enumerate(key)]
-            names = [f"_p{i}" for i in range(len(key))]
-            x = (
-                tables[t]
-                .select(*parts)
-                .where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names]))
-                .groupBy(*names)
-                .agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1)
-            )
-            frames.append(
-                _violations(x, t, F.lit("unique:" + "+".join(key)), F.concat_ws("|", *names), F.col("_n"))
+            parts = [_key_text(c, types[c]) for c in key]
+            present = reduce(lambda a, b: a & b, [p.isNotNull() for p in parts])
+            pairs.append(
+                F.when(
+                    present,
+                    F.struct(F.lit("unique:" + "+".join(key)).alias("rule"), F.concat_ws("|", *parts).alias("row_key")),
+                )
             )
+        x = (
+            tables[t]
+            .select(F.explode(F.array(*pairs)).alias("_p"))
+            .where(F.col("_p").isNotNull())
+            .groupBy(F.col("_p.rule").alias("rule"), F.col("_p.row_key").alias("row_key"))
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1)
+        )
+        frames.append(_violations(x, t, F.col("rule"), F.col("row_key"), F.col("_n")))
     return _union(frames)
 
 
@@ -164,18 +179,54 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).distinct()
 
 
-def validate_all(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every rule above in one violation report."""
-    return _union(
-        [
-            check_not_null(tables),
-            check_unique(tables),
-            check_salary_positive(tables["employees"]),
-            check_enum(tables),
-            check_length(tables),
-            check_foreign_keys(tables),
+def row_rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Not-null, enum, length and salary rules together, one pass per table.
+
+    Equals the union of ``check_not_null``, ``check_enum``, ``check_length``
+    and ``check_salary_positive``.
+    """
+    frames = []
+    for t in CHECKED_TABLES:
+        checks = [
+            F.when(F.col(c).isNull(), F.struct(F.lit(f"not_null:{c}").alias("rule"), F.lit(None).cast("string").alias("value")))
+            for c in REQUIRED[t]
         ]
-    ).distinct()
+        if t in ENUMS:
+            c, allowed = ENUMS[t]
+            ok = F.upper(F.trim(F.col(c))).isin(*[a.upper() for a in allowed])
+            checks.append(
+                F.when(F.col(c).isNotNull() & ~ok, F.struct(F.lit(f"enum:{c}").alias("rule"), F.col(c).alias("value")))
+            )
+        for c, n in LENGTH_LIMITS.get(t, {}).items():
+            checks.append(
+                F.when(
+                    F.length(c) > n,
+                    F.struct(F.lit(f"length:{c}").alias("rule"), F.length(c).cast("string").alias("value")),
+                )
+            )
+        if t == "employees":
+            checks.append(
+                F.when(
+                    F.col("salary") <= 0,
+                    F.struct(F.lit("check:salary>0").alias("rule"), _text("salary").alias("value")),
+                )
+            )
+        x = (
+            tables[t]
+            .select(_text(_first_col(t)).alias("_k"), F.explode(F.array(*checks)).alias("_v"))
+            .where(F.col("_v").isNotNull())
+        )
+        frames.append(_violations(x, t, F.col("_v.rule"), F.col("_k"), F.col("_v.value")))
+    return _union(frames)
+
+
+def validate_all(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every rule above in one violation report.
+
+    Row-local rules share one pass per table and keys another; foreign keys
+    are anti-joins. Only the (small) violation set is de-duplicated.
+    """
+    return _union([row_rule_violations(tables), check_unique(tables), check_foreign_keys(tables)]).distinct()
 
 
 def role_department_mismatch(employees: DataFrame, roles: DataFrame) -> DataFrame:
