@@ -42,9 +42,14 @@ _FLAGS = (("bad_status", "bad_status"), ("unknown", "unknown_employee"), ("long_
 def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the first valid record of an employee-day; reject the rest."""
     kept_id, seen = (state.get[0], set(state.get[1] or [])) if state.exists else (None, set())
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf[~pdf["attendance_id"].isin(seen)].drop_duplicates("attendance_id")
-    pdf = pdf.sort_values(["recorded_at", "attendance_id"], kind="stable")
+    # Drop copies chunk by chunk, so a record re-sent many times never sits
+    # in memory more than once.
+    fresh, ids = [], set()
+    for chunk in batches:
+        chunk = chunk[~chunk["attendance_id"].isin(seen | ids)].drop_duplicates("attendance_id")
+        ids.update(int(i) for i in chunk["attendance_id"])
+        fresh.append(chunk)
+    pdf = pd.concat(fresh, ignore_index=True).sort_values(["recorded_at", "attendance_id"], kind="stable")
     outcomes, reasons = [], []
     for row in pdf.itertuples(index=False):
         why = [name for flag, name in _FLAGS if getattr(row, flag)]

@@ -7,6 +7,11 @@ often the upstream stream restarts. Running counts keep their totals in
 micro-batch touched; totals only grow, so a key's current value is its
 largest. No watermark is needed: a record two months late still updates its
 own date or hour.
+
+Keys are salted into ``SALT_BUCKETS`` buckets so that a busy day or the
+lobby gate is spread over many state tasks; readers add the buckets up.
+Punches are bucketed by employee, so each person counts in exactly one
+bucket and the buckets' distinct counts add up to the exact total.
 """
 
 from __future__ import annotations
@@ -64,11 +69,15 @@ def _file_sink(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
+# Buckets each running-count key is split into.
+SALT_BUCKETS = 32
+
+
 def _count_status(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     total = state.get[0] if state.exists else 0
     total += sum(len(b) for b in batches)
     state.update((total,))
-    yield pd.DataFrame({"att_date": [key[0]], "status": [key[1]], "records": [total]})
+    yield pd.DataFrame({"att_date": [key[0]], "status": [key[1]], "bucket": [key[2]], "records": [total]})
 
 
 def start_daily_status_counts(
@@ -77,11 +86,11 @@ def start_daily_status_counts(
     """Running record counts per attendance date and status."""
     counts = (
         kept_attendance_stream(spark, attendance_table)
-        .select("att_date", "status")
-        .groupBy("att_date", "status")
+        .select("att_date", "status", F.pmod(F.xxhash64("attendance_id"), F.lit(SALT_BUCKETS)).alias("bucket"))
+        .groupBy("att_date", "status", "bucket")
         .applyInPandasWithState(
             _count_status,
-            "att_date date, status string, records bigint",
+            "att_date date, status string, bucket bigint, records bigint",
             "records bigint",
             "append",
             GroupStateTimeout.NoTimeout,
@@ -91,8 +100,14 @@ def start_daily_status_counts(
 
 
 def read_daily_status_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current counts: the largest total appended for each (date, status)."""
-    return spark.read.parquet(table_dir).groupBy("att_date", "status").agg(F.max("records").alias("records"))
+    """Current counts: each bucket's largest total, summed per (date, status)."""
+    return (
+        spark.read.parquet(table_dir)
+        .groupBy("att_date", "status", "bucket")
+        .agg(F.max("records").alias("records"))
+        .groupBy("att_date", "status")
+        .agg(F.sum("records").alias("records"))
+    )
 
 
 def start_late_alerts(
@@ -122,16 +137,19 @@ def read_late_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _traffic(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     punches, ins, outs, people = state.get if state.exists else (0, 0, 0, [])
-    pdf = pd.concat(list(batches), ignore_index=True)
-    punches += len(pdf)
-    ins += int((pdf["direction"] == "IN").sum())
-    outs += int((pdf["direction"] == "OUT").sum())
-    people = sorted(set(people or []) | {int(e) for e in pdf["employee_id"].dropna()})
+    seen = set(people or [])
+    for pdf in batches:
+        punches += len(pdf)
+        ins += int((pdf["direction"] == "IN").sum())
+        outs += int((pdf["direction"] == "OUT").sum())
+        seen.update(int(e) for e in pdf["employee_id"].dropna())
+    people = sorted(seen)
     state.update((punches, ins, outs, people))
     yield pd.DataFrame(
         {
             "device_id": [key[0]],
             "hour": [key[1]],
+            "bucket": [key[2]],
             "punches": [punches],
             "people": [len(people)],
             "ins": [ins],
@@ -150,11 +168,17 @@ def start_device_traffic(
     """
     traffic = (
         accepted_punch_stream(spark, punch_table)
-        .select("device_id", E.hour_start("punch_ts").alias("hour"), "employee_id", "direction")
-        .groupBy("device_id", "hour")
+        .select(
+            "device_id",
+            E.hour_start("punch_ts").alias("hour"),
+            F.pmod(F.xxhash64("employee_id"), F.lit(SALT_BUCKETS)).alias("bucket"),
+            "employee_id",
+            "direction",
+        )
+        .groupBy("device_id", "hour", "bucket")
         .applyInPandasWithState(
             _traffic,
-            "device_id string, hour timestamp_ntz, punches bigint, people bigint, ins bigint, outs bigint",
+            "device_id string, hour timestamp_ntz, bucket bigint, punches bigint, people bigint, ins bigint, outs bigint",
             "punches bigint, ins bigint, outs bigint, people array<bigint>",
             "append",
             GroupStateTimeout.NoTimeout,
@@ -164,11 +188,16 @@ def start_device_traffic(
 
 
 def read_device_traffic(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current traffic: the latest (largest) totals appended for each device-hour."""
+    """Current traffic: each bucket's latest (largest) totals, summed per device-hour."""
     latest = F.max_by(F.struct("people", "ins", "outs"), "punches")
-    return (
+    per_bucket = (
         spark.read.parquet(table_dir)
-        .groupBy("device_id", "hour")
+        .groupBy("device_id", "hour", "bucket")
         .agg(F.max("punches").alias("punches"), latest.alias("_l"))
-        .select("device_id", "hour", "punches", "_l.people", "_l.ins", "_l.outs")
+    )
+    return per_bucket.groupBy("device_id", "hour").agg(
+        F.sum("punches").alias("punches"),
+        F.sum("_l.people").alias("people"),
+        F.sum("_l.ins").alias("ins"),
+        F.sum("_l.outs").alias("outs"),
     )
