@@ -11,8 +11,8 @@ badges. Two rules follow from that:
   outer join they would all hash to the same task.
 
 Per-employee sequences (previous / next punch) are windowed per employee and
-day and stitched across days through a per-day summary, so no employee's whole
-history has to be held by one window task.
+hour and stitched across hours through a per-hour summary, so no employee's
+whole history has to be held by one window task.
 """
 
 from __future__ import annotations
@@ -103,25 +103,35 @@ def _neighbour(ts: str = "punch_ts") -> F.Column:
 
 def with_neighbours(punches: DataFrame) -> DataFrame:
     """Each punch with ``prev`` and ``next``: the adjacent punches of the same
-    employee in (punch_ts, punch_id) order, as structs, NULL at the ends."""
-    p = punches.withColumn("punch_date", F.to_date("punch_ts"))
-    day = Window.partitionBy("employee_id", "punch_date").orderBy("punch_ts", "punch_id")
-    p = p.withColumn("_prev", F.lag(_neighbour()).over(day)).withColumn("_next", F.lead(_neighbour()).over(day))
-    days = p.groupBy("employee_id", "punch_date").agg(
+    employee in (punch_ts, punch_id) order, as structs, NULL at the ends.
+
+    Rows are windowed per employee and hour, so one window task holds at most
+    one badge's punches of one hour (even a faulty reader repeating a badge
+    cannot pile a whole history into one task). The hours are stitched
+    through a per-(employee, hour) summary: the first punch of an hour takes
+    as ``prev`` the last punch of that employee's previous active hour, and
+    the last punch takes the next active hour's first punch as ``next``.
+    """
+    p = punches.withColumn("_hour", E.hour_start("punch_ts"))
+    in_hour = Window.partitionBy("employee_id", "_hour").orderBy("punch_ts", "punch_id")
+    p = p.withColumn("_prev", F.lag(_neighbour()).over(in_hour)).withColumn(
+        "_next", F.lead(_neighbour()).over(in_hour)
+    )
+    hours = p.groupBy("employee_id", "_hour").agg(
         F.min(_neighbour()).alias("_first"), F.max(_neighbour()).alias("_last")
     )
-    by_day = Window.partitionBy("employee_id").orderBy("punch_date")
-    days = days.select(
+    by_hour = Window.partitionBy("employee_id").orderBy("_hour")
+    hours = hours.select(
         "employee_id",
-        "punch_date",
-        F.lag("_last").over(by_day).alias("_prev_day_last"),
-        F.lead("_first").over(by_day).alias("_next_day_first"),
+        "_hour",
+        F.lag("_last").over(by_hour).alias("_prev_hour_last"),
+        F.lead("_first").over(by_hour).alias("_next_hour_first"),
     )
     return (
-        p.join(days, ["employee_id", "punch_date"])
-        .withColumn("prev", F.coalesce("_prev", "_prev_day_last"))
-        .withColumn("next", F.coalesce("_next", "_next_day_first"))
-        .drop("_prev", "_next", "_prev_day_last", "_next_day_first")
+        p.join(hours, ["employee_id", "_hour"])
+        .withColumn("prev", F.coalesce("_prev", "_prev_hour_last"))
+        .withColumn("next", F.coalesce("_next", "_next_hour_first"))
+        .drop("_prev", "_next", "_prev_hour_last", "_next_hour_first", "_hour")
     )
 
 
