@@ -5,9 +5,12 @@ status and notes. Replayed in (changed_at, correction_id) order, a record's
 final state depends only on its last valid correction and the clock-in just
 before it (the update rule infers the status again when the new status is
 NULL, or when the clock-in changed between two non-NULL values). So the merge
-needs no sequential loop: one window over each record's corrections gives
-the last one and its predecessor's clock-in. A record's correction history is
-a handful of human edits, which bounds that window.
+needs no sequential loop: a grouped maximum gives each record's last
+correction, and a second one over the remaining corrections gives the
+clock-in just before it. Both are pre-aggregated per task, so a record edited
+any number of times never has its whole history in one task. The audit,
+which compares every correction with its predecessor, uses a window per
+record: a record's history is its own edits.
 """
 
 from __future__ import annotations
@@ -94,19 +97,26 @@ def apply_corrections(
 ) -> CorrectionOutcome:
     """Classified attendance with every valid correction replayed in order."""
     valid, rejected = split_valid(classified, corrections)
-    last = (
-        _ordered(valid)
-        .where("_last")
-        .select(
-            "attendance_id",
-            F.col("clock_in").alias("_c_in"),
-            F.col("clock_out").alias("_c_out"),
-            F.col("status").alias("_c_status"),
-            F.col("notes").alias("_c_notes"),
-            F.col("_prev_in").alias("_c_prev_in"),
-            F.col("_rn").alias("_c_n"),
-            F.lit(True).alias("_corrected"),
-        )
+    order = ["changed_at", "correction_id"]
+    latest = valid.groupBy("attendance_id").agg(
+        F.max(F.struct(*order, "clock_in", "clock_out", "status", "notes")).alias("_l"),
+        F.count(F.lit(1)).alias("_c_n"),
+    )
+    before = (
+        valid.join(latest.select("attendance_id", F.col("_l.correction_id").alias("_lcid")), "attendance_id")
+        .where(F.col("correction_id") != F.col("_lcid"))
+        .groupBy("attendance_id")
+        .agg(F.max(F.struct(*order, "clock_in")).alias("_p"))
+    )
+    last = latest.join(before, "attendance_id", "left").select(
+        "attendance_id",
+        F.col("_l.clock_in").alias("_c_in"),
+        F.col("_l.clock_out").alias("_c_out"),
+        F.col("_l.status").alias("_c_status"),
+        F.col("_l.notes").alias("_c_notes"),
+        F.col("_p.clock_in").alias("_c_prev_in"),
+        "_c_n",
+        F.lit(True).alias("_corrected"),
     )
     x = _record_state(classified, employees, shifts).join(last, "attendance_id", "left")
     deadline = E.shift_deadline("att_date", "shift_start", "grace_minutes")
