@@ -73,12 +73,14 @@ def test_reports_read_a_published_snapshot(spark, data_dir):
     from timeclerk.plans.inputs import ATTENDANCE_SNAPSHOT_SETTING, PUNCH_SNAPSHOT_SETTING
 
     fresh = _rows(RP.monthly_summary(spark, data_dir))
+    lookup = _rows(AT.employee_month_records(spark, data_dir))
     traffic = _rows(PU.device_hourly_traffic(spark, data_dir))
     spark.conf.set(ATTENDANCE_SNAPSHOT_SETTING, AT.publish_ingest(spark, data_dir))
     spark.conf.set(PUNCH_SNAPSHOT_SETTING, PU.publish_punches(spark, data_dir))
     try:
         assert _rows(RP.monthly_summary(spark, data_dir)) == fresh
         assert _rows(PU.device_hourly_traffic(spark, data_dir)) == traffic
+        assert _rows(AT.employee_month_records(spark, data_dir)) == lookup
     finally:
         spark.conf.unset(ATTENDANCE_SNAPSHOT_SETTING)
         spark.conf.unset(PUNCH_SNAPSHOT_SETTING)

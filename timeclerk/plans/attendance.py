@@ -192,17 +192,23 @@ def employee_month_records(
 ) -> DataFrame:
     """One employee's classified records of a month, with minutes.
 
-    Defaults to the employee with the smallest id. The employee and month
-    filters are applied to the raw records before the load, so only that
-    employee's rows of that month are read and classified (each employee-day
-    is decided within itself, so filtering first gives the same records).
+    Defaults to the employee with the smallest id. Reads only what the lookup
+    needs: from a published snapshot, the month's folder, whose files are
+    clustered by employee so Parquet statistics skip the rest; otherwise the
+    raw records of that employee and month, loaded on their own (each
+    employee-day is decided within itself, so this gives the same records).
     """
     t = Inputs(spark, data_dir)
     emp = t["employees"]
     if employee_id is None:
         employee_id = emp.agg(F.min("employee_id")).first()[0]
-    raw = t["attendance"].where((F.col("employee_id") == F.lit(employee_id)) & E.in_month("att_date", year, month))
-    kept = T.load_attendance(raw, emp.where(F.col("employee_id") == F.lit(employee_id)), t["shifts"]).kept
+    first, nxt = E.month_bounds(year, month)
+    one = F.col("employee_id") == F.lit(employee_id)
+    if t.uses_snapshot:
+        kept = E.prune_months(t.classified, first, nxt).where(one & E.in_month("att_date", year, month))
+    else:
+        raw = t["attendance"].where(one & E.in_month("att_date", year, month))
+        kept = T.load_attendance(raw, emp.where(one), t["shifts"]).kept
     return kept.select(
         "att_date", "status", "clock_in", "clock_out", E.whole_minutes("clock_in", "clock_out").alias("work_minutes")
     ).orderBy("att_date")

@@ -43,6 +43,11 @@ class Inputs:
     def attendance_load(self) -> LoadResult:
         return load_attendance(self["attendance"], self["employees"], self["shifts"])
 
+    @property
+    def uses_snapshot(self) -> bool:
+        """Whether classified attendance comes from a published snapshot."""
+        return self._snapshot(ATTENDANCE_SNAPSHOT_SETTING) is not None
+
     @property
     def classified(self) -> DataFrame:
         """Kept, classified attendance records (the attendance load's output)."""
