@@ -281,3 +281,32 @@ def test_no_shows_and_records(spark, t):
     new = out.where("attendance_id > 12").orderBy("attendance_id").collect()
     assert new[0].attendance_id == 13 and all(r.status == "A" for r in new)
     assert len(new) == 110 - 10
+
+
+def test_generic_restrict_rekey_and_inserts(spark, t):
+    from timeclerk.operators.tables import append_rows, assign_ids
+
+    tables = {k: t[k] for k in I.CHECKED_TABLES}
+    blocked = I.delete_restrict(spark, tables, "shifts", [1])
+    assert not blocked.deleted and blocked.references.count() == 1
+    gone = I.delete_restrict(spark, tables, "employees", [4])
+    assert gone.deleted and gone.tables["employees"].count() == 4
+    busy = I.delete_restrict(spark, tables, "employees", [1])
+    assert not busy.deleted and busy.references.first().references == 5
+    out = I.rekey_cascade(tables, "shifts", {3: 30})
+    assert [r.shift_id for r in out["employees"].where("employee_id = 3").collect()] == [30]
+    with pytest.raises(I.KeyCollision):
+        I.rekey_cascade(tables, "employees", {1: 2})
+    emp = append_rows(
+        t["employees"],
+        spark.createDataFrame(
+            [(6, "Ida", "Moss", "e6@example.com", "5550006", 1, 1, 1, date(2025, 1, 1), Decimal("1.00"))],
+            "employee_id long, first_name string, last_name string, email string, phone string, department_id long, "
+            "role_id long, shift_id long, hire_date date, salary decimal(12,2)",
+        ),
+        "employees",
+    )
+    assert emp.where("employee_id = 6").first().status == "Active"
+    new = spark.createDataFrame([(date(2025, 7, 22), 1), (date(2025, 7, 21), 2)], "att_date date, employee_id bigint")
+    ids = {r.employee_id: r.attendance_id for r in assign_ids(new, t["attendance"], "attendance_id", ["att_date", "employee_id"]).collect()}
+    assert ids == {2: 13, 1: 14}

@@ -263,28 +263,72 @@ class DeleteOutcome:
     departments: DataFrame | None
 
 
+@dataclass
+class RestrictedDelete:
+    """Outcome of ``delete_restrict``: the tables after the request (unchanged
+    when blocked), the references found per requested key and child column,
+    and whether the delete went ahead."""
+
+    tables: dict[str, DataFrame]
+    references: DataFrame
+    deleted: bool
+
+
+def _keys_frame(spark: SparkSession, keys, name: str, dtype: T.DataType) -> DataFrame:
+    if isinstance(keys, DataFrame):
+        return keys.select(F.col(keys.columns[0]).cast(dtype).alias(name)).distinct()
+    return spark.createDataFrame([(k,) for k in keys], T.StructType([T.StructField(name, dtype)]))
+
+
+def delete_restrict(spark: SparkSession, tables: dict[str, DataFrame], table: str, keys) -> RestrictedDelete:
+    """Delete rows of ``table`` whose key is in ``keys`` (a list or a one-column
+    DataFrame) unless a row of a child table still refers to one of them; then
+    delete nothing. Children are every foreign key pointing at ``table``."""
+    key = _first_col(table)
+    dtype = dict((f.name, f.dataType) for f in TABLES[table].fields)[key]
+    req = _keys_frame(spark, keys, key, dtype)
+    frames = []
+    for child, col, parent, pk in FOREIGN_KEYS:
+        if parent != table:
+            continue
+        refs = (
+            tables[child]
+            .select(F.col(col).alias(key))
+            .join(req, key, "left_semi")
+            .groupBy(key)
+            .agg(F.count(F.lit(1)).alias("references"))
+            .withColumn("child_table", F.lit(child))
+            .withColumn("child_column", F.lit(col))
+        )
+        frames.append(refs)
+    references = _union(frames) if frames else req.limit(0).withColumn("references", F.lit(0))
+    blocked = references.limit(1).count() > 0
+    out = dict(tables)
+    if not blocked:
+        out[table] = tables[table].join(req, key, "left_anti")
+    return RestrictedDelete(tables=out, references=references, deleted=not blocked)
+
+
 def delete_departments_restrict(
     spark: SparkSession, departments: DataFrame, roles: DataFrame, employees: DataFrame, ids: list[int]
 ) -> DeleteOutcome:
     """Delete ``ids`` from departments unless an employee or role refers to any
     of them; then nothing is deleted. ``departments`` is the new table, or
-    None when blocked."""
-    req = spark.createDataFrame([(int(i),) for i in ids], "department_id bigint")
-    emp = employees.where(F.col("department_id").isin(*ids)).groupBy("department_id").agg(
-        F.count(F.lit(1)).alias("referencing_employees")
-    )
-    rol = roles.where(F.col("department_id").isin(*ids)).groupBy("department_id").agg(
-        F.count(F.lit(1)).alias("referencing_roles")
+    None when blocked. The report counts references per requested id."""
+    tables = {"departments": departments, "job_roles": roles, "employees": employees}
+    outcome = delete_restrict(spark, tables, "departments", ids)
+    refs = outcome.references.groupBy("department_id").agg(
+        F.sum(F.when(F.col("child_table") == "employees", F.col("references")).otherwise(0)).alias("emp"),
+        F.sum(F.when(F.col("child_table") == "job_roles", F.col("references")).otherwise(0)).alias("rol"),
     )
-    counts = req.join(emp, "department_id", "left").join(rol, "department_id", "left").select(
+    req = spark.createDataFrame([(int(i),) for i in ids], "department_id bigint").distinct()
+    report = req.join(refs, "department_id", "left").select(
         "department_id",
-        F.coalesce("referencing_employees", F.lit(0)).alias("referencing_employees"),
-        F.coalesce("referencing_roles", F.lit(0)).alias("referencing_roles"),
+        F.coalesce("emp", F.lit(0)).cast("bigint").alias("referencing_employees"),
+        F.coalesce("rol", F.lit(0)).cast("bigint").alias("referencing_roles"),
+        F.lit(outcome.deleted).alias("deleted"),
     )
-    blocked = counts.where((F.col("referencing_employees") + F.col("referencing_roles")) > 0).limit(1).count() > 0
-    report = counts.withColumn("deleted", F.lit(not blocked))
-    new = None if blocked else departments.where(~F.col("department_id").isin(*ids))
-    return DeleteOutcome(report=report, departments=new)
+    return DeleteOutcome(report=report, departments=outcome.tables["departments"] if outcome.deleted else None)
 
 
 def delete_employees_cascade(employees: DataFrame, attendance: DataFrame, doomed: F.Column):
@@ -303,21 +347,35 @@ class KeyCollision(ValueError):
     """A re-key mapping would merge two departments."""
 
 
-def rekey_departments(
-    departments: DataFrame, roles: DataFrame, employees: DataFrame, mapping: dict[int, int]
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply ``mapping`` (old id -> new id) to departments and every column
-    referring to them. Raises ``KeyCollision`` before anything is produced
-    when a new id equals a kept id or two old ids share a new one."""
+def rekey_cascade(tables: dict[str, DataFrame], table: str, mapping: dict[int, int]) -> dict[str, DataFrame]:
+    """Change keys of ``table`` (old -> new) and every column referring to them.
+
+    Raises ``KeyCollision`` before anything is produced when a new key equals
+    a kept key or two old keys share a new one. Unmapped and orphan values stay.
+    """
+    key = _first_col(table)
     olds, news = list(mapping), list(mapping.values())
     if len(set(news)) != len(news):
-        raise KeyCollision(f"two departments would share a key: {mapping}")
-    clash = departments.where(F.col("department_id").isin(*news) & ~F.col("department_id").isin(*olds))
+        raise KeyCollision(f"two {table} rows would share a key: {mapping}")
+    clash = tables[table].where(F.col(key).isin(*news) & ~F.col(key).isin(*olds))
     if clash.limit(1).count() > 0:
-        raise KeyCollision(f"new keys collide with existing departments: {mapping}")
+        raise KeyCollision(f"new keys collide with existing {table} rows: {mapping}")
     m = F.create_map(*[F.lit(int(x)).cast("bigint") for kv in mapping.items() for x in kv])
 
-    def remap(df: DataFrame) -> DataFrame:
-        return df.withColumn("department_id", F.coalesce(m[F.col("department_id")], F.col("department_id")))
+    def remap(df: DataFrame, col: str) -> DataFrame:
+        return df.withColumn(col, F.coalesce(m[F.col(col)], F.col(col)))
 
-    return remap(departments), remap(roles), remap(employees)
+    out = dict(tables)
+    out[table] = remap(tables[table], key)
+    for child, col, parent, _ in FOREIGN_KEYS:
+        if parent == table and child in out:
+            out[child] = remap(out[child], col)
+    return out
+
+
+def rekey_departments(
+    departments: DataFrame, roles: DataFrame, employees: DataFrame, mapping: dict[int, int]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``rekey_cascade`` for departments: the department table, roles and employees."""
+    out = rekey_cascade({"departments": departments, "job_roles": roles, "employees": employees}, "departments", mapping)
+    return out["departments"], out["job_roles"], out["employees"]

@@ -31,5 +31,37 @@ def append_with_defaults(target: DataFrame, rows: DataFrame, defaults: dict[str,
     return target.unionByName(rows.select(*cols))
 
 
+# Column defaults the schema declares: shifts get 10 minutes of grace and
+# employees start Active when the inserted rows omit those columns.
+COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
+    "shifts": {"grace_minutes": 10},
+    "employees": {"status": "Active"},
+}
+
+
+def append_rows(target: DataFrame, rows: DataFrame, table: str) -> DataFrame:
+    """Bulk insert into ``table``: omitted columns take the schema default (or
+    NULL); an explicit NULL stays NULL. Employee status is written in its
+    canonical spelling."""
+    out = append_with_defaults(target, rows, COLUMN_DEFAULTS.get(table, {}))
+    if table == "employees":
+        status = F.lower(F.trim("status"))
+        out = out.withColumn(
+            "status",
+            F.when(status == "active", F.lit("Active"))
+            .when(status == "inactive", F.lit("Inactive"))
+            .otherwise(F.col("status")),
+        )
+    return out
+
+
+def assign_ids(rows: DataFrame, target: DataFrame, id_col: str, order_by: list[str]) -> DataFrame:
+    """New rows with consecutive ids above the largest in ``target`` (from 1
+    if it is empty), in ``order_by`` order; the first column buckets the work."""
+    from timeclerk.operators.ids import assign_consecutive_ids, next_id
+
+    return assign_consecutive_ids(rows, id_col, next_id(target, id_col), order_by[0], order_by[1:], None)
+
+
 def empty_like(schema: T.StructType, spark) -> DataFrame:
     return spark.createDataFrame([], schema)
