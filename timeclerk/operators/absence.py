@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timeclerk.functions import expressions as E
-from timeclerk.operators.calendar import expected_roster, working_day_index
+from timeclerk.operators.calendar import business_days, expected_roster, working_day_index
 from timeclerk.operators.ids import assign_consecutive_ids, next_id
 from timeclerk.operators.lookups import broadcast_if_small
 from timeclerk.sources.schemas import ATTENDANCE, ATTENDANCE_COLUMNS
@@ -76,8 +76,6 @@ def monthly_summary_with_no_shows(
 
 
 def business_day_count(spark: SparkSession, holidays: DataFrame, start: date, end: date) -> int:
-    from timeclerk.operators.calendar import business_days
-
     return business_days(spark, holidays, start, end).count()
 
 

@@ -18,6 +18,7 @@ from timeclerk.operators import absence as A
 from timeclerk.operators import attendance_rules as T
 from timeclerk.operators import calendar as C
 from timeclerk.operators import metrics as M
+from timeclerk.operators.integrity import duplicate_employee_days as find_duplicate_days
 from timeclerk.operators.lookups import broadcast_if_small
 from timeclerk.operators.sampling import bernoulli_sample
 from timeclerk.plans.inputs import Inputs
@@ -236,9 +237,7 @@ def audit_sample_records(
 
 
 def duplicate_employee_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    from timeclerk.operators.integrity import duplicate_employee_days as dup
-
-    return dup(Inputs(spark, data_dir)["attendance"])
+    return find_duplicate_days(Inputs(spark, data_dir)["attendance"])
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
