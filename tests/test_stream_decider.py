@@ -1,0 +1,65 @@
+"""The attendance stream's per-employee-day decision, on made-up rows."""
+
+from datetime import date, datetime
+
+import pandas as pd
+
+from timeclerk.streaming.attendance import make_decider
+
+
+class FakeState:
+    """Stands in for Spark's GroupState in a single-process test."""
+
+    def __init__(self, value=None, timed_out=False):
+        self.value, self.hasTimedOut, self.timeout = value, timed_out, None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def setTimeoutDuration(self, ms):
+        self.timeout = ms
+
+
+def rows(*specs):
+    cols = ["attendance_id", "employee_id", "att_date", "clock_in", "clock_out", "status", "notes", "recorded_at",
+            "final_status", "final_clock_out", "bad_status", "unknown", "long_notes"]
+    out = []
+    for aid, hour, bad in specs:
+        out.append((aid, 1, date(2025, 7, 1), None, None, None, None, datetime(2025, 7, 1, hour), "A", None, bad, False, False))
+    return pd.DataFrame(out, columns=cols)
+
+
+def run(decide, state, *chunks):
+    out = list(decide((1, date(2025, 7, 1)), iter(chunks), state))
+    return pd.concat(out) if out else pd.DataFrame()
+
+
+def test_first_valid_kept_copies_and_later_records_rejected():
+    decide, state = make_decider(), FakeState()
+    # Record 2 is invalid; 3 arrives first among valid ones; 3 is also re-sent.
+    out = run(decide, state, rows((5, 21, False), (2, 18, True)), rows((3, 19, False), (3, 19, False)))
+    got = dict(zip(out.attendance_id, zip(out.outcome, out.reasons)))
+    assert got == {2: ("rejected", "bad_status"), 3: ("kept", ""), 5: ("rejected", "duplicate_day")}
+    later = run(decide, state, rows((3, 19, False), (9, 23, False)))
+    assert dict(zip(later.attendance_id, later.outcome)) == {9: "rejected"}
+    assert state.get[0] == 3 and state.timeout is None
+
+
+def test_ttl_sets_timeout_and_expired_state_is_dropped():
+    decide = make_decider(state_ttl_ms=60_000)
+    state = FakeState()
+    run(decide, state, rows((1, 8, False)))
+    assert state.timeout == 60_000
+    expired = FakeState(value=(1, [1]), timed_out=True)
+    assert run(decide, expired).empty and not expired.exists
