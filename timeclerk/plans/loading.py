@@ -1,4 +1,4 @@
-"""Load jobs for the reference tables: lookups and employees."""
+"""Load jobs for the master tables: lookups and employees."""
 
 from __future__ import annotations
 
