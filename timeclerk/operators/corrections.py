@@ -92,11 +92,23 @@ def _ordered(valid: DataFrame) -> DataFrame:
     )
 
 
+def _status_ok(corrections: DataFrame) -> DataFrame:
+    """Corrections whose status is NULL or an allowed code, status cleaned."""
+    st = E.clean_code("status")
+    return corrections.where(E.valid_attendance_code(st)).withColumn("status", st).select(*CORRECTION_COLUMNS)
+
+
 def apply_corrections(
     classified: DataFrame, corrections: DataFrame, employees: DataFrame, shifts: DataFrame
 ) -> CorrectionOutcome:
-    """Classified attendance with every valid correction replayed in order."""
-    valid, rejected = split_valid(classified, corrections)
+    """Classified attendance with every valid correction replayed in order.
+
+    Corrections naming no classified record never match the left join from
+    the records, so the snapshot reads the classified records once; the
+    rejected corrections (for the quarantine) are a separate output.
+    """
+    _, rejected = split_valid(classified, corrections)
+    valid = _status_ok(corrections)
     order = ["changed_at", "correction_id"]
     latest = valid.groupBy("attendance_id").agg(
         F.max(F.struct(*order, "clock_in", "clock_out", "status", "notes")).alias("_l"),
@@ -148,7 +160,7 @@ def audit(classified: DataFrame, corrections: DataFrame, employees: DataFrame, s
     """Per employee and month of the record's date: corrections, records
     corrected, clock-in changes and status changes, each compared with the
     record's state just before that correction."""
-    valid, _ = split_valid(classified, corrections)
+    valid = _status_ok(corrections)
     base = _record_state(classified, employees, shifts).select(
         "attendance_id",
         F.col("employee_id").alias("_r_emp"),

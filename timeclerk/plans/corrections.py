@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from timeclerk.operators import corrections as K
@@ -14,8 +15,16 @@ def apply_attendance_corrections(spark: SparkSession, data_dir: str) -> DataFram
     """Replay valid corrections over classified attendance; write a new snapshot
     and quarantine rejected corrections."""
     t = Inputs(spark, data_dir)
-    out = K.apply_corrections(t.classified, t["attendance_corrections"], t["employees"], t["shifts"])
-    run = publish_attendance(spark, out.snapshot, "apply_attendance_corrections", {"attendance_corrections": out.rejected})
+    # The snapshot and the quarantine both read the classified records;
+    # keep them for the two writes instead of classifying twice.
+    classified = t.classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = K.apply_corrections(classified, t["attendance_corrections"], t["employees"], t["shifts"])
+        run = publish_attendance(
+            spark, out.snapshot, "apply_attendance_corrections", {"attendance_corrections": out.rejected}
+        )
+    finally:
+        classified.unpersist()
     return read_table(spark, run, "attendance")
 
 
