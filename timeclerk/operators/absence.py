@@ -40,32 +40,26 @@ def monthly_summary_with_no_shows(
     recs = (
         E.prune_months(classified, first, nxt)
         .where(E.in_month("att_date", year, month))
-        .select("employee_id", "att_date", "status")
+        .select("employee_id", "att_date", "status", F.lit(True).alias("_rec"))
     )
-    counts = recs.groupBy("employee_id").agg(
-        *[
-            F.count_if(F.col("status") == code).alias(name)
-            for code, name in [
-                ("P", "days_present"),
-                ("L", "days_late"),
-                ("WFH", "days_wfh"),
-                ("LEAVE", "days_leave"),
-                ("A", "days_absent"),
-            ]
-        ]
+    # One full join of roster days and the month's records serves both the
+    # status counts (rows with a record) and the no-shows (roster rows
+    # without one), so the records are read once.
+    both = roster.select("employee_id", "att_date", F.lit(True).alias("_exp")).join(
+        recs, ["employee_id", "att_date"], "full"
     )
-    marked = roster.select("employee_id", "att_date").join(
-        recs.select("employee_id", "att_date", F.lit(True).alias("_rec")), ["employee_id", "att_date"], "left"
-    )
-    expected = marked.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("expected_days"), F.count_if(F.col("_rec").isNull()).alias("no_show_days")
+    names = [("P", "days_present"), ("L", "days_late"), ("WFH", "days_wfh"), ("LEAVE", "days_leave"), ("A", "days_absent")]
+    per = both.groupBy("employee_id").agg(
+        *[F.count_if(F.col("_rec").isNotNull() & (F.col("status") == code)).alias(name) for code, name in names],
+        F.count_if(F.col("_exp").isNotNull() & F.col("_rec").isNull()).alias("no_show_days"),
     )
     s = broadcast_if_small(shifts.select("shift_id"))
     people = employees.select("employee_id", "shift_id").join(s, "shift_id").select("employee_id")
     expected_all = business_day_count(spark, holidays, first, last)
-    x = people.join(counts, "employee_id", "left").join(expected, "employee_id", "left")
-    cols = ["days_present", "days_late", "days_wfh", "days_leave", "days_absent", "no_show_days"]
-    x = x.select("employee_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
+    cols = [name for _, name in names] + ["no_show_days"]
+    x = people.join(per, "employee_id", "left").select(
+        "employee_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols]
+    )
     return x.select(
         "employee_id",
         *cols[:5],

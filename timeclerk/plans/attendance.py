@@ -122,8 +122,13 @@ def override_status_range(
 def record_no_shows(spark: SparkSession, data_dir: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
     """Append an inferred absence for every roster day without a record."""
     t = Inputs(spark, data_dir)
-    df = A.record_no_shows(t.classified, t["employees"], t["shifts"], t["holidays"], year, month)
-    return _snapshot(spark, df, "record_no_shows")
+    # Classified records feed the id maximum, the no-show test and the output.
+    classified = t.classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        df = A.record_no_shows(classified, t["employees"], t["shifts"], t["holidays"], year, month)
+        return _snapshot(spark, df, "record_no_shows")
+    finally:
+        classified.unpersist()
 
 
 def business_days(spark: SparkSession, data_dir: str, start: date = MONTH_START, end: date = MONTH_END) -> DataFrame:
