@@ -9,6 +9,11 @@ once its commit marker exists; the marker is written after the data and
 never twice, so a micro-batch replayed after a restart is skipped if it was
 already committed, and a half-written attempt is never read. The current
 table is the base with each record replaced by its latest committed version.
+
+A correction carries its record's ``att_date``, which is how a micro-batch
+limits the base to the months it touches. The change log grows by one
+change set per micro-batch; ``compact`` folds it into a new published
+snapshot, from which a new stream run can start.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from timeclerk.functions import expressions as E
 from timeclerk.operators.corrections import apply_corrections
 from timeclerk.operators.lookups import broadcast_if_small
+from timeclerk.plans.attendance import publish_attendance
 from timeclerk.sources.schemas import ATTENDANCE_COLUMNS, ATTENDANCE_CORRECTIONS
 from timeclerk.sources.tables import table_path
 
@@ -125,6 +131,13 @@ def start_corrections_stream(
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
+def compact(spark: SparkSession, base_dir: str, table_dir: str) -> str:
+    """Publish the current table (base plus committed changes) as a new
+    snapshot and return its folder; start the next stream run from it with a
+    new table folder."""
+    return publish_attendance(spark, current_table(spark, base_dir, table_dir), "corrections_compacted")
+
+
 def read_rejected_corrections(spark: SparkSession, table_dir: str) -> DataFrame:
     paths = _committed_paths(spark, table_dir)
     frames = [spark.read.parquet(f"{p}/rejected") for _, p in sorted(paths.items())]
