@@ -73,11 +73,20 @@ def _file_sink(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now
 SALT_BUCKETS = 32
 
 
-def _count_status(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = state.get[0] if state.exists else 0
-    total += sum(len(b) for b in batches)
-    state.update((total,))
-    yield pd.DataFrame({"att_date": [key[0]], "status": [key[1]], "bucket": [key[2]], "records": [total]})
+def make_status_counter():
+    """State function keeping a running record count per (date, status, bucket).
+
+    Built as a closure so it travels to the executors by value and needs no
+    import of this package there.
+    """
+
+    def count_status(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total = state.get[0] if state.exists else 0
+        total += sum(len(b) for b in batches)
+        state.update((total,))
+        yield pd.DataFrame({"att_date": [key[0]], "status": [key[1]], "bucket": [key[2]], "records": [total]})
+
+    return count_status
 
 
 def start_daily_status_counts(
@@ -89,7 +98,7 @@ def start_daily_status_counts(
         .select("att_date", "status", F.pmod(F.xxhash64("attendance_id"), F.lit(SALT_BUCKETS)).alias("bucket"))
         .groupBy("att_date", "status", "bucket")
         .applyInPandasWithState(
-            _count_status,
+            make_status_counter(),
             "att_date date, status string, bucket bigint, records bigint",
             "records bigint",
             "append",
@@ -135,27 +144,34 @@ def read_late_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select("attendance_id", "employee_id", "att_date", "minutes_late")
 
 
-def _traffic(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    punches, ins, outs, people = state.get if state.exists else (0, 0, 0, [])
-    seen = set(people or [])
-    for pdf in batches:
-        punches += len(pdf)
-        ins += int((pdf["direction"] == "IN").sum())
-        outs += int((pdf["direction"] == "OUT").sum())
-        seen.update(int(e) for e in pdf["employee_id"].dropna())
-    people = sorted(seen)
-    state.update((punches, ins, outs, people))
-    yield pd.DataFrame(
-        {
-            "device_id": [key[0]],
-            "hour": [key[1]],
-            "bucket": [key[2]],
-            "punches": [punches],
-            "people": [len(people)],
-            "ins": [ins],
-            "outs": [outs],
-        }
-    )
+def make_traffic_counter():
+    """State function keeping punches, INs, OUTs and the people seen per
+    (device, hour, bucket). A closure, so executors need no import of this
+    package."""
+
+    def traffic(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        punches, ins, outs, people = state.get if state.exists else (0, 0, 0, [])
+        seen = set(people or [])
+        for pdf in batches:
+            punches += len(pdf)
+            ins += int((pdf["direction"] == "IN").sum())
+            outs += int((pdf["direction"] == "OUT").sum())
+            seen.update(int(e) for e in pdf["employee_id"].dropna())
+        people = sorted(seen)
+        state.update((punches, ins, outs, people))
+        yield pd.DataFrame(
+            {
+                "device_id": [key[0]],
+                "hour": [key[1]],
+                "bucket": [key[2]],
+                "punches": [punches],
+                "people": [len(people)],
+                "ins": [ins],
+                "outs": [outs],
+            }
+        )
+
+    return traffic
 
 
 def start_device_traffic(
@@ -177,7 +193,7 @@ def start_device_traffic(
         )
         .groupBy("device_id", "hour", "bucket")
         .applyInPandasWithState(
-            _traffic,
+            make_traffic_counter(),
             "device_id string, hour timestamp_ntz, bucket bigint, punches bigint, people bigint, ins bigint, outs bigint",
             "punches bigint, ins bigint, outs bigint, people array<bigint>",
             "append",
