@@ -1,17 +1,17 @@
 """Attendance status rules: load-time classification, backfills and overrides.
 
-The rules follow the source system's row triggers, expressed as one
-projection over a whole table instead of a lookup per row:
+The rules are written-record triggers expressed as one projection over a
+whole table instead of a lookup per row:
 
 * a NULL status is inferred from the clock-in against the employee's shift
   deadline (``A`` without a clock-in, ``L`` when strictly later, else ``P``);
 * a NULL clock-out of an attended record (P, L, WFH) becomes the shift end on
   the record's own date.
 
-Every operator joins attendance to ``employee_shifts`` on ``employee_id``. At
-scale that join is the one shuffle of the fact table; the per-day ranking
-that follows reuses its ``employee_id`` partitioning, so no second exchange
-is planned.
+Every operator joins attendance to ``employee_shifts`` on ``employee_id``.
+The load first drops re-sent copies with a pre-aggregated ``distinct``; at
+scale the fact table is then shuffled once more, by the join, and the
+per-day ranking that follows reuses the join's ``employee_id`` partitioning.
 """
 
 from __future__ import annotations
