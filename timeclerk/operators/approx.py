@@ -11,7 +11,7 @@ input values with a bounded rank error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeclerk.functions import expressions as E
@@ -76,16 +76,18 @@ def busiest_devices(punches: DataFrame, report_share: float = 0.0475) -> DataFra
     one row per task. The per-month totals come from the same small result.
     The threshold sits between the 4.5% floor and the 5% guarantee, and the
     counts are exact, so every device at 5% or more is reported and none
-    under 4.5%.
+    under 4.5%. The month totals are summed from the per-device counts.
     """
     per_device = (
         punches.withColumn("month", E.month_start(F.to_date("punch_ts")))
         .groupBy("month", "device_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    totals = per_device.groupBy("month").agg(F.sum("_n").alias("_total"))
+    # Month totals come from the small per-device result (a window over one
+    # month's devices), so the punches are read once.
+    total = F.sum("_n").over(Window.partitionBy("month"))
     return (
-        per_device.join(totals, "month")
+        per_device.withColumn("_total", total)
         .where(F.col("_n") >= F.col("_total") * F.lit(report_share))
         .select("month", "device_id", F.col("_n").cast("double").alias("punches_estimate"))
     )

@@ -163,8 +163,12 @@ def late_forecast(
     by_day = daily.groupBy("shift_id", "shift_name", "weekday").agg(
         F.sum("late").alias("late"), F.sum("arrivals").alias("arrivals"), F.avg("arrivals").alias("mean_arrivals")
     )
-    overall = daily.groupBy("shift_id").agg((F.sum("late") / F.sum("arrivals")).alias("shift_rate"))
-    rates = by_day.join(overall, "shift_id").withColumn(
+    # The shift-wide rate is summed from the per-weekday rows (at most seven
+    # per shift), so the history is read once.
+    per_shift = Window.partitionBy("shift_id")
+    rates = by_day.withColumn(
+        "shift_rate", F.sum("late").over(per_shift) / F.sum("arrivals").over(per_shift)
+    ).withColumn(
         "late_rate",
         (F.col("late") + F.lit(prior_weight) * F.col("shift_rate")) / (F.col("arrivals") + F.lit(prior_weight)),
     )
@@ -198,7 +202,7 @@ def arrival_anomalies(
     ``unusual_time`` (score above ``threshold``), ``no_badge`` (a clock-in
     with no IN punch that day: possible buddy punching), ``badge_mismatch``
     (first IN punch more than ``badge_tolerance_minutes`` away) or ``ok``.
-    Medians are quantile sketches per employee, bounded in memory.
+    Medians are quantile summaries over each employee's records.
     """
     s = broadcast_if_small(shifts.select("shift_id", "shift_start"))
     x = (
@@ -210,10 +214,13 @@ def arrival_anomalies(
             E.whole_seconds(E.at_second_of_day("att_date", "shift_start"), "clock_in").cast("double") / 60.0,
         )
     )
-    center = x.groupBy("employee_id").agg(F.percentile_approx("offset_minutes", 0.5, 10_000).alias("typical_offset"))
-    x = x.join(center, "employee_id").withColumn("_dev", F.abs(F.col("offset_minutes") - F.col("typical_offset")))
-    spread = x.groupBy("employee_id").agg(F.percentile_approx("_dev", 0.5, 10_000).alias("_mad"))
-    x = x.join(spread, "employee_id").withColumn(
+    # Median and median absolute deviation per employee, as windows over the
+    # employee's clocked records (at most one per day), so the records are
+    # read once.
+    emp = Window.partitionBy("employee_id")
+    x = x.withColumn("typical_offset", F.percentile_approx("offset_minutes", 0.5, 10_000).over(emp))
+    x = x.withColumn("_dev", F.abs(F.col("offset_minutes") - F.col("typical_offset")))
+    x = x.withColumn("_mad", F.percentile_approx("_dev", 0.5, 10_000).over(emp)).withColumn(
         "score", F.col("_dev") / F.greatest(F.lit(1.0), F.lit(1.4826) * F.col("_mad"))
     )
     first_in = (
