@@ -7,8 +7,8 @@ badges. Two rules follow from that:
 * every per-device or per-hour figure is a grouped aggregate, which Spark
   pre-aggregates inside each task before the shuffle, so a hot device costs
   one partial row per task rather than all its punches in one task;
-* NULL employee ids are split off before any join on ``employee_id``: in an
-  outer join they would all hash to the same task.
+* NULL employee ids are salted in the join on ``employee_id``: in an outer
+  join they would otherwise all hash to the same task.
 
 Per-employee sequences (previous / next punch) are windowed per employee and
 hour and stitched across hours through a per-hour summary, so no employee's
@@ -40,20 +40,32 @@ def _known_ids(employees: DataFrame) -> DataFrame:
     )
 
 
+# Number of join keys unreadable badges are spread over (see below).
+NULL_BADGE_SPREAD = 64
+
+
 def distinct_punches_with_employee(punches: DataFrame, employees: DataFrame) -> DataFrame:
     """Raw punches with re-uploaded copies dropped and ``_known`` telling
-    whether the badge belongs to an employee (false for NULL ids)."""
-    # Copies are identical rows, so ``distinct`` drops them; it runs before
-    # the join so its partial aggregation collapses copies inside each input
-    # task, before any shuffle.
-    unique = punches.distinct()
-    unreadable = unique.where(F.col("employee_id").isNull()).withColumn("_known", F.lit(False))
-    keyed = (
-        unique.where(F.col("employee_id").isNotNull())
-        .join(_known_ids(employees), "employee_id", "left")
+    whether the badge belongs to an employee (false for NULL ids).
+
+    Copies are identical rows, so ``distinct`` drops them; it runs before the
+    join so its partial aggregation collapses copies inside each input task.
+    The employee lookup joins on (employee_id, salt): known badges carry salt
+    0, unreadable ones (NULL id, never a match) a salt from their punch id,
+    so they spread over many join tasks instead of all hashing to one, and
+    the punches are read once.
+    """
+    salt = F.when(
+        F.col("employee_id").isNull(), F.lit(1) + F.pmod(F.xxhash64("punch_id"), F.lit(NULL_BADGE_SPREAD))
+    ).otherwise(F.lit(0))
+    known = _known_ids(employees).withColumn("_salt", F.lit(0).cast("bigint"))
+    x = (
+        punches.distinct()
+        .withColumn("_salt", salt.cast("bigint"))
+        .join(known, ["employee_id", "_salt"], "left")
         .withColumn("_known", F.coalesce("_known", F.lit(False)))
     )
-    return keyed.select(*PUNCH_COLUMNS, "_known").unionByName(unreadable.select(*PUNCH_COLUMNS, "_known"))
+    return x.select(*PUNCH_COLUMNS, "_known")
 
 
 def flag_punches(punches: DataFrame, employees: DataFrame) -> DataFrame:
@@ -117,6 +129,9 @@ def with_neighbours(punches: DataFrame) -> DataFrame:
     p = p.withColumn("_prev", F.lag(_neighbour()).over(in_hour)).withColumn(
         "_next", F.lead(_neighbour()).over(in_hour)
     )
+    # Summarised from the windowed rows, which are already grouped by
+    # (employee, hour): both branches share one exchange, so the punches
+    # are read once.
     hours = p.groupBy("employee_id", "_hour").agg(
         F.min(_neighbour()).alias("_first"), F.max(_neighbour()).alias("_last")
     )
