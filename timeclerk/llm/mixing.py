@@ -168,3 +168,20 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(docs, F.col("doc_id"), F.col("source"), F.col("size")).select(
         "row.doc_id", "size", "source_size", "target", "taken", "row.source"
     )
+
+
+def repeat_as_mixed(docs: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id``, ``source``, ``text``), each row as often as the mix takes it.
+
+    Words taken, over the document's size, round to 0, 1 or 2 times; half a time counts.
+    Only ids and sizes are ordered and joined; texts move once.
+    """
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "source", "text").alias("key"))
+    sizes = keyed.select("key", F.col("row.source").alias("source"), word_count(F.col("row.text")).alias("size"))
+    mixed = mix(saved(sizes, "mix-sizes"), F.col("key"), F.col("source"), F.col("size"))
+    times = mixed.groupBy("row.key").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
+    return (
+        keyed.join(times.filter("times > 0"), "key")
+        .withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .select("row.*")
+    )
