@@ -48,7 +48,9 @@ def test_absence_risk_scores_every_active_employee(spark, data_dir):
     active = t["employees"].where(F.lower(F.trim("status")) == "active").count()
     assert len(out) == active
     assert all(0.0 <= r.risk_score <= 1.0 for r in out)
-    assert 0.0 <= out[0].holdout_auc <= 1.0
+    last = t["attendance"].agg(F.max("att_date")).first()[0]
+    assert {r.week_start for r in out} == {last + timedelta(days=7 - last.weekday())}
+    assert out[0].holdout_auc > 0.45
     assert [r.risk_score for r in out] == sorted((r.risk_score for r in out), reverse=True)
 
 

@@ -217,6 +217,7 @@ def test_late_without_clock_in_sorts_last(spark, t):
     c = t["classified"].withColumn("status", F.when(F.col("attendance_id") == 7, "L").otherwise(F.col("status")))
     late = R.late_arrivals(c, t["employees"], t["shifts"], *JULY).collect()
     assert late[-1].employee_id == 2 and late[-1].minutes_late is None
+    assert late[-1].clock_in_time is None
 
 
 def test_integrity_finds_planted_defects(spark, t):

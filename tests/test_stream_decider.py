@@ -56,10 +56,9 @@ def test_first_valid_kept_copies_and_later_records_rejected():
     assert state.get[0] == 3 and state.timeout is None
 
 
-def test_ttl_sets_timeout_and_expired_state_is_dropped():
-    decide = make_decider(state_ttl_ms=60_000)
-    state = FakeState()
+def test_a_record_is_rejected_however_late_it_comes():
+    decide, state = make_decider(), FakeState()
     run(decide, state, rows((1, 8, False)))
-    assert state.timeout == 60_000
-    expired = FakeState(value=(1, [1]), timed_out=True)
-    assert run(decide, expired).empty and not expired.exists
+    for _ in range(3):
+        assert run(decide, state, rows((1, 8, False))).empty
+    assert run(decide, state, rows((4, 9, False))).reasons.tolist() == ["duplicate_day"]

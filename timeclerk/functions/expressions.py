@@ -136,9 +136,10 @@ def in_month(day: str | Column, year: int, month: int) -> Column:
 
 
 def seconds_as_clock(seconds: str | Column) -> Column:
-    """Seconds after midnight as 'HH:mm:ss' text (hours may exceed 23)."""
+    """Seconds after midnight as 'HH:mm:ss' text (hours may exceed 23); NULL for NULL."""
     s = col(seconds)
-    return F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60), s % 60)
+    text = F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60), s % 60)
+    return F.when(s.isNotNull(), text)
 
 
 def round_ratio(numer: str | Column, denom: str | Column, scale: int = 2, precision: int = 20) -> Column:
@@ -162,9 +163,9 @@ def round_ratio(numer: str | Column, denom: str | Column, scale: int = 2, precis
 
 def clock_text(ts: str | Column) -> Column:
     """Time of day of a ``timestamp_ntz`` as 'HH:mm:ss', independent of the
-    session time zone."""
+    session time zone; NULL for NULL."""
     ts = col(ts)
-    return F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
+    return F.when(ts.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts)))
 
 
 def hour_start(ts: str | Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timeclerk.functions import expressions as E
-from timeclerk.operators.calendar import business_days
+from timeclerk.operators.calendar import business_days, drop_holidays
 from timeclerk.operators.lookups import broadcast_if_small
 
 ABSENCE_CODES = ("A", "LEAVE")
@@ -94,16 +94,22 @@ def absence_risk(
 
     Trains on complete weeks up to ``holdout_weeks`` before the last one,
     measures the area under the ROC curve on the held-out weeks, refits on all
-    complete weeks and scores the week after the data ends.
+    complete weeks and scores the first week that starts after the last record.
+    Weeks in which an employee has no record, such as those before hiring or
+    after leaving, teach nothing about absences and are left out.
     """
     bounds = classified.agg(F.min("att_date").alias("lo"), F.max("att_date").alias("hi")).first()
     first_week = bounds.lo - timedelta(days=bounds.lo.weekday())
     last_complete = bounds.hi - timedelta(days=bounds.hi.weekday() + (0 if bounds.hi.weekday() == 6 else 7))
-    next_week = last_complete + timedelta(days=7)
+    next_week = bounds.hi + timedelta(days=7 - bounds.hi.weekday())
     weeks = employee_weeks(classified, employees, first_week, next_week)
     feats = risk_features(weeks).persist()
     try:
-        usable = feats.where((F.col("history_weeks") >= min_history_weeks) & (F.col("week") <= F.lit(last_complete)))
+        usable = feats.where(
+            (F.col("history_weeks") >= min_history_weeks)
+            & (F.col("week") <= F.lit(last_complete))
+            & (F.col("records") > 0)
+        )
         cutoff = last_complete - timedelta(days=7 * holdout_weeks)
         assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
         lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
@@ -134,24 +140,24 @@ def late_forecast(
     shifts: DataFrame,
     holidays: DataFrame,
     cutoff: date | None = None,
-    history_weeks: int = 12,
+    half_life_days: float = 42.0,
     horizon_days: int = 20,
     prior_weight: float = 20.0,
 ) -> DataFrame:
     """Expected late arrivals per shift for the working days after ``cutoff``.
 
-    For each shift and weekday, the late rate of clocked arrivals over the
-    last ``history_weeks`` is shrunk toward the shift's overall rate (a prior
-    worth ``prior_weight`` arrivals), and multiplied by the mean number of
-    clocked arrivals on that weekday. ``cutoff`` defaults to the last date
-    with records.
+    For each shift and weekday, the late rate of clocked arrivals is shrunk
+    toward the shift's overall rate (a prior worth ``prior_weight`` arrivals),
+    and multiplied by the mean number of clocked arrivals on that weekday. All
+    records up to ``cutoff`` count, a day half as much as one ``half_life_days``
+    later; holidays, with their few arrivals, don't. ``cutoff`` defaults to the
+    last date with records.
     """
     if cutoff is None:
         cutoff = classified.agg(F.max("att_date")).first()[0]
-    start = cutoff - timedelta(days=7 * history_weeks)
     s = broadcast_if_small(shifts.select("shift_id", "shift_name"))
     hist = (
-        classified.where((F.col("att_date") > F.lit(start)) & (F.col("att_date") <= F.lit(cutoff)))
+        drop_holidays(classified.where(F.col("att_date") <= F.lit(cutoff)), holidays, "att_date")
         .where(F.col("clock_in").isNotNull())
         .join(employees.select("employee_id", "shift_id"), "employee_id")
         .join(s, "shift_id")
@@ -160,8 +166,11 @@ def late_forecast(
     daily = hist.groupBy("shift_id", "shift_name", "weekday", "att_date").agg(
         F.count(F.lit(1)).alias("arrivals"), F.count_if(F.col("status") == "L").alias("late")
     )
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(cutoff), "att_date") / half_life_days)
     by_day = daily.groupBy("shift_id", "shift_name", "weekday").agg(
-        F.sum("late").alias("late"), F.sum("arrivals").alias("arrivals"), F.avg("arrivals").alias("mean_arrivals")
+        F.sum(F.col("late") * weight).alias("late"),
+        F.sum(F.col("arrivals") * weight).alias("arrivals"),
+        (F.sum(F.col("arrivals") * weight) / F.sum(weight)).alias("mean_arrivals"),
     )
     # The shift-wide rate is summed from the per-weekday rows (at most seven
     # per shift), so the history is read once.

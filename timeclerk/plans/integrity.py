@@ -48,7 +48,7 @@ def validate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every integrity rule in one report, written as a new snapshot."""
     report = I.validate_all(_tables(spark, data_dir))
     run = new_run_dir(spark, "validate_all_tables")
-    path = write_new(report.coalesce(8), f"{run}/violations.parquet")
+    path = write_new(report, f"{run}/violations.parquet")
     publish_manifest(spark, run, {"violations": path})
     return read_written(spark, path, ["table_name", "rule", "row_key", "value"])
 

@@ -39,20 +39,15 @@ DECIDED_SCHEMA = (
 _FLAGS = (("bad_status", "bad_status"), ("unknown", "unknown_employee"), ("long_notes", "notes_too_long"))
 
 
-def make_decider(state_ttl_ms: int | None = None):
+def make_decider():
     """The per-employee-day state function.
 
     It keeps the first valid record of an employee-day and rejects the rest.
-    With ``state_ttl_ms`` a day's state is dropped after that much processing
-    time without new records for it (bounded state; a record arriving later
-    for that day is then judged afresh). Without it, state is kept for good,
-    so a second record is rejected however late it comes.
+    The decision is kept for good, so a second record or a copy is recognized
+    however late it comes.
     """
 
     def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         kept_id, seen = (state.get[0], set(state.get[1] or [])) if state.exists else (None, set())
         # Drop copies chunk by chunk, so a record re-sent many times never sits
         # in memory more than once.
@@ -73,16 +68,12 @@ def make_decider(state_ttl_ms: int | None = None):
             reasons.append(",".join(why))
         seen.update(ids)
         state.update((kept_id, sorted(seen)))
-        if state_ttl_ms:
-            state.setTimeoutDuration(state_ttl_ms)
         yield pdf.drop(columns=[flag for flag, _ in _FLAGS]).assign(outcome=outcomes, reasons=reasons)
 
     return decide
 
 
-def classify_stream(
-    stream: DataFrame, employees: DataFrame, shifts: DataFrame, state_ttl_ms: int | None = None
-) -> DataFrame:
+def classify_stream(stream: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
     """Streaming attendance rows with ``outcome``, reasons and classification."""
     x = with_shift(stream, employees, shifts)
     status = E.clean_code("status")
@@ -96,9 +87,8 @@ def classify_stream(
         (~F.col("employee_known")).alias("unknown"),
         F.coalesce(F.length("notes") > E.NOTES_MAX_LENGTH, F.lit(False)).alias("long_notes"),
     )
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if state_ttl_ms else GroupStateTimeout.NoTimeout
     decided = x.groupBy("employee_id", "att_date").applyInPandasWithState(
-        make_decider(state_ttl_ms), DECIDED_SCHEMA, STATE_SCHEMA, "append", timeout
+        make_decider(), DECIDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     kept = F.col("outcome") == "kept"
     return decided.select(
@@ -124,16 +114,14 @@ def start_attendance_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    state_ttl_ms: int | None = None,
 ) -> StreamingQuery:
     """Start classifying ``stream`` into the table at ``table_dir``.
 
     Restarting with the same ``checkpoint_dir`` resumes where the last
-    committed micro-batch ended. ``state_ttl_ms`` bounds the per-day state
-    (see ``make_decider``).
+    committed micro-batch ended.
     """
     writer = (
-        classify_stream(stream, employees, shifts, state_ttl_ms)
+        classify_stream(stream, employees, shifts)
         .writeStream.format("parquet")
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint_dir)

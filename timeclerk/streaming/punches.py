@@ -19,18 +19,13 @@ from timeclerk.functions import expressions as E
 from timeclerk.operators.punches import DIRECTIONS
 from timeclerk.sources.schemas import CLOCK_PUNCHES, PUNCH_COLUMNS
 
-# How far arrival times may go backwards between micro-batches before a row
-# counts as late; copies share their original's arrival time.
-ARRIVAL_DELAY = "10 minutes"
+def clean_punch_stream(stream: DataFrame, employees: DataFrame) -> DataFrame:
+    """Streaming punches with ``outcome`` ('accepted' / 'rejected') and reasons.
 
-
-def clean_punch_stream(stream: DataFrame, employees: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Streaming punches with ``outcome`` ('accepted' / 'rejected') and reasons."""
-    arrivals = (
-        stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["punch_id"])
-    )
+    Every punch id is remembered, so a copy is dropped and a new punch is kept
+    however late it arrives.
+    """
+    arrivals = stream.dropDuplicates(["punch_id"])
     known = employees.select("employee_id").where(F.col("employee_id").isNotNull()).withColumn("_known", F.lit(True))
     keyed = arrivals.where(F.col("employee_id").isNotNull()).join(known, "employee_id", "left")
     unreadable = arrivals.where(F.col("employee_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
