@@ -15,6 +15,7 @@ which texts of the group it is connected as one root.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -63,6 +64,7 @@ def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(keys, dtype=object)
 
 
+@cache
 def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> dict[int, int]:
     """After so many compared values: the fewest matches with which a pair goes on.
 
