@@ -16,6 +16,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -30,8 +31,10 @@ from timeclerk.llm.words import split_words, text_or_empty
 #: A cut has this many hash bits at zero, so chunks are of about a thousand bytes.
 CUT_BITS = 10
 MIN_CHUNK_BYTES = 256
-#: Bytes of chunks that a task keeps encoded before it starts over.
-MEMO_BYTES = 64 << 20
+#: Memory for what a worker keeps encoded, by estimate; when it is full the worker starts over.
+MEMO_BYTES = 250 << 20
+#: What a kept word takes with its tokens, and what each character of a chunk takes.
+WORD_BYTES, CHARACTER_BYTES = 350, 4
 TEXTS_AT_ONCE = 500
 GEAR = np.random.default_rng(99).integers(0, 1 << 63, 256, dtype=np.uint64)
 #: The first two words of a chunk, or its last two, with the white space around them.
@@ -77,13 +80,13 @@ class ChunkEncoder:
 
     def encode_new(self, pieces: Iterator[str]) -> None:
         new = [piece for piece in dict.fromkeys(pieces) if piece not in self.memo]
-        self.kept_bytes += sum(map(len, new))
+        self.kept_bytes += CHARACTER_BYTES * sum(map(len, new))
         if not self.words_apart:
             self.memo.update(zip(new, self.plain(new)))
             return
         split = [split_words(piece) for piece in new]
         unknown = [word for word in set(chain(*split)) if word not in self.words]
-        self.kept_bytes += sum(map(len, unknown))
+        self.kept_bytes += WORD_BYTES * len(unknown)
         self.words.update(zip(unknown, self.plain([word.decode("utf-8", "surrogatepass") for word in unknown])))
         known = self.words.__getitem__
         self.memo.update((piece, tuple(chain.from_iterable(map(known, words)))) for piece, words in zip(new, split))
@@ -136,6 +139,12 @@ class ChunkEncoder:
         return [self.join(part) for part in parts]
 
 
+@cache
+def encoder_of(tokenizer_json: str) -> ChunkEncoder:
+    """One encoder for all tasks of a Python worker, with what they have encoded."""
+    return ChunkEncoder(Tokenizer.from_str(tokenizer_json))
+
+
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
@@ -157,7 +166,7 @@ def token_digests(text: Column | str, tokenizer_json: str) -> Column:
     """
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        decimal = [str(i) for i in range(Tokenizer.from_str(tokenizer_json).get_vocab_size())]
+        decimal = [str(i) for i in range(encoder_of(tokenizer_json).tokenizer.get_vocab_size())]
         for ids, decoded in _encoded(batches, tokenizer_json):
             yield pd.DataFrame(
                 {
@@ -173,7 +182,7 @@ def token_digests(text: Column | str, tokenizer_json: str) -> Column:
 def _encoded(batches: Iterator[pd.Series], tokenizer_json: str) -> Iterator[tuple[list[list[int]], list[str]]]:
     """Ids and decoded texts of each batch."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = ChunkEncoder(Tokenizer.from_str(tokenizer_json))
+    encoder = encoder_of(tokenizer_json)
     for batch in batches:
         ids, decoded = [], []
         for begin in range(0, len(batch), TEXTS_AT_ONCE):
