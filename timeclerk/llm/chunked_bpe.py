@@ -2,8 +2,8 @@
 
 A rolling hash of the last bytes cuts texts into chunks where the content says so, hence
 the same passage gives the same chunks wherever it stands. Documents are dealt to tasks
-by their least line hash, which brings copies and near copies together, and each task
-encodes a chunk the first time that it meets it.
+by their least line hash, which brings copies and near copies together, and each Python
+worker encodes a chunk the first time that it meets it.
 
 A chunk may start or end within a word. So the last words before and the first after each
 cut are encoded again as one piece. If its outer words then have the tokens that they had
