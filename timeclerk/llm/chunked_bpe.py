@@ -31,11 +31,10 @@ from timeclerk.llm.words import split_words, text_or_empty
 #: A cut has this many hash bits at zero, so chunks are of about a thousand bytes.
 CUT_BITS = 10
 MIN_CHUNK_BYTES = 256
-#: Memory for what a worker keeps encoded, by estimate; when it is full the worker starts over.
-MEMO_BYTES = 250 << 20
-#: What a kept word takes with its tokens, and what each character of a chunk takes.
-WORD_BYTES, CHARACTER_BYTES = 350, 4
-TEXTS_AT_ONCE = 500
+#: What a worker keeps encoded: words, and characters of chunks (each takes about 250 and 4
+#: bytes with its tokens). When either is full the worker starts over with it.
+MOST_WORDS, MOST_CHARACTERS = 600_000, 4_000_000
+CHARACTERS_AT_ONCE = 1 << 20
 GEAR = np.random.default_rng(99).integers(0, 1 << 63, 256, dtype=np.uint64)
 #: The first two words of a chunk, or its last two, with the white space around them.
 FIRST = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+[ \t\n\r\f\v]+[^ \t\n\r\f\v]+(?=[ \t\n\r\f\v])")
@@ -70,23 +69,25 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         self.memo: dict[str, tuple[int, ...]] = {}
         self.words: dict[bytes, tuple[int, ...]] = {}
-        self.kept_bytes = 0
+        self.kept_characters = 0
+        #: One object for each id, which all tokens share.
+        self.numbers = list(range(tokenizer.get_vocab_size()))
         one, both = self.plain(["a1", "a1 \n a1"])
         #: Whether white space only parts words, so that words can be encoded one by one.
         self.words_apart = both == one + one
 
     def plain(self, pieces: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(found.ids) for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        number = self.numbers.__getitem__
+        return [tuple(map(number, found.ids)) for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def encode_new(self, pieces: Iterator[str]) -> None:
         new = [piece for piece in dict.fromkeys(pieces) if piece not in self.memo]
-        self.kept_bytes += CHARACTER_BYTES * sum(map(len, new))
+        self.kept_characters += sum(map(len, new))
         if not self.words_apart:
             self.memo.update(zip(new, self.plain(new)))
             return
         split = [split_words(piece) for piece in new]
         unknown = [word for word in set(chain(*split)) if word not in self.words]
-        self.kept_bytes += WORD_BYTES * len(unknown)
         self.words.update(zip(unknown, self.plain([word.decode("utf-8", "surrogatepass") for word in unknown])))
         known = self.words.__getitem__
         self.memo.update((piece, tuple(chain.from_iterable(map(known, words)))) for piece, words in zip(new, split))
@@ -128,8 +129,10 @@ class ChunkEncoder:
         return list(chain(*done, self.ids(current)[skip:]))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        if self.kept_bytes > MEMO_BYTES:
-            self.memo, self.words, self.kept_bytes = {}, {}, 0
+        if self.kept_characters > MOST_CHARACTERS:
+            self.memo, self.kept_characters = {}, 0
+        if len(self.words) > MOST_WORDS:
+            self.words = {}
         parts = [cut(text) for text in texts]
         self.encode_new(chain(*parts))
         joints = (self.repaired(a[-200:], b[:200]) for part in parts for a, b in zip(part, part[1:]))
@@ -180,16 +183,16 @@ def token_digests(text: Column | str, tokenizer_json: str) -> Column:
 
 
 def _encoded(batches: Iterator[pd.Series], tokenizer_json: str) -> Iterator[tuple[list[list[int]], list[str]]]:
-    """Ids and decoded texts of each batch."""
+    """Ids and decoded texts of consecutive texts, about ``CHARACTERS_AT_ONCE`` at a time."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = encoder_of(tokenizer_json)
     for batch in batches:
-        ids, decoded = [], []
-        for begin in range(0, len(batch), TEXTS_AT_ONCE):
-            some = encoder.encode([text or "" for text in batch.iloc[begin : begin + TEXTS_AT_ONCE]])
-            ids += some
-            decoded += encoder.tokenizer.decode_batch(some, skip_special_tokens=False)
-        yield ids, decoded
+        texts = [text or "" for text in batch]
+        places = np.cumsum([len(text) for text in texts], dtype=np.int64) // CHARACTERS_AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(texts)]
+        for begin, end in zip(edges, edges[1:]):
+            ids = encoder.encode(texts[begin:end])
+            yield ids, encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
 
 def near_copies_together(docs: DataFrame, text: str = "text") -> DataFrame:
