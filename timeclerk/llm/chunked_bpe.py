@@ -33,8 +33,8 @@ CUT_BITS = 10
 MIN_CHUNK_BYTES = 256
 #: What a worker keeps encoded: words, and characters of chunks (each takes about 250 and 4
 #: bytes with its tokens). When either is full the worker starts over with it.
-MOST_WORDS, MOST_CHARACTERS = 600_000, 4_000_000
-CHARACTERS_AT_ONCE = 1 << 20
+MOST_WORDS, MOST_CHARACTERS = 200_000, 4_000_000
+CHARACTERS_AT_ONCE = 1 << 18
 GEAR = np.random.default_rng(99).integers(0, 1 << 63, 256, dtype=np.uint64)
 #: The first two words of a chunk, or its last two, with the white space around them.
 FIRST = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+[ \t\n\r\f\v]+[^ \t\n\r\f\v]+(?=[ \t\n\r\f\v])")
