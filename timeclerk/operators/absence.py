@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from timeclerk.functions import expressions as E
 from timeclerk.operators.calendar import business_days, expected_roster, working_day_index
 from timeclerk.operators.ids import assign_consecutive_ids, next_id
 from timeclerk.operators.lookups import broadcast_if_small
+from timeclerk.operators.tables import rows_to_insert
 from timeclerk.sources.schemas import ATTENDANCE, ATTENDANCE_COLUMNS
 
 
@@ -73,28 +74,29 @@ def business_day_count(spark: SparkSession, holidays: DataFrame, start: date, en
     return business_days(spark, holidays, start, end).count()
 
 
-def record_no_shows(
+def no_show_records(
     classified: DataFrame, employees: DataFrame, shifts: DataFrame, holidays: DataFrame, year: int, month: int
 ) -> DataFrame:
-    """Classified attendance plus an inferred ``A`` record for every roster day
-    without one. New ids continue consecutively after the largest existing id,
-    in (att_date, employee_id) order."""
+    """An inferred ``A`` record for every roster day of the month without one.
+
+    Ids continue consecutively after the largest in ``classified``, in
+    (att_date, employee_id) order.
+    """
     first, nxt = E.month_bounds(year, month)
-    last = date.fromordinal(nxt.toordinal() - 1)
-    roster = expected_roster(employees, shifts, holidays, first, last)
+    roster = expected_roster(employees, shifts, holidays, first, nxt - timedelta(days=1))
+    recorded = E.prune_months(classified, first, nxt).where(E.in_month("att_date", year, month))
     missing = roster.select("employee_id", "att_date").join(
-        classified.select("employee_id", "att_date"), ["employee_id", "att_date"], "left_anti"
+        recorded.select("employee_id", "att_date"), ["employee_id", "att_date"], "left_anti"
     )
     new = assign_consecutive_ids(missing, "attendance_id", next_id(classified, "attendance_id"), "att_date", ["employee_id"])
-    null = {f.name: F.lit(None).cast(f.dataType) for f in ATTENDANCE.fields}
-    new = new.select(
-        *[
-            F.col(c)
-            if c in ("attendance_id", "employee_id", "att_date")
-            else (F.lit("A") if c == "status" else null[c]).alias(c)
-            for c in ATTENDANCE_COLUMNS
-        ]
-    )
+    return rows_to_insert(ATTENDANCE, new.withColumn("status", F.lit("A")), "attendance")
+
+
+def record_no_shows(
+    classified: DataFrame, employees: DataFrame, shifts: DataFrame, holidays: DataFrame, year: int, month: int
+) -> DataFrame:
+    """Classified attendance plus the month's ``no_show_records``."""
+    new = no_show_records(classified, employees, shifts, holidays, year, month)
     return classified.select(*ATTENDANCE_COLUMNS).unionByName(new)
 
 

@@ -54,20 +54,21 @@ def working_day_index(spark: SparkSession, holidays: DataFrame, start: date, end
 
 
 def expected_roster(
-    employees: DataFrame, shifts: DataFrame, holidays: DataFrame, start: date, end: date
+    employees: DataFrame, shifts: DataFrame, holidays: DataFrame, start: date, end: date, also: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per employee with a known shift and per working day in the range.
 
     Columns: employee_id, att_date, shift_id, shift_start, shift_end,
-    grace_minutes. Employee status and hire date do not filter.
+    grace_minutes, and the employee columns named in ``also``. Employee status
+    and hire date do not filter.
     """
     if start > end:
         raise ValueError(f"roster start {start} is after its end {end}")
     s = broadcast_if_small(shifts.select("shift_id", "shift_start", "shift_end", "grace_minutes"))
-    es = employees.select("employee_id", "shift_id").join(s, "shift_id")
+    es = employees.select("employee_id", "shift_id", *also).join(s, "shift_id")
     days = es.withColumn("att_date", F.explode(F.sequence(F.lit(start), F.lit(end)))).where(
         is_weekday("att_date")
     )
     return drop_holidays(days, holidays, "att_date").select(
-        "employee_id", "att_date", "shift_id", "shift_start", "shift_end", "grace_minutes"
+        "employee_id", "att_date", "shift_id", "shift_start", "shift_end", "grace_minutes", *also
     )

@@ -38,6 +38,9 @@ LOOKUP_KEYS = {
 }
 
 
+NO_KEY_SPREAD = 64
+
+
 @dataclass
 class Loaded:
     kept: DataFrame
@@ -51,7 +54,11 @@ def _norm(df: DataFrame, c: str) -> F.Column:
 
 def flag_shared(df: DataFrame, key: list[str], reason: str, normalise: bool = True) -> DataFrame:
     """Add a boolean column ``reason``: the row's key value (NULL parts never
-    match) is held by more than one row."""
+    match) is held by more than one row.
+
+    Rows without a key value take part in the join under one of ``NO_KEY_SPREAD``
+    further keys, so that they don't all go to one task.
+    """
     parts = [(_norm(df, c) if normalise else F.col(c)).alias(f"_k{i}") for i, c in enumerate(key)]
     names = [f"_k{i}" for i in range(len(key))]
     keyed = df.select("*", *parts)
@@ -63,8 +70,11 @@ def flag_shared(df: DataFrame, key: list[str], reason: str, normalise: bool = Tr
         .where(F.col("_n") > 1)
         .select(*names, F.lit(True).alias(reason))
     )
-    out = keyed.join(broadcast_if_small(shared), names, "left")
-    return out.withColumn(reason, F.coalesce(F.col(reason), F.lit(False))).drop(*names)
+    spread = F.lit(1) + F.pmod(F.xxhash64(*df.columns), F.lit(NO_KEY_SPREAD))
+    keyed = keyed.withColumn("_spread", F.when(not_null, F.lit(0)).otherwise(spread).cast("bigint"))
+    shared = shared.withColumn("_spread", F.lit(0).cast("bigint"))
+    out = keyed.join(broadcast_if_small(shared), [*names, "_spread"], "left")
+    return out.withColumn(reason, F.coalesce(F.col(reason), F.lit(False))).drop(*names, "_spread")
 
 
 def _split(df: DataFrame, reasons: list[str], columns: list[str]) -> Loaded:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeclerk.functions import expressions as E
@@ -388,10 +388,21 @@ def shift_coverage(
     classified: DataFrame, roster: DataFrame, shifts: DataFrame
 ) -> DataFrame:
     """Per shift and working day: rostered employees and how many of them
-    attended, were on leave, absent or had no record; coverage in percent."""
+    attended, were on leave, absent or had no record; coverage in percent.
+
+    ``roster`` carries ``hire_date`` and ``status``. People count from the day they
+    were hired; inactive ones up to their last record in the roster's range.
+    """
     s = broadcast_if_small(shifts.select("shift_id", "shift_name"))
-    rec = classified.select("employee_id", "att_date", "status")
-    x = roster.select("employee_id", "att_date", "shift_id").join(rec, ["employee_id", "att_date"], "left")
+    rec = classified.select("employee_id", "att_date", "status", F.col("att_date").alias("_recorded"))
+    staff = roster.select("employee_id", "att_date", "shift_id", "hire_date", F.lower(F.trim("status")).alias("_staff"))
+    last = F.max("_recorded").over(Window.partitionBy("employee_id"))
+    x = staff.join(rec, ["employee_id", "att_date"], "left").withColumn("_last", last)
+    hired = F.coalesce(F.col("hire_date") <= F.col("att_date"), F.lit(True))
+    left = F.coalesce(F.col("_staff") == "inactive", F.lit(False)) & ~F.coalesce(
+        F.col("att_date") <= F.col("_last"), F.lit(False)
+    )
+    x = x.where(hired & ~left)
     agg = x.groupBy("shift_id", "att_date").agg(
         F.count(F.lit(1)).alias("rostered"),
         F.count_if(F.col("status").isin(*E.ATTENDED)).alias("attended"),

@@ -21,16 +21,20 @@ def insert_ignore(target: DataFrame, rows: DataFrame, key: list[str], order_by:
     return target.unionByName(new.select(*target.columns))
 
 
-def append_with_defaults(target: DataFrame, rows: DataFrame, defaults: dict[str, object]) -> DataFrame:
-    """Append ``rows``; target columns missing from ``rows`` take ``defaults``
+def with_defaults(schema: T.StructType, rows: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """``rows`` with the columns of ``schema``; those they lack take ``defaults``
     (or NULL). An explicit NULL in ``rows`` stays NULL."""
-    cols = []
-    for f in target.schema.fields:
-        if f.name in rows.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
-    return target.unionByName(rows.select(*cols))
+    return rows.select(
+        *[
+            (F.col(f.name) if f.name in rows.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def append_with_defaults(target: DataFrame, rows: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """``target`` and ``rows``, completed by ``with_defaults``."""
+    return target.unionByName(with_defaults(target.schema, rows, defaults))
 
 
 # Column defaults the schema declares: shifts get 10 minutes of grace and
@@ -41,20 +45,21 @@ COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
 }
 
 
+def rows_to_insert(schema: T.StructType, rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` as a bulk insert into ``table`` stores them: omitted columns take
+    the schema default (or NULL); an explicit NULL stays NULL. Employee status is
+    written in its canonical spelling."""
+    out = with_defaults(schema, rows, COLUMN_DEFAULTS.get(table, {}))
+    if table != "employees":
+        return out
+    status = F.lower(F.trim("status"))
+    canonical = F.when(status == "active", "Active").when(status == "inactive", "Inactive")
+    return out.withColumn("status", canonical.otherwise(F.col("status")))
+
+
 def append_rows(target: DataFrame, rows: DataFrame, table: str) -> DataFrame:
-    """Bulk insert into ``table``: omitted columns take the schema default (or
-    NULL); an explicit NULL stays NULL. Employee status is written in its
-    canonical spelling."""
-    out = append_with_defaults(target, rows, COLUMN_DEFAULTS.get(table, {}))
-    if table == "employees":
-        status = F.lower(F.trim("status"))
-        out = out.withColumn(
-            "status",
-            F.when(status == "active", F.lit("Active"))
-            .when(status == "inactive", F.lit("Inactive"))
-            .otherwise(F.col("status")),
-        )
-    return out
+    """``target`` after a bulk insert of ``rows`` into ``table``."""
+    return target.unionByName(rows_to_insert(target.schema, rows, table))
 
 
 def assign_ids(rows: DataFrame, target: DataFrame, id_col: str, order_by: list[str]) -> DataFrame:

@@ -25,7 +25,7 @@ from timeclerk.plans.inputs import Inputs
 from timeclerk.plans.reporting import MONTH, YEAR
 from timeclerk.sources.schemas import ATTENDANCE_COLUMNS
 from timeclerk.sources.storage import new_run_dir, publish_manifest, write_new
-from timeclerk.sources.tables import read_table, table_path
+from timeclerk.sources.tables import read_published, read_table, table_path
 
 MONTH_START, MONTH_END = date(2025, 7, 1), date(2025, 7, 31)
 OVERRIDE_RANGE = (date(2025, 12, 22), date(2025, 12, 23), "WFH")
@@ -120,15 +120,20 @@ def override_status_range(
 
 
 def record_no_shows(spark: SparkSession, data_dir: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
-    """Append an inferred absence for every roster day without a record."""
+    """Append an inferred absence for every roster day without a record.
+
+    The rows go into the month's folder of the published attendance: that of the
+    session's snapshot, or of a new load where none is set. Nothing else is
+    rewritten, and a second run finds no day left to add.
+    """
     t = Inputs(spark, data_dir)
-    # Classified records feed the id maximum, the no-show test and the output.
-    classified = t.classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        df = A.record_no_shows(classified, t["employees"], t["shifts"], t["holidays"], year, month)
-        return _snapshot(spark, df, "record_no_shows")
-    finally:
-        classified.unpersist()
+    folder = t.attendance_snapshot or publish_ingest(spark, data_dir)
+    published = read_published(spark, folder, "attendance", "att_month")
+    new = A.no_show_records(published, t["employees"], t["shifts"], t["holidays"], year, month)
+    new.withColumn("att_month", E.month_start("att_date")).write.mode("append").partitionBy("att_month").parquet(
+        table_path(folder, "attendance")
+    )
+    return read_table(spark, folder, "attendance")
 
 
 def business_days(spark: SparkSession, data_dir: str, start: date = MONTH_START, end: date = MONTH_END) -> DataFrame:
@@ -144,13 +149,13 @@ def expected_roster(spark: SparkSession, data_dir: str, start: date = MONTH_STAR
 def daily_work_minutes(spark: SparkSession, data_dir: str, start: date = MONTH_START, end: date = MONTH_END) -> DataFrame:
     t = Inputs(spark, data_dir)
     pairs = C.expected_roster(t["employees"], t["shifts"], t["holidays"], start, end)
-    return M.daily_work_minutes(pairs, t.classified)
+    return M.daily_work_minutes(pairs, t.classified_between(start, end))
 
 
 def no_show_days(spark: SparkSession, data_dir: str, start: date = MONTH_START, end: date = MONTH_END) -> DataFrame:
     t = Inputs(spark, data_dir)
     roster = C.expected_roster(t["employees"], t["shifts"], t["holidays"], start, end)
-    return A.no_show_days(roster, t.classified, t["employees"])
+    return A.no_show_days(roster, t.classified_between(start, end), t["employees"])
 
 
 def monthly_summary_with_no_shows(spark: SparkSession, data_dir: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
@@ -222,7 +227,8 @@ def employee_month_records(
 
 def _streaks(spark: SparkSession, data_dir: str, status: str, year: int) -> DataFrame:
     t = Inputs(spark, data_dir)
-    return A.longest_status_runs(spark, t.classified, t["holidays"], status, date(year, 1, 1), date(year, 12, 31))
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    return A.longest_status_runs(spark, t.classified_between(first, last), t["holidays"], status, first, last)
 
 
 def late_streaks(spark: SparkSession, data_dir: str, year: int = STREAK_YEAR) -> DataFrame:

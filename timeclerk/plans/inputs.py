@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timeclerk.functions import expressions as E
 from timeclerk.operators.attendance_rules import LoadResult, load_attendance
 from timeclerk.operators.punches import load_punches
 from timeclerk.sources.tables import read_published, read_table
@@ -47,16 +49,33 @@ class Inputs:
     @property
     def uses_snapshot(self) -> bool:
         """Whether classified attendance comes from a published snapshot."""
-        return self._snapshot(ATTENDANCE_SNAPSHOT_SETTING) is not None
+        return self.attendance_snapshot is not None
+
+    @property
+    def attendance_snapshot(self) -> str | None:
+        """Folder of the published attendance that the session names, if any."""
+        return self._snapshot(ATTENDANCE_SNAPSHOT_SETTING)
 
     @property
     def classified(self) -> DataFrame:
         """Kept, classified attendance records (the attendance load's output)."""
-        snapshot = self._snapshot(ATTENDANCE_SNAPSHOT_SETTING)
+        snapshot = self.attendance_snapshot
         if snapshot:
             return read_published(self.spark, snapshot, "attendance", "att_month")
         return self.attendance_load.kept
 
+    def classified_between(self, start: date, end: date) -> DataFrame:
+        """Classified records dated ``start`` to ``end``, both included.
+
+        Every employee-day is decided within itself, so loading the raw records
+        of these days alone gives the same result as the whole load.
+        """
+        after = end + timedelta(days=1)
+        days = E.in_half_open("att_date", start, after)
+        if self.uses_snapshot:
+            return E.prune_months(self.classified, start, after).where(days)
+        return load_attendance(self["attendance"].where(days), self["employees"], self["shifts"]).kept
+
     @cached_property
     def punch_load(self):
         return load_punches(self["clock_punches"], self["employees"])

@@ -31,7 +31,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, year: int = YEAR, month: i
 
 def absentees_on_date(spark: SparkSession, data_dir: str, day: date = ABSENCE_DAY) -> DataFrame:
     t = Inputs(spark, data_dir)
-    return R.absentees_on_date(t.classified, t["employees"], t["departments"], t["job_roles"], day)
+    return R.absentees_on_date(t.classified_between(day, day), t["employees"], t["departments"], t["job_roles"], day)
 
 
 def monthly_work_hours_top(spark: SparkSession, data_dir: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
@@ -118,8 +118,8 @@ def shift_coverage(spark: SparkSession, data_dir: str, year: int = YEAR, month:
     t = Inputs(spark, data_dir)
     first, nxt = month_bounds(year, month)
     last = date.fromordinal(nxt.toordinal() - 1)
-    roster = expected_roster(t["employees"], t["shifts"], t["holidays"], first, last)
-    return R.shift_coverage(t.classified, roster, t["shifts"])
+    roster = expected_roster(t["employees"], t["shifts"], t["holidays"], first, last, also=("hire_date", "status"))
+    return R.shift_coverage(t.classified_between(first, last), roster, t["shifts"])
 
 
 def overtime_by_employee(spark: SparkSession, data_dir: str) -> DataFrame:
