@@ -20,3 +20,15 @@ def test_broken_and_empty_pages():
     assert html_to_text("</b>1 < 2 <b>x<p") == "1 < 2 x<p"
     assert html_to_text("<div>" * 5000 + "deep") == "deep"
     assert html_to_text("<script>never closed") == ""
+
+
+def test_a_head_without_end_tag_ends_at_the_first_content():
+    assert html_to_text("<html><head><title>t</title><meta charset=utf-8><p>one<p>two") == "one\n\ntwo"
+    assert html_to_text("<head><style>a</style> plain <b>text</b>") == "plain text"
+
+
+def test_only_real_attributes_hide_an_element():
+    shown = ['title="a hidden gem"', 'class="menu hidden md:flex"', 'aria-hidden="true"', 'data-style="display:none"', 'style="display:none;display:block"']
+    assert [html_to_text(f"<a {attributes}>text</a>") for attributes in shown] == ["text"] * len(shown)
+    hiding = ["hidden", 'class="a" HIDDEN=""', "style='color:red; display: none'", "style=visibility:hidden"]
+    assert [html_to_text(f"<a {attributes}>text</a>") for attributes in hiding] == [""] * len(hiding)

@@ -43,10 +43,10 @@ IMPLIED_END = {
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "body": ({"head"}, {"html"}),
 }
-NOT_SHOWN = re.compile(
-    r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)",
-    re.IGNORECASE,
-)
+#: What can stand in a page's head; anything else ends it, as both its tags may be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+ATTRIBUTE = re.compile(r"([^\s=/>\"'][^\s=/>]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
+MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 MAX_DEPTH = 200
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -58,6 +58,26 @@ class Node:
     children: list[Node | str] = field(default_factory=list)
 
 
+def attributes_of(source: str) -> dict[str, str]:
+    """The attributes of a tag by name; of those with the same name the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def not_shown(source: str) -> bool:
+    """Whether a tag's attributes hide the element: ``hidden``, or an inline style."""
+    if not MAY_HIDE.search(source):
+        return False
+    attributes = attributes_of(source)
+    style = {}
+    for declaration in attributes.get("style", "").lower().split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.replace("!important", "").strip()
+    return "hidden" in attributes or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 def parse(html: str) -> Node:
     """The page as a tree. Elements nested deeper than ``MAX_DEPTH`` join their parent."""
     root = Node("html")
@@ -71,9 +91,14 @@ def parse(html: str) -> Node:
             if open_[i].tag in within:
                 return
 
+    def add_text(text: str) -> None:
+        if open_[-1].tag == "head" and text.strip():
+            open_.pop()
+        open_[-1].children.append(text)
+
     place = 0
     while found := TOKEN.search(html, place):
-        open_[-1].children.append(unescape(html[place : found.start()]))
+        add_text(unescape(html[place : found.start()]))
         place = found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
@@ -81,10 +106,15 @@ def parse(html: str) -> Node:
         if found["end"]:
             close({tag}, {"table"} - {tag} if tag in BLOCKS else BLOCKS)
             continue
+        if open_[-1].tag == "head":
+            if tag in {"html", "head"}:
+                continue
+            if tag not in IN_HEAD:
+                open_.pop()
         if tag in BLOCKS and tag not in {"html", "body", "tr", "li", "dt", "dd", "caption"}:
             close({"p"}, {"table", "td", "th", "li", "div"})
         close(*IMPLIED_END.get(tag, (set(), set())))
-        node = Node(tag, tag in HIDDEN or bool(NOT_SHOWN.search(found["attributes"] or "")))
+        node = Node(tag, tag in HIDDEN or not_shown(found["attributes"] or ""))
         open_[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, place)
@@ -92,7 +122,7 @@ def parse(html: str) -> Node:
             place = end.end() if end else len(html)
         elif tag not in VOID and len(open_) < MAX_DEPTH:
             open_.append(node)
-    open_[-1].children.append(unescape(html[place:]))
+    add_text(unescape(html[place:]))
     return root
 
 
