@@ -19,3 +19,10 @@ def test_evidence_is_weighed_on_made_up_pages(spark):
     assert len(found) == len(rows)
     assert language.identify_languages(pages.limit(0), languages, frequencies).count() == 0
     assert language.identify_languages(pages, *language.learn_languages(texts.limit(0))).filter("lang IS NULL").count() == len(rows)
+
+
+def test_the_declared_language_is_found_anywhere():
+    late = "<!-- <html lang=fr> " + "x" * 9_000 + " -->" + " " * 9_000
+    assert language.declared_language(f'{late}<HTML class="a>b" lang="de-AT"><p>') == "de"
+    assert language.declared_language("<html data-lang=fr><script>'<html lang=es>'</script>") == ""
+    assert language.declared_language(None) == ""

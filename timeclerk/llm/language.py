@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclerk.llm.html_text import html_to_text
+from timeclerk.llm.html_text import attributes_of, html_to_text
 from timeclerk.llm.tables import read, saved
 
 #: Letter triples are counted in so many classes.
@@ -26,7 +26,13 @@ CLASSES = 1 << 13
 TRIPLE_WEIGHT = 0.3
 #: Pages that a wider group counts for in a smaller one's mix of languages.
 SMOOTHING = 4.0
-DECLARED = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?\s*([a-zA-Z]{2,3})\b", re.IGNORECASE)
+#: The html tag, or a comment or raw text, in which such a tag doesn't count.
+HTML_TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b.*?(?:</\1\b|\Z)"
+    r"|<html(?=[\s/])(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.DOTALL | re.IGNORECASE,
+)
+LANGUAGE = re.compile(r"\s*([a-zA-Z]{2,3})\b")
 
 
 def triple_counts(text: str | None) -> np.ndarray:
@@ -73,14 +79,21 @@ def address(url: str | None) -> tuple[str, str, str]:
     return host, ".".join(parts[-3:] if len(parts) > 3 else parts[-2:]), parts[-1]
 
 
+def declared_language(html: str | None) -> str:
+    """The language that a page's html tag declares, wherever the tag stands; empty without one."""
+    for tag in HTML_TAG.finditer(html or ""):
+        if declared := LANGUAGE.match(attributes_of(tag["attributes"] or "").get("lang", "")):
+            return declared[1].lower()
+    return ""
+
+
 def _evidence(frequencies: np.ndarray):
     def evidence(pages: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for urls, htmls in pages:
             rows = []
             for url, html in zip(urls, htmls):
                 scores = TRIPLE_WEIGHT * (frequencies @ triple_counts(html_to_text(html)))
-                declared = DECLARED.search((html or "")[:5000])
-                rows.append((*address(url), declared[1].lower() if declared else "", scores - scores.max()))
+                rows.append((*address(url), declared_language(html), scores - scores.max()))
             yield pd.DataFrame(rows, columns=["host", "domain", "suffix", "declared", "scores"])
 
     return F.pandas_udf(evidence, "host string, domain string, suffix string, declared string, scores array<double>")
