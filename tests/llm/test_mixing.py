@@ -51,6 +51,7 @@ def test_sources_come_near_their_targets_without_overuse(spark):
 def test_an_empty_table_and_texts_without_words(spark):
     docs = spark.createDataFrame([(1, "a", 0)], "doc_id long, source string, size long")
     assert [r.taken for r in mixed(docs)] == [0]
+    assert [r.taken for r in mixed(docs.union(docs))] == [0, 0]
     assert mixed(docs.limit(0)) == []
 
 

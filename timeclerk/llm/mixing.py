@@ -156,7 +156,9 @@ def mix(docs: DataFrame, key: Column, source: Column, size: Column, block_words:
     return (
         pieces.join(uses, ["source_no", "block"], "left")
         .groupBy("row", "size", "source_size", "target", "source_no", "before")
-        .agg(F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).alias("taken"))
+        .agg(F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).alias("taken"), F.count("*").alias("n"))
+        # Equal rows without words lie at the same place and were grouped as one.
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("size") > 0, 1).otherwise(F.col("n").cast("int")))))
         .select("row", "size", "source_size", "target", "taken")
     )
 
