@@ -38,3 +38,18 @@ def test_few_vectors_and_none(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "vec_id long, embedding array<double>")
     assert [r.vec_id for r in search.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()] == [1, 2, 3]
     assert search.nearest_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_recall_with_one_long_vector(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(4000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1] *= 10
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = search.nearest_neighbours(table, F.col("vec_id") % 40 == 0).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(own.vec_id))
+    assert hits >= 0.9 * 20 * 100

@@ -6,11 +6,14 @@ compared with the vectors of its range and of the ranges next to it, and the bes
 finds of all curves are merged by their exact scores.
 
 The largest inner product becomes the least distance through one more coordinate,
-which brings every vector to the length of the longest; queries have 0 there.
+which brings every vector to the length of the longest; queries have 0 there. Vectors
+of similar length form a class with a longest one and ranges of its own, so that a few
+long vectors don't push the others together. A query searches every class.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +30,9 @@ CURVES = 10
 #: clusters, the hardest kind, need as few as these to reach a recall of 0.9.
 RANGES = 16
 DIMENSIONS, BITS = 8, 5
+#: The longest vector of a class is at most so many times as long as the others. The last
+#: class takes all that are shorter still.
+CLASS_WIDTH, CLASSES = 1.25, 24
 #: Vectors compared at once; larger ranges are dealt out in parts of about this size.
 PART_VECTORS = 4_096
 
@@ -37,9 +43,8 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def curve_keys(vectors: np.ndarray, extra: np.ndarray, longest: float) -> np.ndarray:
-    """The key of each vector on every curve; ``extra`` is the additional coordinate."""
-    points = np.column_stack([vectors, extra]) / longest
+def curve_keys(points: np.ndarray) -> np.ndarray:
+    """The key of each point on every curve; points have length 1."""
     keys = np.empty((len(points), CURVES), np.int64)
     for curve in range(CURVES):
         rng = np.random.default_rng([7, curve])
@@ -50,17 +55,15 @@ def curve_keys(vectors: np.ndarray, extra: np.ndarray, longest: float) -> np.nda
     return keys
 
 
-def _keys(longest: float, as_query: bool):
-    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            if not len(batch):
-                yield pd.Series([], dtype=object)
-                continue
-            vectors = np.stack(batch).astype(float)
-            rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
-            yield pd.Series(list(curve_keys(vectors, rest * (not as_query), longest)))
-
-    return F.pandas_udf(keys, "array<long>")
+def _keys(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Keys of vectors that the additional coordinate brings to the given length."""
+    for batch, lengths in batches:
+        if not len(batch):
+            yield pd.Series([], dtype=object)
+            continue
+        points = np.stack(batch).astype(float) / lengths.to_numpy()[:, None]
+        extra = np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))
+        yield pd.Series(list(curve_keys(np.column_stack([points, extra]))))
 
 
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -103,34 +106,47 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column) -> DataFrame:
     copies = saved(copies.withColumn("id", F.min("vec_id").over(Window.partitionBy("vector"))), "vector-copies")
     distinct = copies.filter("copy = 1").select("id", "vector")
 
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    longest, n = distinct.agg(F.sqrt(F.max(length)), F.count("*")).first()
-    longest = longest or 1.0
-    ranges = max(1, min(RANGES, n // 100))
-    parts = -(-n // (ranges * PART_VECTORS)) or 1
-    keyed = saved(distinct.withColumn("keys", _keys(longest, False)("vector")), "vector-keys")
-    shares = [i / ranges for i in range(1, ranges)] or [1.0]
-    cuts = keyed.agg(
-        *[F.percentile_approx(F.col("keys")[c], shares, 1_000).alias(str(c)) for c in range(CURVES)]
-    ).first()
-    bounds = F.array(*[F.array(*[F.lit(cut) for cut in cuts[c] or []]).cast("array<long>") for c in range(CURVES)])
-    key_range = F.size(F.filter(bounds[F.col("curve")], lambda cut: cut < F.col("key"))).alias("range")
-
-    searched = keyed.select("id", "vector", F.posexplode("keys").alias("curve", "key")).select(
-        "id", "vector", "curve", key_range, F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"), F.lit(False).alias("is_query")
+    keys = F.pandas_udf(_keys, "array<long>")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    top = distinct.agg(F.max(length)).first()[0] or 1.0
+    steps = F.floor(F.log(F.lit(top) / length) / math.log(CLASS_WIDTH))
+    classed = distinct.withColumn("length", length).withColumn("class", F.least(steps, F.lit(CLASSES - 1)).cast("int"))
+    sizes = {r["class"]: r for r in classed.groupBy("class").agg(F.max("length").alias("longest"), F.count("*").alias("n")).collect()}
+    longest = F.element_at(F.array(*[F.lit(sizes[c].longest if c in sizes else 1.0) for c in range(CLASSES)]), F.col("class") + 1)
+    keyed = saved(classed.select("id", "vector", "class", keys("vector", longest).alias("keys")), "vector-keys")
+    shares = [i / RANGES for i in range(1, RANGES)]
+    cuts = keyed.groupBy("class").agg(
+        F.array(*[F.percentile_approx(F.col("keys")[c], shares, 1_000) for c in range(CURVES)]).alias("cuts")
+    )
+    rows_of_classes = []
+    for row in cuts.collect():
+        n = sizes[row["class"]].n
+        # A small class has fewer ranges: each joins as many of the finest as the step.
+        step = next(step for step in (1, 2, 4, 8, RANGES) if step == RANGES or n * step >= 100 * RANGES)
+        ranges = RANGES // step
+        parts = -(-n // (ranges * PART_VECTORS))
+        rows_of_classes.append((row["class"], ranges, parts, [own[step - 1 :: step] for own in row["cuts"]]))
+    classes = F.broadcast(
+        vectors.sparkSession.createDataFrame(rows_of_classes, "class int, ranges int, parts long, cuts array<array<long>>")
+    )
+    key_range = F.size(F.filter(F.col("cuts")[F.col("curve")], lambda cut: cut < F.col("key")))
+
+    searched = keyed.select("id", "vector", "class", F.posexplode("keys").alias("curve", "key")).join(classes, "class").select(
+        "id", "vector", "class", "curve", key_range.alias("range"), F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(False).alias("is_query")
     )
     asked = rows.filter(is_query).select(F.col("vec_id").alias("id"), "vector")
-    asked = asked.withColumn("keys", _keys(longest, True)("vector"))
-    asked = asked.select("id", "vector", F.posexplode("keys").alias("curve", "key")).withColumn("own", key_range)
+    asked = asked.withColumn("keys", keys("vector", length)).select("id", "vector", F.posexplode("keys").alias("curve", "key"))
     reached = (
-        asked.withColumn("range", F.explode(F.array(*[F.col("own") + step for step in (-1, 0, 1)])))
-        .filter(F.col("range").between(0, ranges))
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-        .select("id", "vector", "curve", "range", "part", F.lit(True).alias("is_query"))
+        asked.crossJoin(classes)
+        .withColumn("own", key_range)
+        .withColumn("range", F.explode(F.array(*[F.col("own") + step for step in (-1, 0, 1)])))
+        .filter("range >= 0 AND range < ranges")
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .select("id", "vector", "class", "curve", "range", "part", F.lit(True).alias("is_query"))
     )
     found = (
         searched.unionByName(reached)
-        .groupBy("curve", "range", "part")
+        .groupBy("class", "curve", "range", "part")
         .applyInPandas(_compare, "query_id long, found long, score double")
         .groupBy("query_id", "found")
         .agg(F.max("score").alias("score"))
