@@ -1,5 +1,9 @@
+import gettext
 import random
+from pathlib import Path
 
+import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from timeclerk.llm import quality_rules as rules
@@ -55,3 +59,31 @@ def test_junk_inside_a_long_text_shows_in_its_chunks(spark):
     docs = spark.createDataFrame([(1, mixed)], "doc_id long, text string")
     measured = docs.select(rules.measures("text").alias("m")).first().m
     assert measured.n_bad_chunks > rules.MAX_BAD_CHUNKS * measured.n_chunks
+
+
+def clean(text):
+    """Whether a text compresses like prose, as a whole and in its chunks."""
+    *_, prose_like, n_chunks, n_bad = rules.measure_text(text, zstandard.ZstdCompressor(level=rules.LEVEL))
+    return prose_like and n_bad <= rules.MAX_BAD_CHUNKS * n_chunks
+
+
+def test_license_texts_are_prose():
+    texts = [path.read_text() for path in Path("/usr/share/common-licenses").glob("*") if path.is_file()]
+    if not texts:
+        pytest.skip("no license texts on this machine")
+    assert all(map(clean, texts))
+
+
+@pytest.mark.parametrize("lang", ["vi", "ru", "uk", "el", "hi", "he", "th", "ja"])
+def test_real_texts_of_other_scripts_are_prose(lang):
+    messages = []
+    for path in sorted(Path(f"/usr/share/locale/{lang}/LC_MESSAGES").glob("*.mo")):
+        with path.open("rb") as file:
+            catalog = gettext.GNUTranslations(file)._catalog
+        messages += [text for key, text in catalog.items() if key and len(text) > 40]
+    if not messages:
+        pytest.skip("no translated messages on this machine")
+    random.Random(1).shuffle(messages)
+    text = "\n".join(messages)[:400_000]
+    pieces = [text[i : i + 4_000] for i in range(0, len(text) - 4_000, 4_000)]
+    assert sum(map(clean, pieces)) >= 0.98 * len(pieces)

@@ -3,7 +3,8 @@
 Repetitive text compresses far better than prose of the same length, and random
 or encoded data hardly compresses. zstandard measures both over the whole text,
 and again over its fixed chunks, so that a long text isn't kept for a good
-average while much of it is junk.
+average while much of it is junk. Letters of small alphabets count as one byte each,
+so that a script isn't taken for repetitive because UTF-8 gives it longer codes.
 """
 
 from __future__ import annotations
@@ -22,19 +23,20 @@ from timeclerk.llm.tables import read
 
 #: Length in bytes, then the lowest and highest compressed size over size that
 #: prose of this length has; between two lengths the limits follow the logarithm
-#: of the length. Short texts compress less, as little of them repeats yet.
+#: of the length. Short texts compress less, as little of them repeats yet. The lowest
+#: leave room below license texts, whose set phrases repeat more than other prose does.
 BANDS = [
-    (128, 0.60, 1.50),
-    (256, 0.53, 0.95),
-    (512, 0.50, 0.85),
-    (1_024, 0.47, 0.75),
-    (2_048, 0.445, 0.70),
-    (4_096, 0.427, 0.68),
-    (8_192, 0.41, 0.66),
-    (16_384, 0.397, 0.65),
-    (32_768, 0.386, 0.65),
-    (65_536, 0.37, 0.65),
-    (1_048_576, 0.28, 0.65),
+    (128, 0.55, 1.50),
+    (256, 0.46, 1.00),
+    (512, 0.40, 0.90),
+    (1_024, 0.36, 0.80),
+    (2_048, 0.33, 0.73),
+    (4_096, 0.30, 0.68),
+    (8_192, 0.28, 0.66),
+    (16_384, 0.26, 0.65),
+    (32_768, 0.25, 0.65),
+    (65_536, 0.24, 0.65),
+    (1_048_576, 0.18, 0.65),
 ]
 LENGTHS, LOWEST, HIGHEST = zip(*((math.log2(n), low, high) for n, low, high in BANDS))
 #: A single chunk of good prose strays further than a whole text of its length.
@@ -43,6 +45,8 @@ CHUNK_BYTES = 4_096
 #: A text goes if more than this share of its full chunks leave the band.
 MAX_BAD_CHUNKS = 0.25
 LEVEL = 3
+#: From here on come scripts of thousands of characters, whose longer codes are needed.
+LARGE_SCRIPTS = 0x2E80
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -79,22 +83,36 @@ def in_band(n_bytes: int, ratio: float, slack: float = 0.0) -> bool:
     return bool(low - slack <= ratio <= high + slack)
 
 
+def letter_bytes(text: str) -> bytes:
+    """``text`` with one byte for each letter of a small alphabet, three for other characters."""
+    if text.isascii():
+        return text.encode()
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    short = np.where(codes < 0x80, codes, codes & 0x7F | 0x80)
+    large = codes >= LARGE_SCRIPTS
+    if not large.any():
+        return short.astype(np.uint8).tobytes()
+    codes = np.column_stack([np.where(large, codes >> 12 | 0xE0, short), codes >> 6 & 0x3F | 0x80, codes & 0x3F | 0x80])
+    return codes.astype(np.uint8)[np.column_stack([np.ones(len(codes), bool), large, large])].tobytes()
+
+
 def measure_text(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     """The values of ``FIELDS`` for one text."""
     data = (text or "").encode("utf-8", "surrogatepass")
     words = data.split()
     spaces = len(data) - sum(map(len, words))
-    size = len(data)
-    ratio = len(compressor.compress(data)) / size if size else 0.0
+    letters = letter_bytes(text or "")
+    size = len(letters)
+    ratio = len(compressor.compress(letters)) / size if size else 0.0
     chunks = range(0, size - CHUNK_BYTES + 1, CHUNK_BYTES) if size >= 2 * CHUNK_BYTES else ()
     bad = sum(
-        not in_band(CHUNK_BYTES, len(compressor.compress(data[i : i + CHUNK_BYTES])) / CHUNK_BYTES, CHUNK_SLACK)
+        not in_band(CHUNK_BYTES, len(compressor.compress(letters[i : i + CHUNK_BYTES])) / CHUNK_BYTES, CHUNK_SLACK)
         for i in chunks
     )
     return (
         len(words),
         len(text or "") - spaces,
-        size - len(data.translate(None, SYMBOLS)),
+        len(data) - len(data.translate(None, SYMBOLS)),
         repeated_lines(data),
         repeated_window_words(words),
         ratio,
