@@ -80,23 +80,37 @@ def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 class _Region:
-    """The leaders of the region that is being read, and the links found in it."""
+    """The leaders of the region that is being read, and which of them are connected."""
 
-    def __init__(self) -> None:
-        self.region, self.ids, self.signatures = None, [], []
+    def __init__(self, region: int | None = None) -> None:
+        self.region, self.ids, self.signatures, self.groups = region, [], [], []
 
-    def add(self, ids: np.ndarray, signatures: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
-        """Links of further texts to leaders; texts that follow none become leaders."""
-        rows, place = np.arange(len(ids)), 0
+    def add(self, ids: np.ndarray, signatures: np.ndarray) -> list[tuple[bytes, bytes]]:
+        """Links of further texts to leaders; texts that follow none become leaders.
+
+        A link comes only if it connects what no earlier one does, so there are fewer
+        links than texts.
+        """
+        links, place = [], 0
+        rows, groups = np.arange(len(ids)), np.full(len(ids), -1)
         while len(rows):
             if place == len(self.ids):
                 self.ids.append(ids[rows[0]])
                 self.signatures.append(signatures[rows[0]])
+                self.groups.append(groups[rows[0]] if groups[rows[0]] >= 0 else place)
                 rows = rows[1:]
             equal = (signatures[rows] == self.signatures[place]).mean(axis=1)
-            yield from ((self.ids[place], one) for one in ids[rows[equal >= CANDIDATE]])
+            near, own = rows[equal >= CANDIDATE], self.groups[place]
+            new = near[groups[near] < 0]
+            links += [(self.ids[place], one) for one in ids[new]]
+            groups[new] = own
+            for other in set(groups[near].tolist()) - {own}:
+                links.append((self.ids[place], ids[near[groups[near] == other][0]]))
+                self.groups = [own if group == other else group for group in self.groups]
+                groups[groups == other] = own
             rows = rows[equal < FOLLOWS]
             place += 1
+        return links
 
 
 def _read_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,8 +130,7 @@ def _read_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if first is None and current.region is not None:
                     first = current.region
                     open_ends += [(one, None, first) for one in current.ids]
-                current = _Region()
-                current.region = regions[begin]
+                current = _Region(regions[begin])
             links += current.add(ids[begin:end], signatures[begin:end])
         yield pd.DataFrame([*((a, b, None) for a, b in links), *open_ends], columns=["a", "b", "region"])
     yield pd.DataFrame([(one, None, current.region) for one in current.ids], columns=["a", "b", "region"])
@@ -182,12 +195,14 @@ def near_classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     ``texts`` has ``id`` and ``text`` for every end of the candidate ``links``.
     """
     candidates = saved(connected_components(links), "forest-candidates")
-    texts = saved(texts.join(candidates.select("id"), "id", "left_semi").dropDuplicates(["id"]), "forest-texts")
+    # The candidates grow with the corpus, so they aren't broadcast at any size.
+    chosen = texts.join(candidates.select("id").hint("merge"), "id", "left_semi")
+    texts = saved(chosen.dropDuplicates(["id"]), "forest-texts")
     sizes = candidates.groupBy("component").agg(F.count("*").alias("n"))
     members = saved(candidates.join(sizes, "component").withColumn("block", _part("id", F.col("n") / BLOCK_TEXTS)), "forest-blocks")
     in_blocks = members.filter(F.col("n") > BLOCK_TEXTS)
-    chosen = F.pmod(F.xxhash64("id", F.lit(1)), F.floor(F.col("n") / VISITORS)) == 0
-    near = _compare(texts, members, in_blocks.filter(chosen).withColumn("seat", F.lit(0)))
+    visits = F.pmod(F.xxhash64("id", F.lit(1)), F.floor(F.col("n") / VISITORS)) == 0
+    near = _compare(texts, members, in_blocks.filter(visits).withColumn("seat", F.lit(0)))
     classes = saved(connected_components(near), "forest-classes")
 
     placed = in_blocks.join(classes.withColumnRenamed("component", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
@@ -221,9 +236,9 @@ def near_components(docs: DataFrame) -> DataFrame:
     lower = F.translate("text", CAPITALS, SMALL)
     docs = docs.select("doc_id", lower.alias("text")).withColumn("id", text_key(F.col("text")))
     sign = F.pandas_udf(_sign, "n_shingles long, signature binary, regions array<long>")
-    found = docs.select("doc_id", "id", sign("text").alias("found"))
+    rows = saved(docs.select("doc_id", "id", sign("text").alias("found")), "forest-rows")
     signed = saved(
-        found.groupBy("id").agg(F.any_value("found").alias("found"), F.min("doc_id").alias("least")).select("id", "least", "found.*"),
+        rows.groupBy("id").agg(F.any_value("found").alias("found"), F.min("doc_id").alias("least")).select("id", "least", "found.*"),
         "forest-signatures",
     )
     classes = near_classes(docs.select("id", "text"), candidate_links(signed.filter("n_shingles > 0")))
@@ -232,7 +247,7 @@ def near_components(docs: DataFrame) -> DataFrame:
     named = texts.join(texts.groupBy("component").agg(F.min("least").alias("component_id")), "component")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
-        docs.select("doc_id", "id")
+        rows.select("doc_id", "id")
         .join(named.select("id", "n_shingles", "component_id"), "id")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
