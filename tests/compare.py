@@ -15,6 +15,8 @@ TABLES = [
     "shifts",
     "holidays",
     "employees",
+    "shift_assignments",
+    "leave_requests",
     "attendance",
     "attendance_corrections",
     "clock_punches",

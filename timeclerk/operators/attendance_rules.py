@@ -88,7 +88,11 @@ def flag_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) ->
     # reuses the shift join's employee_id partitioning when the join shuffles.
     # After copies are gone, a window group is one employee's records of one
     # day.
-    x = with_shift(distinct_records(att), employees, shifts)
+    return flag_records(with_shift(distinct_records(att), employees, shifts))
+
+
+def flag_records(x: DataFrame) -> DataFrame:
+    """``flag_attendance`` for distinct records that have ``SHIFT_COLUMNS`` already."""
     status = E.clean_code("status")
     bad_status = ~E.valid_attendance_code(status)
     unknown = ~F.col("employee_known")
@@ -107,13 +111,14 @@ def flag_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) ->
     )
 
 
-def kept_records(flagged: DataFrame) -> DataFrame:
-    """Kept records with the cleaned or inferred status and default clock-out."""
+def kept_records(flagged: DataFrame, *more_columns: str) -> DataFrame:
+    """Kept records with the cleaned or inferred status and default clock-out,
+    and ``more_columns`` of ``flagged``."""
     return (
         flagged.where("_kept")
         .withColumn("status", F.coalesce("_status", E.infer_status("clock_in", _deadline())))
         .withColumn("clock_out", E.default_clock_out("clock_out", "status", "att_date", "shift_end"))
-        .select(*ATTENDANCE_COLUMNS)
+        .select(*ATTENDANCE_COLUMNS, *more_columns)
     )
 
 

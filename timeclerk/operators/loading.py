@@ -92,7 +92,8 @@ def _any_null(columns: list[str]) -> F.Column:
 
 
 def load_lookup(name: str, df: DataFrame, departments: DataFrame | None = None) -> Loaded:
-    """Validate one lookup table (``departments`` is needed for job roles)."""
+    """Validate one lookup table. Job roles need the loaded ``departments``: a role
+    of a rejected department is rejected too."""
     columns = [f.name for f in TABLES[name].fields]
     x = df.withColumn("null_column", _any_null(columns))
     reasons = ["null_column"]

@@ -18,6 +18,8 @@ from timeclerk.operators import absence as A
 from timeclerk.operators import attendance_rules as T
 from timeclerk.operators import calendar as C
 from timeclerk.operators import metrics as M
+from timeclerk.operators import missing_days as D
+from timeclerk.operators import shift_history as H
 from timeclerk.operators.integrity import duplicate_employee_days as find_duplicate_days
 from timeclerk.operators.lookups import broadcast_if_small
 from timeclerk.operators.sampling import bernoulli_sample
@@ -25,7 +27,7 @@ from timeclerk.plans.inputs import Inputs
 from timeclerk.plans.reporting import MONTH, YEAR
 from timeclerk.sources.schemas import ATTENDANCE_COLUMNS
 from timeclerk.sources.storage import new_run_dir, publish_manifest, write_new
-from timeclerk.sources.tables import read_published, read_table, table_path
+from timeclerk.sources.tables import read_published, read_table, read_written, table_path
 
 MONTH_START, MONTH_END = date(2025, 7, 1), date(2025, 7, 31)
 OVERRIDE_RANGE = (date(2025, 12, 22), date(2025, 12, 23), "WFH")
@@ -35,9 +37,11 @@ AUDIT_FRACTION, AUDIT_SEED = 0.01, 20250701
 
 def write_attendance(df: DataFrame, folder: str) -> str:
     """Write attendance partitioned by month, each month's files clustered by
-    employee and date so employee lookups skip most row groups."""
+    employee and date so employee lookups skip most row groups. Columns beyond
+    those of the schema are kept."""
+    more = [c for c in df.columns if c not in ATTENDANCE_COLUMNS and c != "att_month"]
     return write_new(
-        df.select(*ATTENDANCE_COLUMNS).withColumn("att_month", E.month_start("att_date")),
+        df.select(*ATTENDANCE_COLUMNS, *more).withColumn("att_month", E.month_start("att_date")),
         table_path(folder, "attendance"),
         partition_by=["att_month"],
         cluster_by=["att_month", "employee_id", "att_date"],
@@ -79,6 +83,20 @@ def ingest_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, publish_ingest(spark, data_dir), "attendance")
 
 
+def classify_by_shift_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attendance load with every record judged by the shift its employee had on
+    that day, published as a snapshot of its own for payroll and reviews."""
+    t = Inputs(spark, data_dir)
+    flagged = H.flag_by_shift_history(t["attendance"], t["employees"], t["shifts"], t["shift_assignments"])
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept, rejected = T.kept_records(flagged, "shift_id"), T.rejected_records(flagged)
+        run = publish_attendance(spark, kept, "classify_by_shift_history", {"attendance": rejected})
+    finally:
+        flagged.unpersist()
+    return read_written(spark, table_path(run, "attendance"), [*ATTENDANCE_COLUMNS, "shift_id"])
+
+
 def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     x = T.classify_status(t["attendance"], t["employees"], t["shifts"])
@@ -136,6 +154,26 @@ def record_no_shows(spark: SparkSession, data_dir: str, year: int = YEAR, month:
     return read_table(spark, folder, "attendance")
 
 
+def import_missing_days_from_punches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a record for every day on which someone badged in but has none.
+
+    The new records are written to a folder of their own and then appended to the
+    published attendance (the session's snapshot, or a new load where none is set), so
+    stored records are never rewritten. A second run on the same table adds none.
+    """
+    t = Inputs(spark, data_dir)
+    folder = t.attendance_snapshot or publish_ingest(spark, data_dir)
+    recorded = read_published(spark, folder, "attendance", "att_month")
+    new = D.missing_day_records(t.punches, recorded, t["employees"], t["shifts"])
+    run = new_run_dir(spark, "import_missing_days_from_punches")
+    write_new(new, table_path(run, "attendance"))
+    added = read_table(spark, run, "attendance")
+    added.withColumn("att_month", E.month_start("att_date")).write.mode("append").partitionBy("att_month").parquet(
+        table_path(folder, "attendance")
+    )
+    return added
+
+
 def business_days(spark: SparkSession, data_dir: str, start: date = MONTH_START, end: date = MONTH_END) -> DataFrame:
     t = Inputs(spark, data_dir)
     return C.business_days(spark, t["holidays"], start, end)

@@ -37,12 +37,14 @@ JOBS: dict[str, Job] = {
     "load_employees": loading.load_employees,
     # Attendance load, rules, roster and record lists.
     "ingest_attendance": attendance.ingest_attendance,
+    "classify_by_shift_history": attendance.classify_by_shift_history,
     "classify_status": attendance.classify_status,
     "default_clock_out": attendance.default_clock_out,
     "recompute_status_backfill": attendance.recompute_status_backfill,
     "recompute_status_preserving": attendance.recompute_status_preserving,
     "override_status_range": attendance.override_status_range,
     "record_no_shows": attendance.record_no_shows,
+    "import_missing_days_from_punches": attendance.import_missing_days_from_punches,
     "business_days": attendance.business_days,
     "expected_roster": attendance.expected_roster,
     "daily_work_minutes": attendance.daily_work_minutes,

@@ -21,7 +21,9 @@ def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "load_lookup_tables")
     paths = {}
     for name in LOOKUP_TABLES:
-        loaded = L.load_lookup(name, t[name], t["departments"])
+        # Departments are written before the roles that name them.
+        written = read_table(spark, run, "departments") if name == "job_roles" else None
+        loaded = L.load_lookup(name, t[name], written)
         paths[name] = write_new(loaded.kept.coalesce(1), table_path(run, name))
         paths[f"quarantine/{name}"] = write_new(loaded.rejected.coalesce(1), f"{run}/quarantine/{name}.parquet")
     publish_manifest(spark, run, paths)

@@ -3,6 +3,10 @@ WITH d AS (
   SELECT *, count(*) OVER (PARTITION BY department_id) AS n1,
          count(*) OVER (PARTITION BY lower(trim(department_name))) AS n2
   FROM departments
+), d_ok AS (
+  SELECT department_id FROM d
+  WHERE department_id IS NOT NULL AND department_name IS NOT NULL AND n1 = 1 AND n2 = 1
+    AND length(department_name) <= 100
 ), r AS (
   SELECT *, count(*) OVER (PARTITION BY role_id) AS n1,
          count(*) OVER (PARTITION BY lower(trim(role_name)), department_id) AS n2
@@ -16,14 +20,13 @@ WITH d AS (
 )
 SELECT table_name, rows_read, rows_written, rows_read - rows_written AS rows_rejected FROM (
 SELECT 'departments' AS table_name, count(*) AS rows_read,
-       count(*) FILTER (WHERE department_id IS NOT NULL AND department_name IS NOT NULL AND n1 = 1 AND n2 = 1
-                        AND length(department_name) <= 100) AS rows_written
+       (SELECT count(*) FROM d_ok) AS rows_written
 FROM d
 UNION ALL
 SELECT 'job_roles', count(*),
        count(*) FILTER (WHERE role_id IS NOT NULL AND role_name IS NOT NULL AND department_id IS NOT NULL
                         AND n1 = 1 AND n2 = 1 AND length(role_name) <= 100
-                        AND department_id IN (SELECT department_id FROM departments))
+                        AND department_id IN (SELECT department_id FROM d_ok))
 FROM r
 UNION ALL
 SELECT 'shifts', count(*),

@@ -1,4 +1,4 @@
-"""Fixed schemas of the eight source tables.
+"""Fixed schemas of the source tables.
 
 Keys are 64-bit; shift bounds are seconds after midnight; clocks are
 wall-clock ``timestamp_ntz``. Reading under these schemas (instead of
@@ -37,6 +37,10 @@ EMPLOYEES = _schema(
     ("salary", SALARY),
     ("status", STR),
 )
+SHIFT_ASSIGNMENTS = _schema(
+    ("assignment_id", LONG), ("employee_id", LONG), ("shift_id", LONG), ("valid_from", DATE), ("valid_to", DATE)
+)
+LEAVE_REQUESTS = _schema(("request_id", LONG), ("employee_id", LONG), ("date", DATE), ("approved_at", TS))
 ATTENDANCE = _schema(
     ("attendance_id", LONG),
     ("employee_id", LONG),
@@ -73,6 +77,8 @@ TABLES: dict[str, T.StructType] = {
     "shifts": SHIFTS,
     "holidays": HOLIDAYS,
     "employees": EMPLOYEES,
+    "shift_assignments": SHIFT_ASSIGNMENTS,
+    "leave_requests": LEAVE_REQUESTS,
     "attendance": ATTENDANCE,
     "attendance_corrections": ATTENDANCE_CORRECTIONS,
     "clock_punches": CLOCK_PUNCHES,
