@@ -131,3 +131,22 @@ def longest_status_runs(
         (-F.col("_b.neg_len")).cast("int").alias("longest_streak"),
         F.col("_b.start").alias("streak_start"),
     )
+
+
+def leave_against_requests(classified: DataFrame, requests: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every employee-day with recorded leave or an approved request.
+
+    ``approved_at`` is the first approval for the day, of employees in ``employees`` only.
+    ``planned`` tells whether it came before the day began.
+    """
+    approved = (
+        requests.where(F.col("approved_at").isNotNull())
+        .join(employees.select("employee_id"), "employee_id", "left_semi")
+        .groupBy("employee_id", F.col("date").alias("att_date"))
+        .agg(F.min("approved_at").alias("approved_at"))
+    )
+    x = classified.select("employee_id", "att_date", "status").join(approved, ["employee_id", "att_date"], "full")
+    before = F.col("approved_at") < F.col("att_date").cast("timestamp_ntz")
+    return x.where((F.col("status") == "LEAVE") | F.col("approved_at").isNotNull()).withColumn(
+        "planned", F.coalesce(before, F.lit(False))
+    )

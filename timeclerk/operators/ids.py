@@ -9,6 +9,8 @@ ordered globally.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,30 @@ def assign_consecutive_ids(
     )
 
 
+def assign_ids_by_range(ranged: DataFrame, id_col: str, first_id: int, range_col: str, order_by: list[str]) -> DataFrame:
+    """Give rows consecutive ids in ``order_by`` order where hardly any value repeats.
+
+    ``ranged`` is what ``by_range`` made, written and read again. Each range is numbered
+    on its own and continues after the ranges before it, whose sizes (one number for each
+    range) are all that the driver sees.
+    """
+    sizes = sorted((r[range_col], r["count"]) for r in ranged.groupBy(range_col).count().collect())
+    starts = accumulate((n for _, n in sizes), initial=first_id)
+    offsets = [(part, start) for (part, _), start in zip(sizes, starts)]
+    offsets = ranged.sparkSession.createDataFrame(offsets, f"{range_col} int, _start bigint")
+    place = F.row_number().over(Window.partitionBy(range_col).orderBy(*order_by))
+    numbered = ranged.withColumn("_place", place).join(F.broadcast(offsets), range_col)
+    return numbered.withColumn(id_col, F.col("_start") + F.col("_place") - F.lit(1)).drop("_place", "_start", range_col)
+
+
+def by_range(rows: DataFrame, range_col: str, order_by: list[str]) -> DataFrame:
+    """``rows`` cut into ranges of ``order_by`` of about equal size, numbered in ``range_col``.
+
+    Cuts are sampled, so write the result before using it twice.
+    """
+    return rows.repartitionByRange(*order_by).withColumn(range_col, F.spark_partition_id())
+
+
 def next_id(df: DataFrame, id_col: str) -> int:
     """One above the largest ``id_col`` (1 for an empty table); a single scalar."""
     top = df.agg(F.max(id_col)).first()[0]

@@ -52,9 +52,11 @@ def _norm(df: DataFrame, c: str) -> F.Column:
     return F.lower(F.trim(F.col(c))) if is_text else F.col(c)
 
 
-def flag_shared(df: DataFrame, key: list[str], reason: str, normalise: bool = True) -> DataFrame:
+def flag_shared(
+    df: DataFrame, key: list[str], reason: str, normalise: bool = True, others: DataFrame | None = None
+) -> DataFrame:
     """Add a boolean column ``reason``: the row's key value (NULL parts never
-    match) is held by more than one row.
+    match) is held by more than one row of ``df`` and ``others`` together.
 
     Rows without a key value take part in the join under one of ``NO_KEY_SPREAD``
     further keys, so that they don't all go to one task.
@@ -63,8 +65,11 @@ def flag_shared(df: DataFrame, key: list[str], reason: str, normalise: bool = Tr
     names = [f"_k{i}" for i in range(len(key))]
     keyed = df.select("*", *parts)
     not_null = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
+    held = keyed.select(*names)
+    if others is not None:
+        held = held.unionByName(others.select(*parts))
     shared = (
-        keyed.where(not_null)
+        held.where(not_null)
         .groupBy(*names)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
@@ -123,10 +128,39 @@ def load_employees(
     """Validate employees and canonicalise status to 'Active' or 'Inactive'."""
     columns = [f.name for f in TABLES["employees"].fields]
     status = F.lower(F.trim("status"))
-    x = employees.withColumn("null_column", _any_null(columns)).withColumn(
-        "bad_status", F.col("status").isNotNull() & ~status.isin("active", "inactive")
+    x = employees.withColumn("bad_status", F.col("status").isNotNull() & ~status.isin("active", "inactive"))
+    x, reasons = _flag_staff(x, columns, departments, roles, shifts)
+    canonical = F.when(status == "active", F.lit(E.EMPLOYEE_STATUSES[0])).when(
+        status == "inactive", F.lit(E.EMPLOYEE_STATUSES[1])
     )
-    reasons = ["null_column", "bad_status"]
+    x = x.withColumn("status", F.coalesce(canonical, F.col("status")))
+    return _split(x, ["bad_status", *reasons], columns)
+
+
+def check_hires(
+    hires: DataFrame, employees: DataFrame, departments: DataFrame, roles: DataFrame, shifts: DataFrame
+) -> Loaded:
+    """Validate new hires against every rule of the employee table.
+
+    ``hires`` has the columns that the batch supplies, none of which may be NULL. An
+    email or phone that an employee or another hire has rejects every hire with it.
+    """
+    supplied = [f.name for f in TABLES["employees"].fields if f.name in hires.columns]
+    x, reasons = _flag_staff(hires, supplied, departments, roles, shifts, employees)
+    return _split(x, reasons, hires.columns)
+
+
+def _flag_staff(
+    x: DataFrame,
+    required: list[str],
+    departments: DataFrame,
+    roles: DataFrame,
+    shifts: DataFrame,
+    others: DataFrame | None = None,
+) -> tuple[DataFrame, list[str]]:
+    """``x`` with a flag for each rule that people's rows must keep, and the flags' names."""
+    x = x.withColumn("null_column", _any_null(required))
+    reasons = ["null_column"]
     x = x.withColumn("salary_not_positive", F.coalesce(F.col("salary") <= 0, F.lit(False)))
     reasons.append("salary_not_positive")
     for c, n in EMPLOYEE_LIMITS.items():
@@ -139,11 +173,6 @@ def load_employees(
         )
         x = x.join(known, col, "left").withColumn(f"unknown_{col}", F.col(col).isNotNull() & F.col(ok).isNull())
         reasons.append(f"unknown_{col}")
-    x = flag_shared(x, ["email"], "shared_email")
-    x = flag_shared(x, ["phone"], "shared_phone", normalise=False)
-    reasons += ["shared_email", "shared_phone"]
-    canonical = F.when(status == "active", F.lit(E.EMPLOYEE_STATUSES[0])).when(
-        status == "inactive", F.lit(E.EMPLOYEE_STATUSES[1])
-    )
-    x = x.withColumn("status", F.coalesce(canonical, F.col("status")))
-    return _split(x, reasons, columns)
+    x = flag_shared(x, ["email"], "shared_email", others=others)
+    x = flag_shared(x, ["phone"], "shared_phone", normalise=False, others=others)
+    return x, [*reasons, "shared_email", "shared_phone"]

@@ -109,41 +109,36 @@ def daily_first_in_last_out(punches: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour(ts: str = "punch_ts") -> F.Column:
-    return F.struct(F.col(ts).alias("punch_ts"), F.col("punch_id"), F.col("direction"))
-
-
-def with_neighbours(punches: DataFrame) -> DataFrame:
+def with_neighbours(punches: DataFrame, by: str = "employee_id", carried: tuple[str, ...] = ("direction",)) -> DataFrame:
     """Each punch with ``prev`` and ``next``: the adjacent punches of the same
-    employee in (punch_ts, punch_id) order, as structs, NULL at the ends.
+    employee (or another column, ``by``) in (punch_ts, punch_id) order, as structs
+    with the ``carried`` columns, NULL at the ends.
 
     Rows are windowed per employee and hour, so one window task holds at most
     one badge's punches of one hour (even a faulty reader repeating a badge
-    cannot pile a whole history into one task). The hours are stitched
-    through a per-(employee, hour) summary: the first punch of an hour takes
-    as ``prev`` the last punch of that employee's previous active hour, and
-    the last punch takes the next active hour's first punch as ``next``.
+    cannot pile a whole history into one task, nor a busy gate all its days).
+    The hours are stitched through a per-(employee, hour) summary: the first
+    punch of an hour takes as ``prev`` the last punch of that employee's
+    previous active hour, and the last punch takes the next active hour's
+    first punch as ``next``.
     """
+    punch = F.struct("punch_ts", "punch_id", *carried)
     p = punches.withColumn("_hour", E.hour_start("punch_ts"))
-    in_hour = Window.partitionBy("employee_id", "_hour").orderBy("punch_ts", "punch_id")
-    p = p.withColumn("_prev", F.lag(_neighbour()).over(in_hour)).withColumn(
-        "_next", F.lead(_neighbour()).over(in_hour)
-    )
+    in_hour = Window.partitionBy(by, "_hour").orderBy("punch_ts", "punch_id")
+    p = p.withColumn("_prev", F.lag(punch).over(in_hour)).withColumn("_next", F.lead(punch).over(in_hour))
     # Summarised from the windowed rows, which are already grouped by
     # (employee, hour): both branches share one exchange, so the punches
     # are read once.
-    hours = p.groupBy("employee_id", "_hour").agg(
-        F.min(_neighbour()).alias("_first"), F.max(_neighbour()).alias("_last")
-    )
-    by_hour = Window.partitionBy("employee_id").orderBy("_hour")
+    hours = p.groupBy(by, "_hour").agg(F.min(punch).alias("_first"), F.max(punch).alias("_last"))
+    by_hour = Window.partitionBy(by).orderBy("_hour")
     hours = hours.select(
-        "employee_id",
+        by,
         "_hour",
         F.lag("_last").over(by_hour).alias("_prev_hour_last"),
         F.lead("_first").over(by_hour).alias("_next_hour_first"),
     )
     return (
-        p.join(hours, ["employee_id", "_hour"])
+        p.join(hours, [by, "_hour"])
         .withColumn("prev", F.coalesce("_prev", "_prev_hour_last"))
         .withColumn("next", F.coalesce("_next", "_next_hour_first"))
         .drop("_prev", "_next", "_prev_hour_last", "_next_hour_first", "_hour")
@@ -179,6 +174,56 @@ def double_taps(punches: DataFrame, max_gap_seconds: int = 120) -> DataFrame:
     )
 
 
+def buddy_pairs(punches: DataFrame, max_gap_seconds: int = 10, least_days: int = 3) -> DataFrame:
+    """Pairs of employees whose badges follow each other at a device on several days.
+
+    A joint swipe is a punch and the very next one at the same device, by another
+    employee, in the same direction and at most ``max_gap_seconds`` later.
+    """
+    x = with_neighbours(punches, "device_id", ("direction", "employee_id")).where(
+        (F.col("next.employee_id") != F.col("employee_id"))
+        & (F.col("next.direction") == F.col("direction"))
+        & (E.whole_seconds("punch_ts", "next.punch_ts") <= F.lit(max_gap_seconds))
+    )
+    pair = [
+        F.least("employee_id", "next.employee_id").alias("employee_a"),
+        F.greatest("employee_id", "next.employee_id").alias("employee_b"),
+    ]
+    by_day = x.groupBy(*pair, F.to_date("punch_ts").alias("_day")).agg(F.count(F.lit(1)).alias("_swipes"))
+    pairs = by_day.groupBy("employee_a", "employee_b").agg(F.count(F.lit(1)).alias("days"), F.sum("_swipes").alias("swipes"))
+    return pairs.where(F.col("days") >= F.lit(least_days))
+
+
+def peak_occupancy(intervals: DataFrame) -> DataFrame:
+    """Per day the most people on site at one moment, and the first such moment.
+
+    ``intervals`` has ``start_ts`` and ``end_ts``; the end itself is no longer on site.
+    Arrivals and departures become one change for each moment. Changes are summed within
+    their hour and start from the number of people still there when it began, so a task
+    holds the moments of some hours, never all of a day. Every midnight is a moment too,
+    which covers people who stay over whole days.
+    """
+    stays = intervals.where(F.col("start_ts") < F.col("end_ts"))
+    ends = F.array(
+        F.struct(F.col("start_ts").alias("ts"), F.lit(1).alias("change")),
+        F.struct(F.col("end_ts").alias("ts"), F.lit(-1).alias("change")),
+    )
+    days = stays.agg(F.to_date(F.min("start_ts")).alias("a"), F.to_date(F.max("end_ts")).alias("b")).where("a IS NOT NULL")
+    midnights = days.select(F.explode(F.sequence("a", "b")).alias("day"))
+    midnights = midnights.select(F.col("day").cast("timestamp_ntz").alias("ts"), F.lit(0).alias("change"))
+    moments = stays.select(F.inline(ends)).unionByName(midnights).groupBy("ts").agg(F.sum("change").alias("change"))
+    moments = moments.withColumn("_hour", E.hour_start("ts"))
+    hours = moments.groupBy("_hour").agg(F.sum("change").alias("_net"))
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("_hour", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_there"))
+    so_far = F.sum("change").over(Window.partitionBy("_hour").orderBy("ts"))
+    people = moments.withColumn("_so_far", so_far).join(hours, "_hour").withColumn("people", F.col("_there") + F.col("_so_far"))
+    peak = people.groupBy(F.to_date("ts").alias("day")).agg(F.min(F.struct((-F.col("people")).alias("less"), "ts")).alias("_peak"))
+    return peak.select(
+        "day", (-F.col("_peak.less")).alias("peak_people"), F.col("_peak.ts").alias("peak_ts")
+    ).where(F.col("peak_people") > 0)
+
+
 def hourly_traffic(punches: DataFrame) -> DataFrame:
     """Punches, distinct people, INs and OUTs per device and hour."""
     return (

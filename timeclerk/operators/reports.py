@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeclerk.functions import expressions as E
+from timeclerk.operators.corrections import apply_corrections
 from timeclerk.operators.lookups import broadcast_if_small
 from timeclerk.operators.metrics import monthly_work_minutes
 
@@ -235,6 +236,26 @@ def attendance_month_view(classified: DataFrame, employees: DataFrame) -> DataFr
     )
 
 
+def month_view_changes(
+    stored: DataFrame, classified: DataFrame, corrections: DataFrame, employees: DataFrame, shifts: DataFrame
+) -> DataFrame:
+    """Rows of ``attendance_month_view`` that corrections change, with their new values.
+
+    Only employee-months with a corrected record are computed again; the rest of
+    ``classified`` is not aggregated. ``stored`` is the view as it stands.
+    """
+    months = classified.withColumn("_month", E.month_start("att_date"))
+    touched = (
+        months.join(corrections.select("attendance_id").distinct(), "attendance_id", "left_semi")
+        .select("employee_id", "_month")
+        .distinct()
+    )
+    records = months.join(touched, ["employee_id", "_month"], "left_semi").drop("_month")
+    fixed = apply_corrections(records, corrections, employees, shifts).snapshot
+    new = attendance_month_view(fixed, employees).where(F.col("y").isNotNull())
+    return new.select(*VIEW_COLUMNS).subtract(stored.select(*VIEW_COLUMNS))
+
+
 def attendance_month_slice(classified: DataFrame, employees: DataFrame, year: int, month: int) -> DataFrame:
     """One month of ``attendance_month_view`` by hours, without a limit.
 

@@ -203,6 +203,13 @@ def monthly_summary_with_no_shows(spark: SparkSession, data_dir: str, year: int
     )
 
 
+def leave_against_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded leave and approved days off side by side: what was planned, what was not,
+    and which approved days were recorded as something else."""
+    t = Inputs(spark, data_dir)
+    return A.leave_against_requests(t.classified, t["leave_requests"], t["employees"])
+
+
 def weekend_holiday_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classified records dated on a weekend or a company holiday."""
     t = Inputs(spark, data_dir)

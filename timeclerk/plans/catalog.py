@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timeclerk.plans import approximate, attendance, closing, corrections, integrity, loading, models, punches, reporting
+from timeclerk.plans import approximate, attendance, closing, corrections, integrity, loading, models, month_view, punches, reporting
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "daily_work_minutes": attendance.daily_work_minutes,
     "no_show_days": attendance.no_show_days,
     "monthly_summary_with_no_shows": attendance.monthly_summary_with_no_shows,
+    "leave_against_requests": attendance.leave_against_requests,
     "weekend_holiday_work": attendance.weekend_holiday_work,
     "negative_work_minutes": attendance.negative_work_minutes,
     "records_before_hire": attendance.records_before_hire,
@@ -64,6 +65,8 @@ JOBS: dict[str, Job] = {
     "derive_attendance_from_punches": punches.derive_attendance_from_punches,
     "reconcile_attendance_with_punches": punches.reconcile_attendance_with_punches,
     "work_intervals_from_punches": punches.work_intervals_from_punches,
+    "peak_people_on_site": punches.peak_people_on_site,
+    "buddy_punch_pairs": punches.buddy_punch_pairs,
     "double_tap_punches": punches.double_tap_punches,
     "device_hourly_traffic": punches.device_hourly_traffic,
     "late_uploaded_punches": punches.late_uploaded_punches,
@@ -84,6 +87,7 @@ JOBS: dict[str, Job] = {
     # Corrections.
     "apply_attendance_corrections": corrections.apply_attendance_corrections,
     "latest_correction_per_record": corrections.latest_correction_per_record,
+    "refresh_month_view": month_view.refresh_month_view,
     "corrections_audit": corrections.corrections_audit,
     # Approximate dashboards.
     "approx_daily_attendees": approximate.approx_daily_attendees,

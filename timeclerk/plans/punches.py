@@ -60,6 +60,16 @@ def work_intervals_from_punches(spark: SparkSession, data_dir: str) -> DataFrame
     return P.work_intervals(Inputs(spark, data_dir).punches)
 
 
+def peak_people_on_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most people on site at once on each day, for fire limits and space planning."""
+    return P.peak_occupancy(P.work_intervals(Inputs(spark, data_dir).punches))
+
+
+def buddy_punch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of employees whose badges one person may carry."""
+    return P.buddy_pairs(Inputs(spark, data_dir).punches)
+
+
 def double_tap_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.double_taps(Inputs(spark, data_dir).punches)
 
