@@ -111,19 +111,9 @@ def flag_records(x: DataFrame) -> DataFrame:
     )
 
 
-def kept_records(flagged: DataFrame, *more_columns: str) -> DataFrame:
-    """Kept records with the cleaned or inferred status and default clock-out,
-    and ``more_columns`` of ``flagged``."""
-    return (
-        flagged.where("_kept")
-        .withColumn("status", F.coalesce("_status", E.infer_status("clock_in", _deadline())))
-        .withColumn("clock_out", E.default_clock_out("clock_out", "status", "att_date", "shift_end"))
-        .select(*ATTENDANCE_COLUMNS, *more_columns)
-    )
-
-
-def rejected_records(flagged: DataFrame) -> DataFrame:
-    """Records not kept, as received, with every reason that applies."""
+def decided_records(flagged: DataFrame, *more_columns: str) -> DataFrame:
+    """All records as received, with ``kept``, every ``reasons`` against keeping them, and
+    the ``final_status`` and ``final_clock_out`` that they have if kept."""
     reasons = F.filter(
         F.array(
             F.when(F.col("_bad_status"), F.lit("bad_status")),
@@ -133,7 +123,28 @@ def rejected_records(flagged: DataFrame) -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    return flagged.where(~F.col("_kept")).select(*ATTENDANCE_COLUMNS, reasons.alias("reasons"))
+    status = F.coalesce("_status", E.infer_status("clock_in", _deadline()))
+    return flagged.withColumn("final_status", status).select(
+        *ATTENDANCE_COLUMNS,
+        F.col("_kept").alias("kept"),
+        reasons.alias("reasons"),
+        "final_status",
+        E.default_clock_out("clock_out", "final_status", "att_date", "shift_end").alias("final_clock_out"),
+        *more_columns,
+    )
+
+
+def kept_records(flagged: DataFrame, *more_columns: str) -> DataFrame:
+    """Kept records with the cleaned or inferred status and default clock-out,
+    and ``more_columns`` of ``flagged``."""
+    final = {"status": "final_status", "clock_out": "final_clock_out"}
+    kept = decided_records(flagged.where("_kept"), *more_columns)
+    return kept.select(*[F.col(final.get(c, c)).alias(c) for c in ATTENDANCE_COLUMNS], *more_columns)
+
+
+def rejected_records(flagged: DataFrame) -> DataFrame:
+    """Records not kept, as received, with every reason that applies."""
+    return decided_records(flagged.where(~F.col("_kept"))).select(*ATTENDANCE_COLUMNS, "reasons")
 
 
 def load_attendance(att: DataFrame, employees: DataFrame, shifts: DataFrame) -> LoadResult:

@@ -1,149 +1,62 @@
-"""Attendance records classified continuously as they arrive.
-
-The stream applies the same rules as the batch load and gives the same
-final table. Statuses and default clock-outs are row-wise, so they are
-computed in the JVM before any state is touched. Which record an
-employee-day keeps is the only cross-record decision: records arrive in
-``recorded_at`` order, so the first valid arrival for an employee-day is the
-earliest-recorded one. ``applyInPandasWithState`` keyed by
-(employee_id, att_date) remembers the kept id and every id seen for that day,
-so a re-sent copy adds nothing and a later second record is rejected, in any
-micro-batch and after a restart. Its state per key is a handful of ids.
-
-Output goes through Spark's file sink, which commits each micro-batch
-exactly once through its metadata log; readers of the sink folder see only
-committed files. Rows carry ``outcome`` ('kept' or 'rejected') and
-``att_month`` as partition columns.
+"""Attendance records classified as they arrive, with the batch load's result.
+
+Which record an employee-day keeps depends on all records of that day. So a micro-batch
+takes the stored records of the days that it touches, applies the rules of the batch load
+to both, and stores the outcome. Records may come in any order and any number of times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from timeclerk.functions import expressions as E
-from timeclerk.operators.attendance_rules import with_shift
-from timeclerk.sources.schemas import ATTENDANCE, ATTENDANCE_COLUMNS
+from timeclerk.operators.attendance_rules import decided_records, flag_attendance
+from timeclerk.sources.schemas import ATTENDANCE_COLUMNS
+from timeclerk.streaming.merged import MergedTable, start, values_of
 
-STATE_SCHEMA = "kept_id bigint, seen array<bigint>"
-DECIDED_SCHEMA = (
-    "attendance_id bigint, employee_id bigint, att_date date, clock_in timestamp_ntz, "
-    "clock_out timestamp_ntz, status string, notes string, recorded_at timestamp_ntz, "
-    "final_status string, final_clock_out timestamp_ntz, outcome string, reasons string"
-)
-_FLAGS = (("bad_status", "bad_status"), ("unknown", "unknown_employee"), ("long_notes", "notes_too_long"))
 
+def attendance_table(spark: SparkSession, folder: str) -> MergedTable:
+    """All records as received, with ``kept``, ``reasons`` and what the load makes of them."""
+    return MergedTable(spark, folder, ["attendance_id"], "att_month")
 
-def make_decider():
-    """The per-employee-day state function.
 
-    It keeps the first valid record of an employee-day and rejects the rest.
-    The decision is kept for good, so a second record or a copy is recognized
-    however late it comes.
-    """
-
-    def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept_id, seen = (state.get[0], set(state.get[1] or [])) if state.exists else (None, set())
-        # Drop copies chunk by chunk, so a record re-sent many times never sits
-        # in memory more than once.
-        fresh, ids = [], set()
-        for chunk in batches:
-            chunk = chunk[~chunk["attendance_id"].isin(seen | ids)].drop_duplicates("attendance_id")
-            ids.update(int(i) for i in chunk["attendance_id"])
-            fresh.append(chunk)
-        pdf = pd.concat(fresh, ignore_index=True).sort_values(["recorded_at", "attendance_id"], kind="stable")
-        outcomes, reasons = [], []
-        for row in pdf.itertuples(index=False):
-            why = [name for flag, name in _FLAGS if getattr(row, flag)]
-            if not why and kept_id is None:
-                kept_id = int(row.attendance_id)
-            elif not why:
-                why.append("duplicate_day")
-            outcomes.append("rejected" if why else "kept")
-            reasons.append(",".join(why))
-        seen.update(ids)
-        state.update((kept_id, sorted(seen)))
-        yield pdf.drop(columns=[flag for flag, _ in _FLAGS]).assign(outcome=outcomes, reasons=reasons)
-
-    return decide
-
-
-def classify_stream(stream: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Streaming attendance rows with ``outcome``, reasons and classification."""
-    x = with_shift(stream, employees, shifts)
-    status = E.clean_code("status")
-    deadline = E.shift_deadline("att_date", "shift_start", "grace_minutes")
-    final_status = F.coalesce(status, E.infer_status("clock_in", deadline))
-    x = x.select(
-        *ATTENDANCE_COLUMNS,
-        final_status.alias("final_status"),
-        E.default_clock_out("clock_out", final_status, "att_date", "shift_end").alias("final_clock_out"),
-        (~E.valid_attendance_code(status)).alias("bad_status"),
-        (~F.col("employee_known")).alias("unknown"),
-        F.coalesce(F.length("notes") > E.NOTES_MAX_LENGTH, F.lit(False)).alias("long_notes"),
-    )
-    decided = x.groupBy("employee_id", "att_date").applyInPandasWithState(
-        make_decider(), DECIDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    kept = F.col("outcome") == "kept"
-    return decided.select(
-        "attendance_id",
-        "employee_id",
-        "att_date",
-        "clock_in",
-        F.when(kept, F.col("final_clock_out")).otherwise(F.col("clock_out")).alias("clock_out"),
-        F.when(kept, F.col("final_status")).otherwise(F.col("status")).alias("status"),
-        "notes",
-        "recorded_at",
-        "outcome",
-        "reasons",
-        E.month_start("att_date").alias("att_month"),
-    )
+def merge_attendance(table: MergedTable, batch: DataFrame, number: int, employees: DataFrame, shifts: DataFrame) -> None:
+    """Decide the employee-days of a micro-batch anew, reading only their months."""
+    if table.has(number):
+        return
+    stored = table.read(values_of(batch, E.month_start("att_date")), number)
+    records = batch.select(*ATTENDANCE_COLUMNS)
+    if stored is not None:
+        days = batch.select("employee_id", "att_date").distinct()
+        records = records.unionByName(stored.join(days, ["employee_id", "att_date"], "left_semi").select(*ATTENDANCE_COLUMNS))
+    decided = decided_records(flag_attendance(records, employees, shifts))
+    table.add(decided.withColumn("att_month", E.month_start("att_date")), number)
 
 
 def start_attendance_stream(
-    stream: DataFrame,
-    employees: DataFrame,
-    shifts: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
+    stream: DataFrame, employees: DataFrame, shifts: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start classifying ``stream`` into the table at ``table_dir``.
 
-    Restarting with the same ``checkpoint_dir`` resumes where the last
-    committed micro-batch ended.
+    Restarting with the same ``checkpoint_dir`` resumes after the last committed micro-batch.
     """
-    writer = (
-        classify_stream(stream, employees, shifts)
-        .writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("outcome", "att_month")
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
-
-
-def read_attendance_stream_table(spark: SparkSession, table_dir: str, outcome: str = "kept") -> DataFrame:
-    """Committed rows of an attendance stream table (kept or rejected)."""
-    df = spark.read.parquet(table_dir).where(F.col("outcome") == outcome)
-    cols = ATTENDANCE_COLUMNS + (["reasons"] if outcome == "rejected" else [])
-    return df.select(*cols)
-
-
-def attendance_source(spark: SparkSession, feed_glob: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream of raw attendance under its fixed schema."""
-    return (
-        spark.readStream.schema(ATTENDANCE)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_glob)
-        .select(*ATTENDANCE_COLUMNS)
-    )
+    table = attendance_table(stream.sparkSession, table_dir)
+    return start(stream, lambda batch, n: merge_attendance(table, batch, n, employees, shifts), checkpoint_dir, available_now)
+
+
+def kept_attendance(rows: DataFrame) -> DataFrame:
+    """Rows of the table as the batch load publishes them."""
+    final = {"status": "final_status", "clock_out": "final_clock_out"}
+    return rows.where("kept").select(*[F.col(final.get(c, c)).alias(c) for c in ATTENDANCE_COLUMNS])
+
+
+def read_attendance_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The kept records so far."""
+    return kept_attendance(attendance_table(spark, table_dir).read())
+
+
+def read_rejected_attendance(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The other records as received, with every reason."""
+    return attendance_table(spark, table_dir).read().where("NOT kept").select(*ATTENDANCE_COLUMNS, "reasons")

@@ -1,153 +1,82 @@
-"""Corrections applied to classified attendance as editors save them.
-
-Each micro-batch of corrections (arriving in ``changed_at`` order) is merged
-into the current state of only the records it touches: the base snapshot
-and earlier committed changes are read for those months and ids, the batch
-is replayed with the same rules as the batch merge, and the new versions of
-the touched records are written as one change set. A change set counts only
-once its commit marker exists; the marker is written after the data and
-never twice, so a micro-batch replayed after a restart is skipped if it was
-already committed, and a half-written attempt is never read. The current
-table is the base with each record replaced by its latest committed version.
-
-A correction carries its record's ``att_date``, which is how a micro-batch
-limits the base to the months it touches. The change log grows by one
-change set per micro-batch; ``compact`` folds it into a new published
-snapshot, from which a new stream run can start.
+"""Corrections applied to published attendance as editors save them.
+
+A micro-batch stores its corrections, then replays all known ones of the records that it
+touches over the published table, with the rules of the batch merge. The result doesn't
+depend on the order in which corrections arrive, and none is ever applied twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from timeclerk.functions import expressions as E
-from timeclerk.operators.corrections import apply_corrections
-from timeclerk.operators.lookups import broadcast_if_small
+from timeclerk.operators.corrections import CORRECTION_COLUMNS, apply_corrections, split_valid
 from timeclerk.plans.attendance import publish_attendance
-from timeclerk.sources.schemas import ATTENDANCE_COLUMNS, ATTENDANCE_CORRECTIONS
-from timeclerk.sources.tables import table_path
-
-COMMIT_SCHEMA = "batch_id bigint, path string"
+from timeclerk.sources.schemas import ATTENDANCE_COLUMNS
+from timeclerk.sources.tables import read_published
+from timeclerk.streaming.merged import MergedTable, start, values_of
 
 
-def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return (
-            spark.read.schema(COMMIT_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(f"{table_dir}/_commits")
-        )
-    except AnalysisException:
-        return None
+def saved_corrections(spark: SparkSession, folder: str) -> MergedTable:
+    return MergedTable(spark, f"{folder}/corrections", ["correction_id"], "att_month")
 
 
-def _committed_paths(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    c = _commits(spark, table_dir)
-    return {} if c is None else {int(r.batch_id): r.path for r in c.collect()}
+def corrected_records(spark: SparkSession, folder: str) -> MergedTable:
+    return MergedTable(spark, f"{folder}/records", ["attendance_id"], "att_month")
 
 
-def _changes(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    paths = _committed_paths(spark, table_dir)
-    if not paths:
-        return None
-    frames = [
-        spark.read.parquet(f"{p}/records").select(*ATTENDANCE_COLUMNS).withColumn("_version", F.lit(b))
-        for b, p in sorted(paths.items())
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def current_table(spark: SparkSession, base_dir: str, table_dir: str, months: list | None = None) -> DataFrame:
-    """Base snapshot with every record replaced by its latest committed version.
+def merge_corrections(
+    spark: SparkSession, batch: DataFrame, number: int, base_dir: str, table_dir: str, employees: DataFrame, shifts: DataFrame
+) -> None:
+    """Store the corrections of a micro-batch and correct the records that they name.
 
-    ``months`` (first days) limits the base to those ``att_month`` partitions.
+    A correction carries its record's date, so only those months are read.
     """
-    base = spark.read.parquet(table_path(base_dir, "attendance"))
-    if months is not None and "att_month" in base.columns:
-        base = base.where(F.col("att_month").isin(*months))
-    base = base.select(*ATTENDANCE_COLUMNS)
-    changes = _changes(spark, table_dir)
-    if changes is None:
-        return base
-    latest = changes.groupBy("attendance_id").agg(
-        F.max_by(F.struct(*ATTENDANCE_COLUMNS), "_version").alias("_r")
-    ).select("_r.*")
-    return base.join(latest.select("attendance_id"), "attendance_id", "left_anti").unionByName(latest)
-
-
-def merge_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    base_dir: str,
-    table_dir: str,
-    employees: DataFrame,
-    shifts: DataFrame,
-) -> None:
-    """Apply one micro-batch of corrections (idempotent per ``batch_id``)."""
-    if batch_id in _committed_paths(spark, table_dir):
+    known, records = saved_corrections(spark, table_dir), corrected_records(spark, table_dir)
+    month = E.month_start("att_date")
+    if not known.has(number):
+        known.add(batch.select(*CORRECTION_COLUMNS).withColumn("att_month", month), number)
+    if records.has(number):
         return
-    batch = batch.persist()
-    try:
-        months = [r.m for r in batch.select(E.month_start("att_date").alias("m")).distinct().collect()]
-        ids = broadcast_if_small(batch.select("attendance_id").distinct())
-        current = current_table(spark, base_dir, table_dir, months)
-        touched = current.join(ids, "attendance_id", "left_semi")
-        out = apply_corrections(touched, batch, employees, shifts)
-        attempt = f"{table_dir}/changes/{batch_id:010d}-{uuid.uuid4().hex}"
-        out.snapshot.join(ids, "attendance_id", "left_semi").write.mode("errorifexists").parquet(f"{attempt}/records")
-        out.rejected.write.mode("errorifexists").parquet(f"{attempt}/rejected")
-        spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{table_dir}/_commits/{batch_id:010d}"
-        )
-    finally:
-        batch.unpersist()
+    months = values_of(batch, month)
+    ids = batch.select("attendance_id").distinct()
+    base = read_published(spark, base_dir, "attendance", "att_month").where(F.col("att_month").isin(months))
+    touched = base.join(ids, "attendance_id", "left_semi")
+    theirs = known.read(months, number + 1).join(ids, "attendance_id", "left_semi")
+    fixed = apply_corrections(touched, theirs, employees, shifts).snapshot
+    records.add(fixed.withColumn("att_month", month), number)
 
 
 def start_corrections_stream(
-    spark: SparkSession,
-    corrections: DataFrame,
-    base_dir: str,
-    employees: DataFrame,
-    shifts: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
+    corrections: DataFrame, base_dir: str, employees: DataFrame, shifts: DataFrame, table_dir: str, checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start applying a correction stream to the classified table at ``base_dir``."""
+    """Start applying a stream of corrections to the attendance published at ``base_dir``."""
+    spark = corrections.sparkSession
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, base_dir, table_dir, employees, shifts)
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_corrections(spark, batch, number, base_dir, table_dir, employees, shifts)
 
-    w = corrections.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
+    return start(corrections, merge, checkpoint_dir, available_now)
 
 
-def compact(spark: SparkSession, base_dir: str, table_dir: str) -> str:
-    """Publish the current table (base plus committed changes) as a new
-    snapshot and return its folder; start the next stream run from it with a
-    new table folder."""
-    return publish_attendance(spark, current_table(spark, base_dir, table_dir), "corrections_compacted")
+def current_table(spark: SparkSession, base_dir: str, table_dir: str) -> DataFrame:
+    """The published attendance with every corrected record in its latest state."""
+    base = read_published(spark, base_dir, "attendance", "att_month").select(*ATTENDANCE_COLUMNS)
+    changed = corrected_records(spark, table_dir).read()
+    if changed is None:
+        return base
+    return base.join(changed.select("attendance_id"), "attendance_id", "left_anti").unionByName(changed.select(*ATTENDANCE_COLUMNS))
 
 
-def read_rejected_corrections(spark: SparkSession, table_dir: str) -> DataFrame:
-    paths = _committed_paths(spark, table_dir)
-    frames = [spark.read.parquet(f"{p}/rejected") for _, p in sorted(paths.items())]
-    if not frames:
-        return spark.createDataFrame([], ATTENDANCE_CORRECTIONS)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def publish_current(spark: SparkSession, base_dir: str, table_dir: str) -> str:
+    """Publish the current table as a new snapshot, from which a new stream can start."""
+    return publish_attendance(spark, current_table(spark, base_dir, table_dir), "corrections_compacted")
 
 
-def correction_source(spark: SparkSession, feed_glob: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(ATTENDANCE_CORRECTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(feed_glob)
+def read_rejected_corrections(spark: SparkSession, base_dir: str, table_dir: str) -> DataFrame:
+    """Corrections that name no published record or carry an unknown status, with reasons."""
+    base = read_published(spark, base_dir, "attendance", "att_month")
+    return split_valid(base, saved_corrections(spark, table_dir).read())[1]

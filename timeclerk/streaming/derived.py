@@ -1,219 +1,156 @@
-"""Streams fed by the attendance and punch stream tables.
-
-Each reads a stream table's committed files as a new stream (the file source
-follows the sink's metadata log), so a record is seen exactly once however
-often the upstream stream restarts. Running counts keep their totals in
-``applyInPandasWithState`` and append the new total of every key a
-micro-batch touched; totals only grow, so a key's current value is its
-largest. No watermark is needed: a record two months late still updates its
-own date or hour.
-
-Keys are salted into ``SALT_BUCKETS`` buckets so that a busy day or the
-lobby gate is spread over many state tasks; readers add the buckets up.
-Punches are bucketed by employee, so each person counts in exactly one
-bucket and the buckets' distinct counts add up to the exact total.
+"""Figures kept current while attendance and punches stream in.
+
+Each follows the table of its stream: after a micro-batch is merged, the figures of the
+days, hours or people that it touched are computed again from that table and replace the
+stored ones. Late and repeated records thus need no memory of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from timeclerk.functions import expressions as E
 from timeclerk.operators.lookups import employee_shifts
-from timeclerk.sources.schemas import ATTENDANCE, CLOCK_PUNCHES
+from timeclerk.operators.punches import hourly_traffic
+from timeclerk.streaming.attendance import attendance_table, kept_attendance, merge_attendance
+from timeclerk.streaming.merged import MergedTable, start, values_of
+from timeclerk.streaming.punches import merge_punches, punch_table
 
-ATTENDANCE_TABLE_SCHEMA = T.StructType(
-    ATTENDANCE.fields
-    + [
-        T.StructField("reasons", T.StringType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("att_month", T.DateType()),
-    ]
-)
-PUNCH_TABLE_SCHEMA = T.StructType(
-    CLOCK_PUNCHES.fields
-    + [
-        T.StructField("reasons", T.StringType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("punch_date", T.DateType()),
-    ]
-)
+Follow = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def kept_attendance_stream(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (
-        spark.readStream.schema(ATTENDANCE_TABLE_SCHEMA)
-        .parquet(table_dir)
-        .where(F.col("outcome") == "kept")
-    )
+def _follow(table: MergedTable, merge: Callable, value: F.Column, figures: MergedTable, compute: Follow):
+    """After ``merge``, store what ``compute`` makes of the batch and the table's touched parts."""
 
+    def each(batch: DataFrame, number: int) -> None:
+        merge(batch, number)
+        if not figures.has(number):
+            figures.add(compute(batch, table.read(values_of(batch, value), number + 1)), number)
 
-def accepted_punch_stream(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (
-        spark.readStream.schema(PUNCH_TABLE_SCHEMA)
-        .parquet(table_dir)
-        .where(F.col("outcome") == "accepted")
-    )
+    return each
 
 
-def _file_sink(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    w = df.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir)
-    w = w.outputMode("append")
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
+def _follow_attendance(stream, employees, shifts, table_dir, figures, compute, checkpoint_dir, available_now) -> StreamingQuery:
+    table = attendance_table(stream.sparkSession, table_dir)
 
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_attendance(table, batch, number, employees, shifts)
 
-# Buckets each running-count key is split into.
-SALT_BUCKETS = 32
+    return start(stream, _follow(table, merge, E.month_start("att_date"), figures, compute), checkpoint_dir, available_now)
 
 
-def make_status_counter():
-    """State function keeping a running record count per (date, status, bucket).
+def _follow_punches(stream, employees, table_dir, figures, compute, checkpoint_dir, available_now) -> StreamingQuery:
+    table = punch_table(stream.sparkSession, table_dir)
 
-    Built as a closure so it travels to the executors by value and needs no
-    import of this package there.
-    """
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_punches(table, batch, number, employees)
 
-    def count_status(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = state.get[0] if state.exists else 0
-        total += sum(len(b) for b in batches)
-        state.update((total,))
-        yield pd.DataFrame({"att_date": [key[0]], "status": [key[1]], "bucket": [key[2]], "records": [total]})
+    return start(stream, _follow(table, merge, F.to_date("punch_ts"), figures, compute), checkpoint_dir, available_now)
 
-    return count_status
+
+def status_counts(spark, folder: str) -> MergedTable:
+    return MergedTable(spark, folder, ["att_date", "status"])
 
 
 def start_daily_status_counts(
-    spark: SparkSession, attendance_table: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    stream: DataFrame, employees: DataFrame, shifts: DataFrame, table_dir: str, counts_dir: str, checkpoint_dir: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Running record counts per attendance date and status."""
-    counts = (
-        kept_attendance_stream(spark, attendance_table)
-        .select("att_date", "status", F.pmod(F.xxhash64("attendance_id"), F.lit(SALT_BUCKETS)).alias("bucket"))
-        .groupBy("att_date", "status", "bucket")
-        .applyInPandasWithState(
-            make_status_counter(),
-            "att_date date, status string, bucket bigint, records bigint",
-            "records bigint",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return _file_sink(counts, table_dir, checkpoint_dir, available_now)
-
-
-def read_daily_status_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current counts: each bucket's largest total, summed per (date, status)."""
-    return (
-        spark.read.parquet(table_dir)
-        .groupBy("att_date", "status", "bucket")
-        .agg(F.max("records").alias("records"))
-        .groupBy("att_date", "status")
-        .agg(F.sum("records").alias("records"))
-    )
+    """Classify ``stream`` into ``table_dir`` and keep the records per day and status counted."""
+
+    def count(batch: DataFrame, rows: DataFrame) -> DataFrame:
+        days = kept_attendance(rows).join(batch.select("att_date").distinct(), "att_date", "left_semi")
+        # Every status gets a row, so that one which no longer occurs falls to zero.
+        each = F.array(*[F.struct(F.lit(s).alias("status"), F.count_if(F.col("status") == s).alias("records")) for s in E.ATTENDANCE_CODES])
+        return days.groupBy("att_date").agg(each.alias("each")).select("att_date", F.inline("each"))
+
+    counts = status_counts(stream.sparkSession, counts_dir)
+    return _follow_attendance(stream, employees, shifts, table_dir, counts, count, checkpoint_dir, available_now)
+
+
+def read_daily_status_counts(spark, counts_dir: str) -> DataFrame:
+    return status_counts(spark, counts_dir).read().where("records > 0").select("att_date", "status", "records")
+
+
+def late_alerts(spark, folder: str) -> MergedTable:
+    return MergedTable(spark, folder, ["attendance_id"])
 
 
 def start_late_alerts(
-    spark: SparkSession,
-    attendance_table: str,
-    employees: DataFrame,
-    shifts: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
+    stream: DataFrame, employees: DataFrame, shifts: DataFrame, table_dir: str, alerts_dir: str, checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """One alert per kept late record, with minutes past the end of grace."""
-    es = employee_shifts(employees, shifts).select("employee_id", "shift_start", "grace_minutes")
-    late = kept_attendance_stream(spark, attendance_table).where(F.col("status") == "L").join(es, "employee_id", "left")
-    alerts = late.select(
-        "attendance_id",
-        "employee_id",
-        "att_date",
-        E.minutes_late("clock_in", E.shift_deadline("att_date", "shift_start", "grace_minutes")).alias("minutes_late"),
-    )
-    return _file_sink(alerts, table_dir, checkpoint_dir, available_now)
-
-
-def read_late_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("attendance_id", "employee_id", "att_date", "minutes_late")
-
-
-def make_traffic_counter():
-    """State function keeping punches, INs, OUTs and the people seen per
-    (device, hour, bucket). A closure, so executors need no import of this
-    package."""
-
-    def traffic(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        punches, ins, outs, people = state.get if state.exists else (0, 0, 0, [])
-        seen = set(people or [])
-        for pdf in batches:
-            punches += len(pdf)
-            ins += int((pdf["direction"] == "IN").sum())
-            outs += int((pdf["direction"] == "OUT").sum())
-            seen.update(int(e) for e in pdf["employee_id"].dropna())
-        people = sorted(seen)
-        state.update((punches, ins, outs, people))
-        yield pd.DataFrame(
-            {
-                "device_id": [key[0]],
-                "hour": [key[1]],
-                "bucket": [key[2]],
-                "punches": [punches],
-                "people": [len(people)],
-                "ins": [ins],
-                "outs": [outs],
-            }
-        )
-
-    return traffic
+    """Classify ``stream`` into ``table_dir`` and keep one alert for each late record.
+
+    An alert is withdrawn if an earlier record of the same day turns up afterwards.
+    """
+    grace = employee_shifts(employees, shifts).select("employee_id", "shift_start", "grace_minutes")
+
+    def alert(batch: DataFrame, rows: DataFrame) -> DataFrame:
+        touched = rows.join(batch.select("employee_id", "att_date").distinct(), ["employee_id", "att_date"], "left_semi")
+        late = touched.where(F.col("final_status") == "L").join(grace, "employee_id", "left")
+        minutes = E.minutes_late("clock_in", E.shift_deadline("att_date", "shift_start", "grace_minutes"))
+        return late.select("attendance_id", "employee_id", "att_date", minutes.alias("minutes_late"), F.col("kept").alias("stands"))
+
+    alerts = late_alerts(stream.sparkSession, alerts_dir)
+    return _follow_attendance(stream, employees, shifts, table_dir, alerts, alert, checkpoint_dir, available_now)
+
+
+def read_late_alerts(spark, alerts_dir: str) -> DataFrame:
+    return late_alerts(spark, alerts_dir).read().where("stands").select("attendance_id", "employee_id", "att_date", "minutes_late")
+
+
+def device_traffic(spark, folder: str) -> MergedTable:
+    return MergedTable(spark, folder, ["device_id", "hour"])
 
 
 def start_device_traffic(
-    spark: SparkSession, punch_table: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    stream: DataFrame, employees: DataFrame, table_dir: str, traffic_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Running punches, distinct people, INs and OUTs per device and hour.
+    """Ingest ``stream`` into ``table_dir`` and keep the traffic per device and hour current."""
 
-    The state per (device, hour) holds the ids seen in that hour, bounded by
-    the people one door serves in an hour.
-    """
-    traffic = (
-        accepted_punch_stream(spark, punch_table)
-        .select(
-            "device_id",
-            E.hour_start("punch_ts").alias("hour"),
-            F.pmod(F.xxhash64("employee_id"), F.lit(SALT_BUCKETS)).alias("bucket"),
-            "employee_id",
-            "direction",
-        )
-        .groupBy("device_id", "hour", "bucket")
-        .applyInPandasWithState(
-            make_traffic_counter(),
-            "device_id string, hour timestamp_ntz, bucket bigint, punches bigint, people bigint, ins bigint, outs bigint",
-            "punches bigint, ins bigint, outs bigint, people array<bigint>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return _file_sink(traffic, table_dir, checkpoint_dir, available_now)
-
-
-def read_device_traffic(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current traffic: each bucket's latest (largest) totals, summed per device-hour."""
-    latest = F.max_by(F.struct("people", "ins", "outs"), "punches")
-    per_bucket = (
-        spark.read.parquet(table_dir)
-        .groupBy("device_id", "hour", "bucket")
-        .agg(F.max("punches").alias("punches"), latest.alias("_l"))
-    )
-    return per_bucket.groupBy("device_id", "hour").agg(
-        F.sum("punches").alias("punches"),
-        F.sum("_l.people").alias("people"),
-        F.sum("_l.ins").alias("ins"),
-        F.sum("_l.outs").alias("outs"),
-    )
+    def count(batch: DataFrame, rows: DataFrame) -> DataFrame:
+        touched = batch.select("device_id", E.hour_start("punch_ts").alias("hour")).distinct()
+        accepted = rows.where(F.col("reasons").isNull()).withColumn("hour", E.hour_start("punch_ts"))
+        return hourly_traffic(accepted.join(touched, ["device_id", "hour"], "left_semi"))
+
+    traffic = device_traffic(stream.sparkSession, traffic_dir)
+    return _follow_punches(stream, employees, table_dir, traffic, count, checkpoint_dir, available_now)
+
+
+def read_device_traffic(spark, traffic_dir: str) -> DataFrame:
+    return device_traffic(spark, traffic_dir).read().select("device_id", "hour", "punches", "people", "ins", "outs")
+
+
+def last_punches(spark, folder: str) -> MergedTable:
+    return MergedTable(spark, folder, ["employee_id"])
+
+
+def start_people_on_site(
+    stream: DataFrame, employees: DataFrame, table_dir: str, people_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Ingest ``stream`` into ``table_dir`` and keep everybody's last punch, for a roll call."""
+    people = last_punches(stream.sparkSession, people_dir)
+    last = F.max(F.struct("punch_ts", "punch_id", "direction", "device_id")).alias("last")
+
+    def latest(batch: DataFrame, rows: DataFrame) -> DataFrame:
+        touched = batch.select("employee_id").distinct()
+        columns = ["employee_id", "punch_ts", "punch_id", "direction", "device_id"]
+        found = rows.where(F.col("reasons").isNull()).join(touched, "employee_id", "left_semi").select(*columns)
+        before = people.read()
+        if before is not None:
+            found = found.unionByName(before.join(touched, "employee_id", "left_semi").select(*columns))
+        return found.groupBy("employee_id").agg(last).select("employee_id", "last.*")
+
+    return _follow_punches(stream, employees, table_dir, people, latest, checkpoint_dir, available_now)
+
+
+def read_people_on_site(spark, people_dir: str, employees: DataFrame) -> DataFrame:
+    """Everybody whose last punch was an arrival, with its door and time."""
+    names = employees.select("employee_id", E.full_name().alias("employee_name"))
+    here = last_punches(spark, people_dir).read().where(F.col("direction") == "IN")
+    return here.join(names, "employee_id").select("employee_id", "employee_name", "device_id", "punch_ts")

@@ -1,12 +1,7 @@
-"""Badge punches ingested as a stream, with the batch load's result.
+"""Badge punches ingested as they arrive, with the batch load's result.
 
-Re-uploaded copies are identical rows, ``received_at`` included, and the feed
-arrives in ``received_at`` order, so a copy arrives right next to its
-original. ``dropDuplicatesWithinWatermark`` keyed on ``punch_id`` with an
-arrival-time watermark therefore drops every copy while keeping only a short
-window of ids in state; punches whose ``punch_ts`` is days old are not late in
-arrival time and are accepted. Unreadable badges (NULL employee) are split off
-before the employee lookup so they never collect in one join task.
+Re-uploaded copies are equal in all columns, so the stored punches of the same day tell
+whether one is known. No ids are remembered, and a punch is accepted however late it comes.
 """
 
 from __future__ import annotations
@@ -16,69 +11,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timeclerk.functions import expressions as E
-from timeclerk.operators.punches import DIRECTIONS
-from timeclerk.sources.schemas import CLOCK_PUNCHES, PUNCH_COLUMNS
+from timeclerk.operators.punches import flag_punches, split_punches
+from timeclerk.sources.schemas import PUNCH_COLUMNS
+from timeclerk.streaming.merged import MergedTable, start, values_of
 
-def clean_punch_stream(stream: DataFrame, employees: DataFrame) -> DataFrame:
-    """Streaming punches with ``outcome`` ('accepted' / 'rejected') and reasons.
 
-    Every punch id is remembered, so a copy is dropped and a new punch is kept
-    however late it arrives.
-    """
-    arrivals = stream.dropDuplicates(["punch_id"])
-    known = employees.select("employee_id").where(F.col("employee_id").isNotNull()).withColumn("_known", F.lit(True))
-    keyed = arrivals.where(F.col("employee_id").isNotNull()).join(known, "employee_id", "left")
-    unreadable = arrivals.where(F.col("employee_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
-    x = keyed.select(*PUNCH_COLUMNS, "_known").unionByName(unreadable.select(*PUNCH_COLUMNS, "_known"))
-    direction = E.clean_code("direction")
-    unknown = F.col("_known").isNull()
-    bad_dir = ~F.coalesce(direction.isin(*DIRECTIONS), F.lit(False))
-    reasons = F.concat_ws(
-        ",", F.when(unknown, F.lit("unknown_employee")), F.when(bad_dir, F.lit("bad_direction"))
-    )
-    ok = ~unknown & ~bad_dir
-    return x.select(
-        "punch_id",
-        "employee_id",
-        "device_id",
-        "punch_ts",
-        F.when(ok, direction).otherwise(F.col("direction")).alias("direction"),
-        "received_at",
-        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-        reasons.alias("reasons"),
-        F.to_date("punch_ts").alias("punch_date"),
-    )
+def punch_table(spark: SparkSession, folder: str) -> MergedTable:
+    """All punches; ``reasons`` is null where one was accepted."""
+    return MergedTable(spark, folder, None, "punch_date")
+
+
+def merge_punches(table: MergedTable, batch: DataFrame, number: int, employees: DataFrame) -> None:
+    """Add the punches of a micro-batch that their days don't hold yet."""
+    if table.has(number):
+        return
+    stored = table.read(values_of(batch, F.to_date("punch_ts")), number)
+    new = batch.select(*PUNCH_COLUMNS)
+    if stored is not None:
+        new = new.join(stored.select("punch_id"), "punch_id", "left_anti").select(*PUNCH_COLUMNS)
+    load = split_punches(flag_punches(new, employees))
+    accepted = load.kept.withColumn("reasons", F.lit(None).cast("array<string>"))
+    table.add(accepted.unionByName(load.rejected).withColumn("punch_date", F.to_date("punch_ts")), number)
 
 
 def start_punch_stream(
-    stream: DataFrame,
-    employees: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
+    stream: DataFrame, employees: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    writer = (
-        clean_punch_stream(stream, employees)
-        .writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("outcome", "punch_date")
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    table = punch_table(stream.sparkSession, table_dir)
+    return start(stream, lambda batch, n: merge_punches(table, batch, n, employees), checkpoint_dir, available_now)
 
 
-def read_punch_stream_table(spark: SparkSession, table_dir: str, outcome: str = "accepted") -> DataFrame:
-    df = spark.read.parquet(table_dir).where(F.col("outcome") == outcome)
-    return df.select(*PUNCH_COLUMNS, *(["reasons"] if outcome == "rejected" else []))
+def read_punch_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The accepted punches so far."""
+    return punch_table(spark, table_dir).read().where(F.col("reasons").isNull()).select(*PUNCH_COLUMNS)
 
 
-def punch_source(spark: SparkSession, feed_glob: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(CLOCK_PUNCHES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_glob)
-        .select(*PUNCH_COLUMNS)
-    )
+def read_rejected_punches(spark: SparkSession, table_dir: str) -> DataFrame:
+    return punch_table(spark, table_dir).read().where(F.col("reasons").isNotNull()).select(*PUNCH_COLUMNS, "reasons")
