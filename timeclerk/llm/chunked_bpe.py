@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -31,9 +32,10 @@ from timeclerk.llm.words import split_words, text_or_empty
 #: A cut has this many hash bits at zero, so chunks are of about a thousand bytes.
 CUT_BITS = 10
 MIN_CHUNK_BYTES = 256
-#: What a worker keeps encoded: words, and characters of chunks (each takes about 250 and 4
-#: bytes with its tokens). When either is full the worker starts over with it.
-MOST_WORDS, MOST_CHARACTERS = 200_000, 4_000_000
+#: What a worker keeps encoded: words, and characters of chunks (each takes about 200 and 3
+#: bytes with its tokens). When there are so many words, those not met since the last time go.
+#: Chunks go when there are too many, and with the task, since copies come to one task.
+MOST_WORDS, MOST_CHARACTERS = 120_000, 4_000_000
 CHARACTERS_AT_ONCE = 1 << 18
 GEAR = np.random.default_rng(99).integers(0, 1 << 63, 256, dtype=np.uint64)
 #: The first two words of a chunk, or its last two, with the white space around them.
@@ -61,24 +63,27 @@ def cut(text: str) -> list[str]:
 
 
 class ChunkEncoder:
-    """Encodes texts by way of their chunks, exactly as ``tokenizer`` encodes them whole."""
+    """Encodes texts by way of their chunks, exactly as ``tokenizer`` encodes them whole.
+
+    Encoded pieces are kept as bytes, four for each token, which join quickly.
+    """
 
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memo: dict[str, tuple[int, ...]] = {}
-        self.words: dict[bytes, tuple[int, ...]] = {}
+        self.memo: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.earlier_words: dict[bytes, bytes] = {}
         self.kept_characters = 0
-        #: One object for each id, which all tokens share.
-        self.numbers = list(range(tokenizer.get_vocab_size()))
         one, both = self.plain(["a1", "a1 \n a1"])
         #: Whether white space only parts words, so that words can be encoded one by one.
         self.words_apart = both == one + one
+        vocabulary = sorted((number, token) for token, number in tokenizer.get_vocab().items())
+        self.tokens = [token for _, token in vocabulary] if len(vocabulary) == vocabulary[-1][0] + 1 else []
 
-    def plain(self, pieces: list[str]) -> list[tuple[int, ...]]:
-        number = self.numbers.__getitem__
-        return [tuple(map(number, found.ids)) for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def plain(self, pieces: list[str]) -> list[bytes]:
+        return [array("i", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def encode_new(self, pieces: Iterator[str]) -> None:
         new = [piece for piece in dict.fromkeys(pieces) if piece not in self.memo]
@@ -88,11 +93,14 @@ class ChunkEncoder:
             return
         split = [split_words(piece) for piece in new]
         unknown = [word for word in set(chain(*split)) if word not in self.words]
+        again = [word for word in unknown if word in self.earlier_words]
+        self.words.update((word, self.earlier_words.pop(word)) for word in again)
+        unknown = [word for word in unknown if word not in self.words]
         self.words.update(zip(unknown, self.plain([word.decode("utf-8", "surrogatepass") for word in unknown])))
         known = self.words.__getitem__
-        self.memo.update((piece, tuple(chain.from_iterable(map(known, words)))) for piece, words in zip(new, split))
+        self.memo.update((piece, b"".join(map(known, words))) for piece, words in zip(new, split))
 
-    def ids(self, piece: str) -> tuple[int, ...]:
+    def ids(self, piece: str) -> bytes:
         if piece not in self.memo:
             self.encode_new(iter([piece]))
         return self.memo[piece]
@@ -104,7 +112,7 @@ class ChunkEncoder:
             return None
         return last[0], first[0], last[0] + first[0]
 
-    def join(self, chunks: list[str]) -> list[int]:
+    def join(self, chunks: list[str]) -> bytes:
         """The tokens of the chunks' whole text."""
         done, current, skip = [], chunks[0], 0
         for following in chunks[1:]:
@@ -124,22 +132,31 @@ class ChunkEncoder:
                     current, skip = following, len(first)
                     continue
             if skip:
-                return list(self.ids("".join(chunks)))
+                return self.ids("".join(chunks))
             current += following
-        return list(chain(*done, self.ids(current)[skip:]))
+        return b"".join([*done, self.ids(current)[skip:]])
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         if self.kept_characters > MOST_CHARACTERS:
-            self.memo, self.kept_characters = {}, 0
+            self.forget_chunks()
         if len(self.words) > MOST_WORDS:
-            self.words = {}
+            self.words, self.earlier_words = {}, self.words
         parts = [cut(text) for text in texts]
         self.encode_new(chain(*parts))
         joints = (self.repaired(a[-200:], b[:200]) for part in parts for a, b in zip(part, part[1:]))
         self.encode_new(
             piece for joint in joints if joint for piece in (*joint, joint[0].split()[0], joint[1].split()[-1])
         )
-        return [self.join(part) for part in parts]
+        return [np.frombuffer(self.join(part), np.int32).tolist() for part in parts]
+
+    def forget_chunks(self) -> None:
+        self.memo, self.kept_characters = {}, 0
+
+    def decode(self, texts: list[list[int]]) -> list[str]:
+        """What the tokenizer decodes; one without a decoder puts spaces between its tokens."""
+        if self.tokenizer.decoder is None and self.tokens:
+            return [" ".join(map(self.tokens.__getitem__, ids)) for ids in texts]
+        return self.tokenizer.decode_batch(texts, skip_special_tokens=False)
 
 
 @cache
@@ -186,13 +203,16 @@ def _encoded(batches: Iterator[pd.Series], tokenizer_json: str) -> Iterator[tupl
     """Ids and decoded texts of consecutive texts, about ``CHARACTERS_AT_ONCE`` at a time."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = encoder_of(tokenizer_json)
-    for batch in batches:
-        texts = [text or "" for text in batch]
-        places = np.cumsum([len(text) for text in texts], dtype=np.int64) // CHARACTERS_AT_ONCE
-        edges = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(texts)]
-        for begin, end in zip(edges, edges[1:]):
-            ids = encoder.encode(texts[begin:end])
-            yield ids, encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    try:
+        for batch in batches:
+            texts = [text or "" for text in batch]
+            places = np.cumsum([len(text) for text in texts], dtype=np.int64) // CHARACTERS_AT_ONCE
+            edges = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(texts)]
+            for begin, end in zip(edges, edges[1:]):
+                ids = encoder.encode(texts[begin:end])
+                yield ids, encoder.decode(ids)
+    finally:
+        encoder.forget_chunks()
 
 
 def near_copies_together(docs: DataFrame, text: str = "text") -> DataFrame:
