@@ -1,3 +1,5 @@
+import time
+
 from timeclerk.llm.html_text import html_to_text
 
 
@@ -32,3 +34,39 @@ def test_only_real_attributes_hide_an_element():
     assert [html_to_text(f"<a {attributes}>text</a>") for attributes in shown] == ["text"] * len(shown)
     hiding = ["hidden", 'class="a" HIDDEN=""', "style='color:red; display: none'", "style=visibility:hidden"]
     assert [html_to_text(f"<a {attributes}>text</a>") for attributes in hiding] == [""] * len(hiding)
+
+
+def test_quotes_count_only_where_a_value_begins():
+    assert html_to_text("<a href=/it's>It's visible</a> and more's text") == "It's visible and more's text"
+    assert html_to_text('<a href=/?q="a>b</a> "c"') == 'b "c"'
+    assert html_to_text('<a title = "1 > 0">b</a>') == "b"
+
+
+def test_drawings_lists_of_options_and_invisible_elements_keep_what_shows():
+    drawing = "<svg><title>t</title><defs><text>no</text></defs><style/><path d=''/><text>in a</text><text>drawing</text></svg>"
+    assert html_to_text(f"One{drawing}after") == "One in a drawing after"
+    assert html_to_text("<select><option>a<option selected>b<option>c</select>") == "b"
+    assert html_to_text("<select><optgroup><option>a<option>b</optgroup></select>!") == "a !"
+    assert html_to_text("<select multiple><option>a<option>b</select>") == "a b"
+    assert html_to_text("<div style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no</div>") == "yes"
+    assert html_to_text("<div style='display:none'>no <b style='visibility:visible;display:block'>no</b></div>") == ""
+
+
+def test_captions_and_spans_leave_the_columns_aligned():
+    page = "<table><caption>A caption that is long</caption><tr><th>a<th>b<th>c<tr><td rowspan=2>1<td colspan=2>both<tr><td>2<td>3</table>"
+    assert html_to_text(page) == "A caption that is long\na  b  c\n1  both\n   2  3"
+
+
+def test_hidden_parts_stay_hidden_at_any_depth():
+    assert html_to_text("<div>" * 300 + "<i hidden>no<b>no</b></i>yes") == "yes"
+
+
+def test_time_grows_with_the_length_of_a_page_only():
+    pages = [
+        "<a " * 350_000, "<a b=\"'" * 150_000, "<b>x</b>" * 60_000, "<b>" * 150_000 + "</i>" * 150_000, "<!-- " * 200_000,
+        "<table>" + "<td rowspan=99999>" * 20_000 + "<tr><td>x" * 50_000, "<script>" + "</script " * 100_000, "&#" + "9" * 900_000 + ";",
+    ]
+    for page in pages:
+        begin = time.process_time()
+        html_to_text(page)
+        assert time.process_time() - begin < 5, page[:20]

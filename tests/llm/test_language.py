@@ -1,3 +1,5 @@
+import time
+
 from timeclerk.llm import language
 
 WORDS = {"en": "the cat and the house with this", "de": "die katze und das haus mit dieser", "fr": "le chat et la maison avec cette"}
@@ -26,3 +28,15 @@ def test_the_declared_language_is_found_anywhere():
     assert language.declared_language(f'{late}<HTML class="a>b" lang="de-AT"><p>') == "de"
     assert language.declared_language("<html data-lang=fr><script>'<html lang=es>'</script>") == ""
     assert language.declared_language(None) == ""
+
+
+def test_hosts_of_different_owners_have_different_domains():
+    assert language.address("http://www.example.co.uk/a") == ("www.example.co.uk", "example.co.uk", "uk")
+    assert language.address("http://a.b.example.com") == ("a.b.example.com", "example.com", "com")
+    assert language.address("http://co.uk") == ("co.uk", "co.uk", "uk") and language.address(None) == ("", "", "")
+
+
+def test_unfinished_html_tags_take_no_longer():
+    begin = time.process_time()
+    assert language.declared_language("<html " * 150_000) == ""
+    assert time.process_time() - begin < 5

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclerk.llm.html_text import attributes_of, html_to_text
+from timeclerk.llm.html_text import ATTRIBUTES, attributes_of, html_to_text
 from timeclerk.llm.tables import read, saved
 
 #: Letter triples are counted in so many classes.
@@ -29,9 +29,11 @@ SMOOTHING = 4.0
 #: The html tag, or a comment or raw text, in which such a tag doesn't count.
 HTML_TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b.*?(?:</\1\b|\Z)"
-    r"|<html(?=[\s/])(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.DOTALL | re.IGNORECASE,
+    rf"|<html(?=[\s/])(?P<attributes>{ATTRIBUTES})(?:>|\Z)",
+    re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+#: Under an address suffix of a country these name a kind of owner, not the owner.
+OWNER_KINDS = {"ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "ne", "net", "or", "org"}
 LANGUAGE = re.compile(r"\s*([a-zA-Z]{2,3})\b")
 
 
@@ -76,7 +78,8 @@ def address(url: str | None) -> tuple[str, str, str]:
     except ValueError:
         host = ""
     parts = host.split(".")
-    return host, ".".join(parts[-3:] if len(parts) > 3 else parts[-2:]), parts[-1]
+    of_kind = len(parts) > 2 and len(parts[-1]) == 2 and parts[-2] in OWNER_KINDS
+    return host, ".".join(parts[-3:] if of_kind else parts[-2:]), parts[-1]
 
 
 def declared_language(html: str | None) -> str:
