@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, stage by stage.
 
 Each stage takes the documents that the one before has kept, and is written as Parquet
-before the next one starts, so a failed run resumes at the last finished stage's table.
+before the next one starts, so a lost executor costs work of the current stage only. Each
+run starts with the documents themselves.
 """
 
 from __future__ import annotations
