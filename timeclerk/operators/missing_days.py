@@ -15,23 +15,21 @@ from timeclerk.sources.schemas import ATTENDANCE
 HOURS_BEFORE_SHIFT = 6
 
 
-def work_days(punches: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
-    """First IN and last OUT after it per employee and work day, with the shift's bounds.
+def punch_days(punches: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
+    """First IN, last IN and last OUT per employee and work day, with the shift's bounds.
 
-    Punches of employees without a known shift have no work day. ``last_out`` is NULL if
-    nobody left after ``first_in``.
+    Punches of employees without a known shift have no work day.
     """
     staff = employee_shifts(employees, shifts).where("shift_known").select("employee_id", "shift_start", "shift_end", "grace_minutes")
     begins = F.col("shift_start") - F.lit(HOURS_BEFORE_SHIFT * 3600)
     day = F.to_date(F.col("punch_ts") - F.make_dt_interval(secs=begins))
     at = {code: F.when(F.col("direction") == code, F.col("punch_ts")) for code in ("IN", "OUT")}
-    days = (
+    return (
         punches.join(staff, "employee_id")
         .withColumn("att_date", day)
         .groupBy("employee_id", "att_date", "shift_start", "shift_end", "grace_minutes")
-        .agg(F.min(at["IN"]).alias("first_in"), F.max(at["OUT"]).alias("_out"))
+        .agg(F.min(at["IN"]).alias("first_in"), F.max(at["IN"]).alias("last_in"), F.max(at["OUT"]).alias("last_out"))
     )
-    return days.withColumn("last_out", F.when(F.col("_out") > F.col("first_in"), F.col("_out"))).drop("_out")
 
 
 def missing_day_records(punches: DataFrame, recorded: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -40,14 +38,15 @@ def missing_day_records(punches: DataFrame, recorded: DataFrame, employees: Data
     The clocks are the first IN and the last OUT after it, or the shift end on the same
     date. Ids continue after the largest of ``recorded``, in order of date and employee.
     """
-    days = work_days(punches, employees, shifts).where(F.col("first_in").isNotNull())
+    days = punch_days(punches, employees, shifts).where(F.col("first_in").isNotNull())
     new = days.join(recorded.select("employee_id", "att_date"), ["employee_id", "att_date"], "left_anti")
     late = F.col("first_in") > E.shift_deadline("att_date", "shift_start", "grace_minutes")
+    left = F.when(F.col("last_out") > F.col("first_in"), F.col("last_out"))
     new = new.select(
         "employee_id",
         "att_date",
         F.col("first_in").alias("clock_in"),
-        F.coalesce("last_out", E.at_second_of_day("att_date", "shift_end")).alias("clock_out"),
+        F.coalesce(left, E.at_second_of_day("att_date", "shift_end")).alias("clock_out"),
         F.when(late, F.lit("L")).otherwise(F.lit("P")).alias("status"),
     )
     numbered = assign_consecutive_ids(new, "attendance_id", next_id(recorded, "attendance_id"), "att_date", ["employee_id"])

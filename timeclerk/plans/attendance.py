@@ -19,6 +19,7 @@ from timeclerk.operators import attendance_rules as T
 from timeclerk.operators import calendar as C
 from timeclerk.operators import metrics as M
 from timeclerk.operators import missing_days as D
+from timeclerk.operators import punch_clocks as K
 from timeclerk.operators import shift_history as H
 from timeclerk.operators.integrity import duplicate_employee_days as find_duplicate_days
 from timeclerk.operators.lookups import broadcast_if_small
@@ -97,6 +98,15 @@ def classify_by_shift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written(spark, table_path(run, "attendance"), [*ATTENDANCE_COLUMNS, "shift_id"])
 
 
+def fill_clocks_from_punches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attendance load with missing clocks taken from badge punches before any shift
+    default applies, published as a snapshot of its own."""
+    t = Inputs(spark, data_dir)
+    kept = T.flag_attendance(t["attendance"], t["employees"], t["shifts"]).where("_kept")
+    filled = K.fill_clocks(kept, t.punches, t["employees"], t["shifts"])
+    return read_table(spark, publish_attendance(spark, T.kept_records(filled), "fill_clocks_from_punches"), "attendance")
+
+
 def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     x = T.classify_status(t["attendance"], t["employees"], t["shifts"])

@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     # Attendance load, rules, roster and record lists.
     "ingest_attendance": attendance.ingest_attendance,
     "classify_by_shift_history": attendance.classify_by_shift_history,
+    "fill_clocks_from_punches": attendance.fill_clocks_from_punches,
     "classify_status": attendance.classify_status,
     "default_clock_out": attendance.default_clock_out,
     "recompute_status_backfill": attendance.recompute_status_backfill,
@@ -62,6 +63,7 @@ JOBS: dict[str, Job] = {
     "quarantine_summary": attendance.quarantine_summary,
     # Badge punches.
     "ingest_clock_punches": punches.ingest_clock_punches,
+    "correct_device_clocks": punches.correct_device_clocks,
     "derive_attendance_from_punches": punches.derive_attendance_from_punches,
     "reconcile_attendance_with_punches": punches.reconcile_attendance_with_punches,
     "work_intervals_from_punches": punches.work_intervals_from_punches,
@@ -96,6 +98,7 @@ JOBS: dict[str, Job] = {
     "approx_busiest_devices": approximate.approx_busiest_devices,
     # Period jobs.
     "month_end_close": closing.month_end_close,
+    "month_changes_after_close": closing.month_changes_after_close,
     "backfill_by_month_resumable": closing.backfill_by_month_resumable,
     # Models.
     "absence_risk_model": models.absence_risk_model,

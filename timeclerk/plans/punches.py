@@ -6,17 +6,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timeclerk.operators import punch_clocks as K
 from timeclerk.operators import punches as P
 from timeclerk.plans.inputs import Inputs
 from timeclerk.sources.schemas import PUNCH_COLUMNS
 from timeclerk.sources.storage import new_run_dir, publish_manifest, write_new
-from timeclerk.sources.tables import read_table, table_path
+from timeclerk.sources.tables import read_table, read_written, table_path
 
 
 def write_punches(df: DataFrame, folder: str) -> str:
-    """Write punches partitioned by date of ``punch_ts``, clustered by employee."""
+    """Write punches partitioned by date of ``punch_ts``, clustered by employee. Columns
+    beyond those of the schema are kept."""
+    more = [c for c in df.columns if c not in PUNCH_COLUMNS]
     return write_new(
-        df.select(*PUNCH_COLUMNS).withColumn("punch_date", F.to_date("punch_ts")),
+        df.select(*PUNCH_COLUMNS, *more).withColumn("punch_date", F.to_date("punch_ts")),
         table_path(folder, "clock_punches"),
         partition_by=["punch_date"],
         cluster_by=["punch_date", "employee_id", "punch_ts"],
@@ -46,6 +49,21 @@ def publish_punches(spark: SparkSession, data_dir: str) -> str:
     return run
 
 
+def correct_device_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find devices whose clocks run wrong and write all punches with corrected times.
+
+    The delays of all devices are published beside the punches, so that somebody can go
+    and set the clocks.
+    """
+    t = Inputs(spark, data_dir)
+    run = new_run_dir(spark, "correct_device_clocks")
+    paths = {"device_delays": write_new(K.device_delays(t.punches), table_path(run, "device_delays"))}
+    errors = K.clock_errors(read_written(spark, paths["device_delays"]))
+    paths["clock_punches"] = write_punches(K.correct_punch_times(t.punches, errors), run)
+    publish_manifest(spark, run, paths)
+    return read_written(spark, paths["clock_punches"], [*PUNCH_COLUMNS, "correction_seconds"])
+
+
 def derive_attendance_from_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return P.daily_first_in_last_out(t.punches).select("employee_id", "att_date", "clock_in", "clock_out", "punches")
