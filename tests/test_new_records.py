@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from timeclerk.operators import missing_days, shift_history
+from timeclerk.plans.inputs import Inputs
 from timeclerk.operators.ids import assign_ids_by_range, by_range
 from timeclerk.operators.loading import load_lookup
 from timeclerk.plans import attendance, loading
@@ -99,6 +100,18 @@ def test_missing_days_are_added_once(spark, data_dir):
     assert read_table(spark, folder, "attendance").count() == before + added
 
 
+def test_missing_days_need_few_columns_of_the_punches(spark, data_dir):
+    t = Inputs(spark, data_dir)
+    found = [
+        missing_days.missing_days(punches, t["attendance"], t["employees"], t["shifts"])
+        for punches in (t.punches_with_copies, t.punches)
+    ]
+    assert found[0].count() > 0
+    assert found[0].exceptAll(found[1]).count() == found[1].exceptAll(found[0]).count() == 0
+    plan = found[0]._jdf.queryExecution().executedPlan().toString()
+    assert "device_id" not in plan and "received_at" not in plan
+
+
 def test_ids_by_range(spark, tmp_path):
     rows = spark.range(0, 5000, 7).selectExpr("id * 31 % 5003 AS place").repartition(9)
     by_range(rows, "part", ["place"]).write.parquet(f"{tmp_path}/ranged")

@@ -18,7 +18,8 @@ HOURS_BEFORE_SHIFT = 6
 def punch_days(punches: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
     """First IN, last IN and last OUT per employee and work day, with the shift's bounds.
 
-    Punches of employees without a known shift have no work day.
+    Punches of employees without a known shift have no work day. Copies of a punch
+    don't matter.
     """
     staff = employee_shifts(employees, shifts).where("shift_known").select("employee_id", "shift_start", "shift_end", "grace_minutes")
     begins = F.col("shift_start") - F.lit(HOURS_BEFORE_SHIFT * 3600)
@@ -32,24 +33,36 @@ def punch_days(punches: DataFrame, employees: DataFrame, shifts: DataFrame) -> D
     )
 
 
-def missing_day_records(punches: DataFrame, recorded: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
-    """A classified record for each work day with an arrival that ``recorded`` lacks.
+def missing_days(punches: DataFrame, recorded: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Clocks and status of each work day with an arrival that ``recorded`` lacks.
 
     The clocks are the first IN and the last OUT after it, or the shift end on the same
-    date. Ids continue after the largest of ``recorded``, in order of date and employee.
+    date.
     """
     days = punch_days(punches, employees, shifts).where(F.col("first_in").isNotNull())
     new = days.join(recorded.select("employee_id", "att_date"), ["employee_id", "att_date"], "left_anti")
     late = F.col("first_in") > E.shift_deadline("att_date", "shift_start", "grace_minutes")
     left = F.when(F.col("last_out") > F.col("first_in"), F.col("last_out"))
-    new = new.select(
+    return new.select(
         "employee_id",
         "att_date",
         F.col("first_in").alias("clock_in"),
         F.coalesce(left, E.at_second_of_day("att_date", "shift_end")).alias("clock_out"),
         F.when(late, F.lit("L")).otherwise(F.lit("P")).alias("status"),
     )
-    numbered = assign_consecutive_ids(new, "attendance_id", next_id(recorded, "attendance_id"), "att_date", ["employee_id"])
+
+
+def numbered_records(days: DataFrame, recorded: DataFrame) -> DataFrame:
+    """``missing_days`` as attendance records.
+
+    Ids continue after the largest of ``recorded``, in order of date and employee.
+    """
+    numbered = assign_consecutive_ids(days, "attendance_id", next_id(recorded, "attendance_id"), "att_date", ["employee_id"])
     return numbered.select(
         *[(F.col(f.name) if f.name in numbered.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in ATTENDANCE.fields]
     )
+
+
+def missing_day_records(punches: DataFrame, recorded: DataFrame, employees: DataFrame, shifts: DataFrame) -> DataFrame:
+    """A classified and numbered record for each of the ``missing_days``."""
+    return numbered_records(missing_days(punches, recorded, employees, shifts), recorded)

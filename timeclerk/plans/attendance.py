@@ -103,7 +103,7 @@ def fill_clocks_from_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     default applies, published as a snapshot of its own."""
     t = Inputs(spark, data_dir)
     kept = T.flag_attendance(t["attendance"], t["employees"], t["shifts"]).where("_kept")
-    filled = K.fill_clocks(kept, t.punches, t["employees"], t["shifts"])
+    filled = K.fill_clocks(kept, t.punches_with_copies, t["employees"], t["shifts"])
     return read_table(spark, publish_attendance(spark, T.kept_records(filled), "fill_clocks_from_punches"), "attendance")
 
 
@@ -174,9 +174,11 @@ def import_missing_days_from_punches(spark: SparkSession, data_dir: str) -> Data
     t = Inputs(spark, data_dir)
     folder = t.attendance_snapshot or publish_ingest(spark, data_dir)
     recorded = read_published(spark, folder, "attendance", "att_month")
-    new = D.missing_day_records(t.punches, recorded, t["employees"], t["shifts"])
     run = new_run_dir(spark, "import_missing_days_from_punches")
-    write_new(new, table_path(run, "attendance"))
+    # Numbering reads the days more than once, so they are found and stored first.
+    days = D.missing_days(t.punches_with_copies, recorded, t["employees"], t["shifts"])
+    days = spark.read.schema(days.schema).parquet(write_new(days, f"{run}/days"))
+    write_new(D.numbered_records(days, recorded), table_path(run, "attendance"))
     added = read_table(spark, run, "attendance")
     added.withColumn("att_month", E.month_start("att_date")).write.mode("append").partitionBy("att_month").parquet(
         table_path(folder, "attendance")
