@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the documents in the mix."""
+    """The documents in the mix as tokens, with their number and digests."""
     return chunked_bpe.encode_documents(docs, chunked_bpe.read_tokenizer())
 
 

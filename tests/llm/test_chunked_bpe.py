@@ -45,7 +45,7 @@ def test_documents_with_nulls_copies_and_clashing_names(spark):
     expected = []
     for doc_id, text in rows:
         ids = plain.encode(text or "", add_special_tokens=False).ids
-        expected.append((doc_id, len(ids), sha(" ".join(map(str, ids))), sha(plain.decode(ids, skip_special_tokens=False))))
+        expected.append((doc_id, len(ids), sha(" ".join(map(str, ids))), sha(plain.decode(ids, skip_special_tokens=False)), ids))
     assert sorted(map(str, map(tuple, result))) == sorted(map(str, expected))
     assert chunked_bpe.encode_documents(docs.limit(0), model).count() == 0
     both = docs.select(chunked_bpe.encode_texts("text", model).alias("x")).first().x

@@ -179,24 +179,26 @@ def encode_texts(text: Column | str, tokenizer_json: str) -> Column:
     return F.pandas_udf(encode, "ids array<int>, decoded string").asNondeterministic()(text)
 
 
-def token_digests(text: Column | str, tokenizer_json: str) -> Column:
-    """Number and hash of each text's tokens, and the hash of the decoded text, as a struct.
+def token_digests(text: Column | str, tokenizer_json: str, with_ids: bool = True) -> Column:
+    """Number and hash of each text's tokens, the hash of the decoded text, and the tokens, as a struct.
 
-    The tokens themselves, several times the text in size, don't leave the task.
+    Without the tokens, which take about as much room as the text, less leaves the task.
     """
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         decimal = [str(i) for i in range(encoder_of(tokenizer_json).tokenizer.get_vocab_size())]
         for ids, decoded in _encoded(batches, tokenizer_json):
-            yield pd.DataFrame(
+            found = pd.DataFrame(
                 {
                     "n_tokens": [len(one) for one in ids],
                     "ids_sha256": [sha256(" ".join(map(decimal.__getitem__, one))) for one in ids],
                     "decoded_sha256": [sha256(text) for text in decoded],
                 }
             )
+            yield found.assign(ids=ids) if with_ids else found
 
-    return F.pandas_udf(encode, "n_tokens long, ids_sha256 string, decoded_sha256 string").asNondeterministic()(text)
+    form = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return F.pandas_udf(encode, form + ", ids array<int>" * with_ids).asNondeterministic()(text)
 
 
 def _encoded(batches: Iterator[pd.Series], tokenizer_json: str) -> Iterator[tuple[list[list[int]], list[str]]]:
@@ -231,16 +233,16 @@ def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return file.read()
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``doc_id`` of each row with the digests of its tokens.
+def encode_documents(docs: DataFrame, tokenizer_json: str, with_ids: bool = True) -> DataFrame:
+    """``doc_id`` of each row with its tokens (``ids``, unless left out), their number and digests.
 
     Null and empty texts have no tokens. Equal rows give equal results, further columns
     don't matter, and an empty table gives an empty result.
     """
     dealt = near_copies_together(docs.select("doc_id", "text"))
-    return dealt.select("doc_id", token_digests("text", tokenizer_json).alias("found")).select("doc_id", "found.*")
+    return dealt.select("doc_id", token_digests("text", tokenizer_json, with_ids).alias("found")).select("doc_id", "found.*")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded, as number of tokens and digests."""
-    return encode_documents(read(spark, data_dir, "documents"), read_tokenizer())
+    return encode_documents(read(spark, data_dir, "documents"), read_tokenizer(), with_ids=False)
