@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from timeclerk.llm import passages
@@ -93,3 +94,14 @@ def test_ranges_merge_within_their_group_only():
     groups, begins, ends = np.array([0, 1, 0, 0, 1]), np.array([5, 0, 0, 20, 9]), np.array([12, 9, 6, 30, 12])
     merged = zip(*(part.tolist() for part in passages.merged(groups, begins, ends)))
     assert list(merged) == [(0, 0, 12), (0, 20, 30), (1, 0, 9), (1, 9, 12)]
+
+
+def test_stretches_linked_to_many_documents_pass_on_in_parts(monkeypatch):
+    monkeypatch.setattr(passages, "MOST_CHARACTERS", 1000)
+    text = " ".join(invented(random.Random(2), 100))
+    stretches = [{"first": first, "low": 0, "high": 95} for first in range(50)]
+    batch = pd.DataFrame({"doc": [77], "text": [text], "stretches": [stretches], "copies": [None]})
+    parts = list(passages._passages(iter([batch])))
+    assert max(map(len, parts)) <= 2
+    assert pd.concat(parts).values.tolist() == [[77, first, 0, text] for first in range(50)]
+    assert sum(map(len, passages._runs(iter([batch])))) == 50 * 51

@@ -36,6 +36,10 @@ SIMILARITY = 0.8
 #: Hash functions, and how many must agree on a candidate; comparing it removes the false ones.
 HASHES, ENOUGH_HASHES = 5, 2
 LENGTH = MIN_WORDS - SHINGLE_WORDS + 1
+#: Rows of a batch that a task works on at once, and rows or characters that it collects
+#: before it passes them on. A stretch may be linked to many documents, so without these
+#: bounds a task's memory would grow with what documents share.
+ROWS_AT_ONCE, MOST_ROWS, MOST_CHARACTERS = 500, 50_000, 1 << 22
 
 _random = np.random.default_rng(77)
 FACTORS = _random.integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -129,8 +133,20 @@ def overlaps(events: list[tuple[int, int, int, int]], enough: int) -> list[tuple
     return found
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``ROWS_AT_ONCE`` at a time."""
     for batch in batches:
+        for begin in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(begin, ROWS_AT_ONCE)
+
+
+def _candidate_batch(rows: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc", "first", "low", "high"])
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
         windows = batch.column("windows")
         ends = np.cumsum(windows.value_lengths().to_numpy(zero_copy_only=False))
         low, high, number, first = (column.to_numpy() for column in windows.flatten().flatten())
@@ -145,9 +161,11 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows += [(doc, other, a, b) for a, b, linked in others for other in linked]
             # Linked to its own document, a stretch is looked up for exact copies.
             rows += [(doc, doc, a, b) for a, b, _ in overlaps(events, HASHES)]
-        columns = zip(*rows) if rows else [[]] * 4
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc", "first", "low", "high"])
+            if len(rows) >= MOST_ROWS:
+                yield _candidate_batch(rows)
+                rows = []
+        if rows:
+            yield _candidate_batch(rows)
 
 
 def uncovered(stretches: list[dict], copies: list[dict] | None) -> list[dict]:
@@ -162,15 +180,21 @@ def uncovered(stretches: list[dict], copies: list[dict] | None) -> list[dict]:
 
 def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The text of each stretch; the words of a document are found once for all of its own."""
+    columns = ["doc", "first", "low", "passage"]
     for batch in batches:
-        rows = []
+        rows, characters = [], 0
         for doc, text, stretches, copies in zip(batch["doc"], batch["text"], batch["stretches"], batch["copies"]):
             left = uncovered(stretches, copies)
             words = split_words(text) if len(left) else []
             for stretch in left:
                 passage = b" ".join(words[stretch["low"] : stretch["high"] + SHINGLE_WORDS])
                 rows.append((doc, stretch["first"], stretch["low"], passage.decode("utf-8", "surrogatepass")))
-        yield pd.DataFrame(rows, columns=["doc", "first", "low", "passage"])
+                characters += len(passage)
+                if characters >= MOST_CHARACTERS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, characters = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def run_hashes(shingles: np.ndarray) -> np.ndarray:
@@ -184,7 +208,8 @@ def run_hashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    """The runs of the stretches' texts, found in the Python worker that cuts them out."""
+    for batch in _passages(batches):
         docs, lows, first = batch["doc"].to_numpy(), batch["low"].to_numpy(), 0
         for shingles, counts in shingle_batches(batch["passage"]):
             runs = [run_hashes(own) for own in np.split(shingles, np.cumsum(counts)[:-1])]
@@ -218,7 +243,7 @@ def _shingles_of(texts: pd.Series) -> list[np.ndarray]:
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Passages compared with the first document; rows of one come together, so it is read once."""
-    for batch in batches:
+    for batch in (whole[i : i + ROWS_AT_ONCE] for whole in batches for i in range(0, len(whole), ROWS_AT_ONCE)):
         rows = []
         firsts = batch.drop_duplicates("first")
         texts = dict(zip(firsts["first"], map(np.unique, _shingles_of(firsts["text"]))))
@@ -242,10 +267,8 @@ def merged(groups: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         ranges = batch.column("ranges")
-        if not len(batch):
-            continue
         groups = np.repeat(np.arange(len(batch)), ranges.value_lengths().to_numpy(zero_copy_only=False))
         owners, begins, ends = merged(groups, *(column.to_numpy() for column in ranges.flatten().flatten()))
         ids = [batch.column(name).take(pa.array(owners)) for name in ("doc", "first")]
@@ -276,21 +299,22 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     form = "doc long, first long, begin int, end int"
     ranges = F.collect_list(F.struct("begin", "end"))
 
-    def passages(chosen: Column, copies: DataFrame | None = None) -> DataFrame:
+    def stretches_with_text(chosen: Column, copies: DataFrame | None = None) -> DataFrame:
         stretches = F.collect_set(F.struct("first", "low", "high")).alias("stretches")
         own = candidates.filter(chosen).groupBy("doc").agg(stretches)
         own = own.join(copies, "doc", "left") if copies else own.withColumn("copies", F.lit(None))
-        return own.join(whole, "doc").mapInPandas(_passages, "doc long, first long, low int, passage string")
+        return own.join(whole, "doc")
 
-    runs = passages(F.col("first") == F.col("doc")).mapInPandas(_runs, "run long, doc long, begin int")
+    runs = stretches_with_text(F.col("first") == F.col("doc")).mapInPandas(_runs, "run long, doc long, begin int")
     runs = saved(runs, "passage-runs")
     keepers = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
     exact = runs.join(keepers, "run").filter("doc <> first")
     exact = exact.select("doc", "first", "begin", (F.col("begin") + MIN_WORDS).alias("end"))
     exact = saved(exact.groupBy("doc", "first").agg(ranges.alias("ranges")).mapInArrow(_merge, form), "passage-copies")
     discard(runs)
+    others = stretches_with_text(F.col("first") != F.col("doc"), exact.groupBy("doc").agg(ranges.alias("copies")))
     compared = (
-        passages(F.col("first") != F.col("doc"), exact.groupBy("doc").agg(ranges.alias("copies"))).alias("passages")
+        others.mapInPandas(_passages, "doc long, first long, low int, passage string").alias("passages")
         .join(whole.alias("firsts"), F.col("passages.first") == F.col("firsts.doc"))
         .select("passages.*", "firsts.text")
     )
