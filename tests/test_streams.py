@@ -79,3 +79,10 @@ def test_batches_count_once_and_folders_merge(spark, tmp_path):
         assert len(table._latest()) <= 2 * merged.FOLDERS
     expected = {(i, max(n for n in range(20) if n % 7 == i)) for i in range(7)} | {(100 + n, n) for n in range(20)}
     assert {tuple(r) for r in table.read().collect()} == expected
+
+
+def test_punches_are_dealt_by_their_number(spark, folder, monkeypatch):
+    monkeypatch.setattr(punches, "PUNCHES_PER_TASK", 100)
+    batch = Inputs(spark, folder)["clock_punches"].limit(1950)
+    dealt = punches.dealt_by_id(batch)
+    assert dealt.rdd.getNumPartitions() == batch.count() // 100 + 1 > 8

@@ -11,27 +11,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timeclerk.functions import expressions as E
-from timeclerk.operators.punches import flag_punches, split_punches
+from timeclerk.operators.punches import decided_punches, flag_punches
 from timeclerk.sources.schemas import PUNCH_COLUMNS
 from timeclerk.streaming.merged import MergedTable, start, values_of
 
+#: Punches of a micro-batch that one task looks through for copies; each takes up to
+#: about 600 bytes of its memory.
+PUNCHES_PER_TASK = 250_000
+
 
 def punch_table(spark: SparkSession, folder: str) -> MergedTable:
     """All punches; ``reasons`` is null where one was accepted."""
     return MergedTable(spark, folder, None, "punch_date")
 
 
+def dealt_by_id(batch: DataFrame) -> DataFrame:
+    """The punches in as many parts as their number asks for; copies, which share their id, meet."""
+    return batch.select(*PUNCH_COLUMNS).repartition(batch.count() // PUNCHES_PER_TASK + 1, "punch_id")
+
+
 def merge_punches(table: MergedTable, batch: DataFrame, number: int, employees: DataFrame) -> None:
     """Add the punches of a micro-batch that their days don't hold yet."""
     if table.has(number):
         return
     stored = table.read(values_of(batch, F.to_date("punch_ts")), number)
-    new = batch.select(*PUNCH_COLUMNS)
+    new = dealt_by_id(batch)
     if stored is not None:
         new = new.join(stored.select("punch_id"), "punch_id", "left_anti").select(*PUNCH_COLUMNS)
-    load = split_punches(flag_punches(new, employees))
-    accepted = load.kept.withColumn("reasons", F.lit(None).cast("array<string>"))
-    table.add(accepted.unionByName(load.rejected).withColumn("punch_date", F.to_date("punch_ts")), number)
+    decided = decided_punches(flag_punches(new, employees))
+    table.add(decided.withColumn("punch_date", F.to_date("punch_ts")), number)
 
 
 def start_punch_stream(
