@@ -105,3 +105,12 @@ def test_stretches_linked_to_many_documents_pass_on_in_parts(monkeypatch):
     assert max(map(len, parts)) <= 2
     assert pd.concat(parts).values.tolist() == [[77, first, 0, text] for first in range(50)]
     assert sum(map(len, passages._runs(iter([batch])))) == 50 * 51
+
+
+def test_texts_are_cut_once_for_a_filter_too(spark):
+    rng = random.Random(5)
+    shared = invented(rng, 60)
+    docs = spark.createDataFrame([(i, " ".join(invented(rng, 9) + shared)) for i in range(3)], "doc_id long, text string")
+    left = passages.remove_repeated_passages(docs).withColumn("n", F.length("text")).filter("n > 0")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(len(r.text.split()) for r in left.collect()) == [9, 9, 69]

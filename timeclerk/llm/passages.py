@@ -352,7 +352,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
             [t if r is None else cut_words(t, [(x["begin"], x["end"]) for x in r]) for t, r in zip(texts, ranges)]
         )
 
-    shorter = F.pandas_udf(cut, "string")("text", "ranges")
+    # Not deterministic in name only: else Spark cuts again for a filter on the text, in a second worker.
+    shorter = F.pandas_udf(cut, "string").asNondeterministic()("text", "ranges")
     return rows.join(ranges, "doc", "left").select(
         F.col("row").withField(text, F.when(F.col("ranges").isNull(), F.col("text")).otherwise(shorter)).alias("row")
     ).select("row.*")
