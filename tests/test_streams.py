@@ -3,12 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from timeclerk.plans.attendance import publish_ingest
 from timeclerk.plans.corrections import apply_attendance_corrections
 from timeclerk.plans.inputs import Inputs
 from timeclerk.sources.schemas import TABLES
-from timeclerk.streaming import attendance, corrections, merged, punches
+from timeclerk.streaming import attendance, corrections, derived, merged, punches
 from timeclerk.streaming.merged import MergedTable, file_stream
 
 MICRO_BATCHES = 8
@@ -86,3 +87,19 @@ def test_punches_are_dealt_by_their_number(spark, folder, monkeypatch):
     batch = Inputs(spark, folder)["clock_punches"].limit(1950)
     dealt = punches.dealt_by_id(batch)
     assert dealt.rdd.getNumPartitions() == batch.count() // 100 + 1 > 8
+
+
+@pytest.mark.parametrize("start", ["start_device_traffic"])
+def test_punches_are_grouped_before_they_are_joined(spark, folder, tmp_path, monkeypatch, start):
+    monkeypatch.setattr(derived, "_follow_punches", lambda stream, employees, table, figures, compute, *rest: compute)
+    t = Inputs(spark, folder)
+    compute = getattr(derived, start)(t["clock_punches"], t["employees"], "", str(tmp_path), "")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = t["clock_punches"].withColumn("reasons", F.lit(None).cast("array<string>"))
+        plan = compute(rows, rows)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joined = plan[plan.index("Join LeftSemi") :].splitlines()[1:]
+    assert next(line for line in joined if "Filter" not in line and "Project" not in line).lstrip(" :+-").startswith("Aggregate")

@@ -115,8 +115,8 @@ def start_device_traffic(
 
     def count(batch: DataFrame, rows: DataFrame) -> DataFrame:
         touched = batch.select("device_id", E.hour_start("punch_ts").alias("hour")).distinct()
-        accepted = rows.where(F.col("reasons").isNull()).withColumn("hour", E.hour_start("punch_ts"))
-        return hourly_traffic(accepted.join(touched, ["device_id", "hour"], "left_semi"))
+        # Counted before the join, so that it sorts hours and not all punches of these days.
+        return hourly_traffic(rows.where(F.col("reasons").isNull())).join(touched, ["device_id", "hour"], "left_semi")
 
     traffic = device_traffic(stream.sparkSession, traffic_dir)
     return _follow_punches(stream, employees, table_dir, traffic, count, checkpoint_dir, available_now)
