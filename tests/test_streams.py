@@ -89,7 +89,7 @@ def test_punches_are_dealt_by_their_number(spark, folder, monkeypatch):
     assert dealt.rdd.getNumPartitions() == batch.count() // 100 + 1 > 8
 
 
-@pytest.mark.parametrize("start", ["start_device_traffic"])
+@pytest.mark.parametrize("start", ["start_device_traffic", "start_people_on_site"])
 def test_punches_are_grouped_before_they_are_joined(spark, folder, tmp_path, monkeypatch, start):
     monkeypatch.setattr(derived, "_follow_punches", lambda stream, employees, table, figures, compute, *rest: compute)
     t = Inputs(spark, folder)

@@ -140,11 +140,12 @@ def start_people_on_site(
     def latest(batch: DataFrame, rows: DataFrame) -> DataFrame:
         touched = batch.select("employee_id").distinct()
         columns = ["employee_id", "punch_ts", "punch_id", "direction", "device_id"]
-        found = rows.where(F.col("reasons").isNull()).join(touched, "employee_id", "left_semi").select(*columns)
+        found = rows.where(F.col("reasons").isNull()).select(*columns)
         before = people.read()
         if before is not None:
-            found = found.unionByName(before.join(touched, "employee_id", "left_semi").select(*columns))
-        return found.groupBy("employee_id").agg(last).select("employee_id", "last.*")
+            found = found.unionByName(before.select(*columns))
+        # The last punches are found before the join, so that it sorts people and not all punches.
+        return found.groupBy("employee_id").agg(last).join(touched, "employee_id", "left_semi").select("employee_id", "last.*")
 
     return _follow_punches(stream, employees, table_dir, people, latest, checkpoint_dir, available_now)
 
