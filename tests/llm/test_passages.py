@@ -114,3 +114,24 @@ def test_texts_are_cut_once_for_a_filter_too(spark):
     left = passages.remove_repeated_passages(docs).withColumn("n", F.length("text")).filter("n > 0")
     assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert sorted(len(r.text.split()) for r in left.collect()) == [9, 9, 69]
+
+
+def test_near_copies_of_frequent_lines_are_all_found(spark):
+    rng = random.Random(11)
+    texts, pairs = [], []
+    passages_ = [[invented(rng, 17) for _ in range(4)] for _ in range(200)]
+    for lines in passages_:
+        texts += [invented(rng, 60) + line + invented(rng, 60) for line in lines]
+    for lines in passages_:
+        pairs.append((len(texts), len(texts) + 1))
+        passage = sum(lines, [])
+        changed = [*passage[:33], "different", *passage[34:]]
+        texts += [invented(rng, 60) + words + invented(rng, 60) for words in (passage, changed)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc long, text string")
+    found = {(r.first, r.doc): (r.begin, r.end) for r in passages.repeated_passages(docs).collect()}
+    assert found == {pair: (60, 128) for pair in pairs}
+
+
+def test_words_are_listed_for_their_first_holder():
+    ranges = [(7, 0, 60), (3, 10, 70), (5, 10, 65), (9, 0, 70)]
+    assert passages.first_holders(ranges) == [(3, 10, 70), (7, 0, 60)]

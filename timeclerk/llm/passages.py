@@ -1,18 +1,17 @@
 """Passages of 50 words or more that another document holds as well, or nearly.
 
-1. Under a hash function, every run of shingles has a least value. A compact window
-   stands for all runs whose least value lies at the same place: the place, and how far
-   it is the least on either side. A Cartesian tree gives the few windows that are long
-   enough, about two for each passage length of text.
-2. Windows of different documents with the same least shingle are joined by it. Each is
-   linked to the first of the documents, so a passage in very many of them makes one
-   link a window.
-3. Exact copies agree under every hash function. Where linked windows of all of them
-   overlap, each run of 50 words is looked up as a whole, so every exact copy is found,
+1. Of every few shingles in a row the one with the least hash is an anchor. Texts that
+   hold the same few shingles in a row have the same anchor there.
+2. Anchors of several documents are linked to the first of them. Each run of 50 words
+   whose anchors all have links is looked up as a whole, so every exact copy is found,
    however frequent its single lines are in other documents.
-4. Where the linked windows of enough hash functions overlap lies a candidate for a near
-   copy, which is compared with the first document word by word, in shingles. Candidates
-   of which every word lies in an exact copy have nothing left to find.
+3. A document is compared with the first holder of its anchors, shingle by shingle, where
+   they share enough anchors for a near copy. Stretches that are an exact copy from it have
+   nothing left to find.
+4. Frequent lines may hide a passage's other holder behind a first one that has the line
+   only. So where enough anchors are still not covered for a passage, the document is
+   compared with all earlier holders of the rarest of them: as many as every holder of
+   such a passage must have one of.
 """
 
 from __future__ import annotations
@@ -28,22 +27,27 @@ from pyspark.sql import functions as F
 
 from timeclerk.llm.shingles import SHINGLE_WORDS, shingle_batches
 from timeclerk.llm.tables import discard, read, saved
-from timeclerk.llm.words import WORD_PATTERN, split_words, text_or_empty
+from timeclerk.llm.words import WORD_PATTERN, split_words, text_key, text_or_empty
 
 MIN_WORDS = 50
 #: Shingles of a passage that the other document must hold, as a share.
 SIMILARITY = 0.8
-#: Hash functions, and how many must agree on a candidate; comparing it removes the false ones.
-HASHES, ENOUGH_HASHES = 5, 2
 LENGTH = MIN_WORDS - SHINGLE_WORDS + 1
+#: Shingles in a row of which one is an anchor.
+ANCHORED = 5
+#: Shingles that a changed, added, removed or moved word makes unknown, at the least.
+CHANGE = SHINGLE_WORDS - 1
+#: Anchors that a near copy shares at the least: those of ``LENGTH`` shingles with two changes.
+FEWEST_ANCHORS = 5
+#: Words before and after the shared anchors that may belong to a passage too.
+MARGIN = 25
 #: Rows of a batch that a task works on at once, and rows or characters that it collects
 #: before it passes them on. A stretch may be linked to many documents, so without these
 #: bounds a task's memory would grow with what documents share.
 ROWS_AT_ONCE, MOST_ROWS, MOST_CHARACTERS = 500, 50_000, 1 << 22
 
 _random = np.random.default_rng(77)
-FACTORS = _random.integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-TERMS = _random.integers(1, 1 << 63, HASHES, dtype=np.uint64)
+FACTORS = _random.integers(1, 1 << 62, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def sliding(values: np.ndarray, width: int, choose: Callable) -> np.ndarray:
@@ -55,6 +59,13 @@ def sliding(values: np.ndarray, width: int, choose: Callable) -> np.ndarray:
     return choose(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def least_places(values: np.ndarray, length: int) -> np.ndarray:
+    """Places of the values that are the least of some run of ``length``."""
+    border = np.zeros(length - 1, np.uint64)
+    least = np.concatenate([border, sliding(values, length, np.minimum), border])
+    return np.flatnonzero(sliding(least, length, np.maximum) == values)
+
+
 def compact_windows(values: np.ndarray, length: int) -> list[tuple[int, int, int]]:
     """(left, place, right) of all windows of ``length`` or more; a 0 is a border.
 
@@ -63,9 +74,7 @@ def compact_windows(values: np.ndarray, length: int) -> list[tuple[int, int, int
     """
     if len(values) < length:
         return []
-    least = sliding(values, length, np.minimum)
-    border = np.zeros(length - 1, np.uint64)
-    chosen = np.flatnonzero(sliding(np.concatenate([border, least, border]), length, np.maximum) == values)
+    chosen = least_places(values, length)
     windows, open_ = [], []
     for place, value in zip(chosen.tolist() + [len(values)], values[chosen].tolist() + [-1]):
         while open_ and open_[-1][1] > value:
@@ -77,59 +86,55 @@ def compact_windows(values: np.ndarray, length: int) -> list[tuple[int, int, int
     return windows
 
 
-def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         first = 0
         for shingles, counts in shingle_batches(batch["text"]):
             docs = batch["doc"].to_numpy()[first : first + len(counts)]
             first += len(counts)
+            # A 0 between the texts keeps runs within one of them.
             owner = np.repeat(np.arange(len(counts)), counts)
             places = np.arange(len(shingles)) + owner + 1
             begins = np.cumsum(counts) - counts + np.arange(len(counts)) + 1
-            for number in range(HASHES):
-                values = np.zeros(len(shingles) + len(counts) + 1, np.uint64)
-                values[places] = np.maximum(shingles * FACTORS[number] + TERMS[number], np.uint64(1))
-                found = np.array(compact_windows(values, LENGTH), np.int64).reshape(-1, 3)
-                own = np.searchsorted(begins, found[:, 1], side="right") - 1
-                yield pd.DataFrame(
-                    {
-                        "least": values[found[:, 1]].view(np.int64),
-                        "doc": docs[own],
-                        "low": found[:, 0] - begins[own],
-                        "high": found[:, 2] - begins[own],
-                        "number": number,
-                    }
-                )
-
-
-def overlaps(events: list[tuple[int, int, int, int]], enough: int) -> list[tuple[int, int, set[int]]]:
-    """Stretches where windows of ``enough`` hash functions overlap, and what they link to.
-
-    Events are in order: place, 1 where a window begins or 0 after its end, number of the
-    hash function, linked document.
-    """
-    active, functions, found, begin = [0] * HASHES, 0, [], None
-    here: dict[int, int] = {}
-    linked: set[int] = set()
-    for place, opens, number, first in events:
-        if opens:
-            functions += not active[number]
-            active[number] += 1
-            here[first] = here.get(first, 0) + 1
-            if begin is not None:
-                linked.add(first)
-            elif functions >= enough:
-                begin, linked = place, set(here)
-        else:
-            active[number] -= 1
-            functions -= not active[number]
-            here[first] -= 1
-            if not here[first]:
-                del here[first]
-            if begin is not None and functions < enough:
-                if place - begin >= LENGTH:
-                    found.append((begin, place - 1, linked))
-                begin = None
+            values = np.zeros(len(shingles) + len(counts) + ANCHORED, np.uint64)
+            values[places] = np.maximum(shingles * FACTORS[0], np.uint64(1))
+            chosen = least_places(values, ANCHORED)
+            chosen = chosen[values[chosen] > 0]
+            own = np.searchsorted(begins, chosen, side="right") - 1
+            yield pd.DataFrame(
+                {"anchor": values[chosen].view(np.int64), "doc": docs[own], "place": chosen - begins[own]}
+            )
+
+
+def chains(places: np.ndarray) -> list[tuple[int, int]]:
+    """First and last of the places that follow each other as anchors of copied words do."""
+    gaps = np.flatnonzero(np.diff(places) > ANCHORED)
+    return list(zip(places[np.append(0, gaps + 1)].tolist(), places[np.append(gaps, len(places) - 1)].tolist()))
+
+
+def possible_passages(places: np.ndarray) -> list[tuple[int, int]]:
+    """First and last anchor of each stretch that may hold a near copy, from the places of
+    the anchors shared. Counts the fewest unknown shingles that can lie between and around."""
+    if len(places) < FEWEST_ANCHORS:
+        return []
+    around, joined = 2 * ANCHORED - 1, []
+    for first, last in chains(places):
+        unknown = 0
+        while joined:
+            before = joined[-1]
+            between = max(CHANGE, (first - before[1] - ANCHORED) // 2)
+            if before[2] + between + unknown > (1 - SIMILARITY) * (last - before[0] + around):
+                break
+            first, unknown = before[0], before[2] + between + unknown
+            joined.pop()
+        joined.append((first, last, unknown))
+    found = []
+    for first, last, unknown in joined:
+        length = last - first + around
+        # Words beyond a change near an end are too few for an anchor.
+        changes = max(0, -((length - LENGTH) // (2 * CHANGE)))
+        if unknown + CHANGE * changes <= (1 - SIMILARITY) * (length + 2 * CHANGE * changes):
+            found.append((first, last))
     return found
 
 
@@ -140,27 +145,35 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(begin, ROWS_AT_ONCE)
 
 
+OPEN = pa.schema([("doc", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("anchor", pa.int64())])
+
+
 def _candidate_batch(rows: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc", "first", "low", "high"])
 
 
+def _held(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, document, and its anchors in order: place, hash, first holder, frequency."""
+    anchors = batch.column("anchors")
+    ends = np.cumsum(anchors.value_lengths().to_numpy(zero_copy_only=False)).tolist()
+    columns = [column.to_numpy() for column in anchors.flatten().flatten()]
+    for row, (doc, begin, end) in enumerate(zip(batch.column("doc").to_pylist(), [0, *ends], ends)):
+        order = np.argsort(columns[0][begin:end])
+        yield row, doc, *(column[begin:end][order] for column in columns)
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        windows = batch.column("windows")
-        ends = np.cumsum(windows.value_lengths().to_numpy(zero_copy_only=False))
-        low, high, number, first = (column.to_numpy() for column in windows.flatten().flatten())
         rows = []
-        for doc, begin, end in zip(batch.column("doc").to_pylist(), [0, *ends.tolist()], ends.tolist()):
-            place = np.concatenate([low[begin:end], high[begin:end] + 1])
-            opens = np.repeat([1, 0], end - begin)
-            order = np.lexsort((opens, place))
-            sides = (place, opens, np.tile(number[begin:end], 2), np.tile(first[begin:end], 2))
-            events = list(zip(*(side[order].tolist() for side in sides)))
-            others = overlaps([event for event in events if event[3] != doc], ENOUGH_HASHES)
-            rows += [(doc, other, a, b) for a, b, linked in others for other in linked]
+        for _, doc, places, _, firsts, _ in _held(batch):
             # Linked to its own document, a stretch is looked up for exact copies.
-            rows += [(doc, doc, a, b) for a, b, _ in overlaps(events, HASHES)]
+            rows += [(doc, doc, a, b) for a, b in chains(places) if b - a + 2 * ANCHORED - 1 >= LENGTH]
+            order = np.argsort(firsts, kind="stable")
+            others, begins, counts = np.unique(firsts[order], return_index=True, return_counts=True)
+            for at in np.flatnonzero((counts >= FEWEST_ANCHORS) & (others != doc)).tolist():
+                shared = places[order[begins[at] : begins[at] + counts[at]]]
+                rows += [(doc, int(others[at]), a, b) for a, b in possible_passages(shared)]
             if len(rows) >= MOST_ROWS:
                 yield _candidate_batch(rows)
                 rows = []
@@ -168,14 +181,49 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _candidate_batch(rows)
 
 
+def rarest(places: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """Which anchors to look up: without the rest of them, which are more frequent, no passage is possible."""
+    steps = np.unique(frequency)
+    low, high = 0, len(steps) - 1
+    while low < high:
+        middle = (low + high) // 2
+        if possible_passages(places[frequency > steps[middle]]):
+            low = middle + 1
+        else:
+            high = middle
+    return frequency <= steps[low]
+
+
+def _left_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches outside the passages found that may hold others, once for each anchor to look up."""
+    for batch in slices(batches):
+        found, parts = batch.column("found"), []
+        for row, doc, places, anchors, firsts, frequency in _held(batch):
+            left = firsts != doc
+            if found[row].is_valid:
+                begins, ends = (column.to_numpy() for column in found[row].values.flatten())
+                _, begins, ends = merged(np.zeros(len(begins), np.int64), begins, ends)
+                at = np.searchsorted(begins, places, side="right") - 1
+                left &= (at < 0) | (places + SHINGLE_WORDS > ends[at])
+            places, anchors, frequency = places[left], anchors[left], frequency[left]
+            for low, high in possible_passages(places):
+                within = slice(*np.searchsorted(places, [low, high + 1]))
+                chosen = np.unique(anchors[within][rarest(places[within], frequency[within])])
+                parts.append(pd.DataFrame({"doc": doc, "low": low, "high": high, "anchor": chosen}))
+        if parts:
+            yield pa.RecordBatch.from_pandas(pd.concat(parts), OPEN, preserve_index=False)
+
+
 def uncovered(stretches: list[dict], copies: list[dict] | None) -> list[dict]:
-    """The stretches with a word that lies in none of the copied ranges."""
-    if copies is None or not len(copies):
-        return stretches
-    begins, ends = (np.array([copy[side] for copy in copies]) for side in ("begin", "end"))
-    _, begins, ends = merged(np.zeros(len(begins), np.int64), begins, ends)
-    within = np.searchsorted(begins, [stretch["low"] for stretch in stretches], side="right") - 1
-    return [s for s, at in zip(stretches, within) if at < 0 or s["high"] + SHINGLE_WORDS > ends[at]]
+    """The stretches with a word that lies in no exact copy from the same document."""
+    ranges: dict[int, list[tuple[int, int]]] = {}
+    for copy in copies if copies is not None else []:
+        ranges.setdefault(copy["first"], []).append((copy["begin"], copy["end"]))
+    return [
+        s
+        for s in stretches
+        if not any(a <= s["low"] and s["high"] + SHINGLE_WORDS <= b for a, b in ranges.get(s["first"], []))
+    ]
 
 
 def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,8 +235,9 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             left = uncovered(stretches, copies)
             words = split_words(text) if len(left) else []
             for stretch in left:
-                passage = b" ".join(words[stretch["low"] : stretch["high"] + SHINGLE_WORDS])
-                rows.append((doc, stretch["first"], stretch["low"], passage.decode("utf-8", "surrogatepass")))
+                low = max(0, stretch["low"] - MARGIN)
+                passage = b" ".join(words[low : stretch["high"] + SHINGLE_WORDS + MARGIN])
+                rows.append((doc, stretch["first"], low, passage.decode("utf-8", "surrogatepass")))
                 characters += len(passage)
                 if characters >= MOST_CHARACTERS:
                     yield pd.DataFrame(rows, columns=columns)
@@ -276,50 +325,88 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(ids + words, ["doc", "first", "begin", "end"])
 
 
+def first_holders(ranges: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Of (holder, begin, end), those with a word that no lower holder has in its ranges."""
+    covered, kept = np.zeros(max(end for _, _, end in ranges), bool), []
+    for first, begin, end in sorted(ranges):
+        if not covered[begin:end].all():
+            covered[begin:end] = True
+            kept.append((first, begin, end))
+    return kept
+
+
+def _first_holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = [
+            (doc, *kept)
+            for doc, ranges in zip(batch["doc"], batch["ranges"])
+            for kept in first_holders([(r["first"], r["begin"], r["end"]) for r in ranges])
+        ]
+        yield pd.DataFrame(rows, columns=["doc", "first", "begin", "end"])
+
+
 def repeated_passages(texts: DataFrame) -> DataFrame:
     """``doc``, ``first``, ``begin``, ``end``: passages of ``doc`` that ``first`` holds too.
 
     ``texts`` has ``doc``, a long that is unique for a document, and ``text``. The document
     with the least ``doc`` of those that share a passage keeps it and isn't listed for it.
+    Later holders needn't be listed with each other: without the words listed, no document
+    has a passage left that an earlier one holds.
     Words count from 0; ``end`` is the first word after the passage. Texts of fewer than
     50 words, null ones included, have no passages; repeats within a text don't count.
     """
-    windows = saved(
-        texts.select("doc", "text").mapInPandas(_windows, "least long, doc long, low int, high int, number int"),
-        "passage-windows",
+    index = saved(texts.select("doc", "text").mapInPandas(_anchors, "anchor long, doc long, place int"), "passage-anchors")
+    holders = index.groupBy("anchor").agg(
+        F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("frequency")
     )
-    firsts = windows.groupBy("least").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    linked = windows.join(firsts.drop("last"), "least").drop("least")
-    by_doc = linked.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "number", "first")).alias("windows"))
-    candidates = saved(
-        by_doc.mapInArrow(_candidates, "doc long, first long, low int, high int"), "passage-candidates"
-    )
-    discard(windows)
+    # Saved, so that its shuffle files are gone before the join writes its own.
+    holders = saved(holders.filter("first < last").drop("last"), "passage-holders")
+    linked = index.join(holders, "anchor")
+    anchors = F.collect_list(F.struct("place", "anchor", "first", "frequency")).alias("anchors")
+    held = saved(linked.groupBy("doc").agg(anchors).filter(F.size("anchors") >= FEWEST_ANCHORS), "passage-links")
+    discard(index)
+    discard(holders)
+    candidates = saved(held.mapInArrow(_candidates, "doc long, first long, low int, high int"), "passage-candidates")
     whole = texts.select("doc", "text")
     form = "doc long, first long, begin int, end int"
     ranges = F.collect_list(F.struct("begin", "end"))
 
-    def stretches_with_text(chosen: Column, copies: DataFrame | None = None) -> DataFrame:
-        stretches = F.collect_set(F.struct("first", "low", "high")).alias("stretches")
-        own = candidates.filter(chosen).groupBy("doc").agg(stretches)
+    def with_text(chosen: DataFrame, copies: DataFrame | None = None) -> DataFrame:
+        own = chosen.groupBy("doc").agg(F.collect_set(F.struct("first", "low", "high")).alias("stretches"))
         own = own.join(copies, "doc", "left") if copies else own.withColumn("copies", F.lit(None))
         return own.join(whole, "doc")
 
-    runs = stretches_with_text(F.col("first") == F.col("doc")).mapInPandas(_runs, "run long, doc long, begin int")
+    def compared(passages: DataFrame) -> DataFrame:
+        pairs = passages.alias("passages").join(whole.alias("firsts"), F.col("passages.first") == F.col("firsts.doc"))
+        return pairs.select("passages.*", "firsts.text").mapInPandas(_verify, form)
+
+    runs = with_text(candidates.filter("first = doc")).mapInPandas(_runs, "run long, doc long, begin int")
     runs = saved(runs, "passage-runs")
     keepers = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
     exact = runs.join(keepers, "run").filter("doc <> first")
     exact = exact.select("doc", "first", "begin", (F.col("begin") + MIN_WORDS).alias("end"))
     exact = saved(exact.groupBy("doc", "first").agg(ranges.alias("ranges")).mapInArrow(_merge, form), "passage-copies")
     discard(runs)
-    others = stretches_with_text(F.col("first") != F.col("doc"), exact.groupBy("doc").agg(ranges.alias("copies")))
-    compared = (
-        others.mapInPandas(_passages, "doc long, first long, low int, passage string").alias("passages")
-        .join(whole.alias("firsts"), F.col("passages.first") == F.col("firsts.doc"))
-        .select("passages.*", "firsts.text")
-    )
-    found = exact.unionByName(compared.mapInPandas(_verify, form))
-    return found.groupBy("doc", "first").agg(ranges.alias("ranges")).mapInArrow(_merge, form)
+    cut = "doc long, first long, low int, passage string"
+    copies = F.collect_list(F.struct("first", "begin", "end")).alias("copies")
+    others = with_text(candidates.filter("first <> doc"), exact.groupBy("doc").agg(copies))
+    found = exact.unionByName(saved(compared(others.mapInPandas(_passages, cut)), "passage-near-copies"))
+
+    known = held.join(found.groupBy("doc").agg(ranges.alias("found")), "doc", "left")
+    left = saved(known.mapInArrow(_left_open, "doc long, low int, high int, anchor long"), "passage-open")
+    earlier = held.select(F.explode("anchors.anchor").alias("anchor"), F.col("doc").alias("first"))
+    earlier = earlier.join(left.select("anchor").distinct(), "anchor", "left_semi").distinct()
+    # Of equal texts the first one holds all that the others do.
+    different = texts.groupBy(text_key(F.col("text"))).agg(F.min("doc").alias("first")).select("first")
+    earlier = earlier.join(different, "first", "left_semi")
+    pairs = left.join(earlier, "anchor").filter("first < doc")
+    pairs = pairs.select("doc", "first", F.greatest(F.col("low") - MARGIN, F.lit(0)).alias("low")).distinct()
+    stretches = with_text(left.withColumn("first", F.col("doc"))).mapInPandas(_passages, cut)
+    rest = compared(stretches.drop("first").join(pairs, ["doc", "low"]).select("doc", "first", "low", "passage"))
+    rest = rest.groupBy("doc", "begin", "end").agg(F.min("first").alias("first"))
+    rest = rest.groupBy("doc").agg(F.collect_list(F.struct("first", "begin", "end")).alias("ranges"))
+    rest = rest.mapInPandas(_first_holders, form)
+    return found.unionByName(rest).groupBy("doc", "first").agg(ranges.alias("ranges")).mapInArrow(_merge, form)
 
 
 def cut_words(text: str, ranges: list) -> str:
