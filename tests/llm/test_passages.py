@@ -135,3 +135,26 @@ def test_near_copies_of_frequent_lines_are_all_found(spark):
 def test_words_are_listed_for_their_first_holder():
     ranges = [(7, 0, 60), (3, 10, 70), (5, 10, 65), (9, 0, 70)]
     assert passages.first_holders(ranges) == [(3, 10, 70), (7, 0, 60)]
+
+
+def test_a_document_with_fewer_shingles_never_has_more():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        known = np.repeat(rng.random(30) < 0.8, rng.integers(1, 9, 30))
+        covered = np.repeat(rng.random(len(known) // 20 + 2) < 0.5, 20)[: len(known) + 4]
+        part = known & (rng.random(len(known)) < 0.98)
+        if any(not covered[begin:end].all() for begin, end in passages.shared_runs(part)):
+            assert passages.may_hold_more(known, covered)
+    assert not passages.may_hold_more(np.ones(45, bool), np.zeros(49, bool))
+
+
+def test_only_shingles_that_compared_holders_lack_are_looked_up():
+    places, frequency = np.arange(100), np.full(100, 5000)
+    firsts = np.full((100, 2), 3)
+    found, others = passages.compare_at_hand(9, places, places + 700, frequency, firsts)
+    assert found == [(3, 0, 104)] and len(others) == 0
+    # Two frequent phrases, each too short for a passage, and each with a holder of its own.
+    firsts[:40], firsts[40:] = 3, 4
+    frequency[40:80] = 20
+    found, others = passages.compare_at_hand(9, places[:80], places[:80] + 700, frequency[:80], firsts[:80])
+    assert found == [] and 0 < len(others) <= 40 and others.min() >= 740

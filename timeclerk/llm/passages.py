@@ -9,9 +9,10 @@
    they share enough anchors for a near copy. Stretches that are an exact copy from it have
    nothing left to find.
 4. Frequent lines may hide a passage's other holder behind a first one that has the line
-   only. So where enough anchors are still not covered for a passage, the document is
-   compared with all earlier holders of the rarest of them: as many as every holder of
-   such a passage must have one of.
+   only. So where enough anchors are still not covered for a passage, all shingles there are
+   looked up in the earlier documents that may hold it. A few holders of each shingle are
+   compared at once. Where a passage is still possible, the document is compared with all
+   earlier holders of the rarest shingles: as many as every holder of it must have one of.
 """
 
 from __future__ import annotations
@@ -46,6 +47,11 @@ MARGIN = 25
 #: bounds a task's memory would grow with what documents share.
 ROWS_AT_ONCE, MOST_ROWS, MOST_CHARACTERS = 500, 50_000, 1 << 22
 
+#: Earlier holders of a shingle that a stretch is compared with before any others are looked up.
+AT_HAND = 16
+#: Stands for no holder: no document comes before it.
+LAST = (1 << 63) - 1
+
 _random = np.random.default_rng(77)
 FACTORS = _random.integers(1, 1 << 62, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -101,8 +107,12 @@ def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             chosen = least_places(values, ANCHORED)
             chosen = chosen[values[chosen] > 0]
             own = np.searchsorted(begins, chosen, side="right") - 1
+            anchors = values[chosen]
+            # Phrases that a text repeats count once for it.
+            once = np.zeros(len(chosen), bool)
+            once[np.unique(anchors + own.astype(np.uint64) * FACTORS[1], return_index=True)[1]] = True
             yield pd.DataFrame(
-                {"anchor": values[chosen].view(np.int64), "doc": docs[own], "place": chosen - begins[own]}
+                {"anchor": anchors.view(np.int64), "doc": docs[own], "place": chosen - begins[own], "once": once}
             )
 
 
@@ -181,17 +191,24 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _candidate_batch(rows)
 
 
-def rarest(places: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """Which anchors to look up: without the rest of them, which are more frequent, no passage is possible."""
+def rarest(
+    places: np.ndarray, hashes: np.ndarray, frequency: np.ndarray, possible: Callable = possible_passages
+) -> np.ndarray:
+    """The hashes to look up: few and rare ones without which no passage is ``possible``."""
     steps = np.unique(frequency)
     low, high = 0, len(steps) - 1
     while low < high:
         middle = (low + high) // 2
-        if possible_passages(places[frequency > steps[middle]]):
+        if possible(places[frequency > steps[middle]]):
             low = middle + 1
         else:
             high = middle
-    return frequency <= steps[low]
+    chosen = frequency <= steps[low]
+    for at in np.flatnonzero(chosen)[np.argsort(-frequency[chosen], kind="stable")]:
+        fewer = chosen & (hashes != hashes[at])
+        if chosen[at] and not possible(places[~fewer]):
+            chosen = fewer
+    return np.unique(hashes[chosen])
 
 
 def _left_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +225,7 @@ def _left_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places, anchors, frequency = places[left], anchors[left], frequency[left]
             for low, high in possible_passages(places):
                 within = slice(*np.searchsorted(places, [low, high + 1]))
-                chosen = np.unique(anchors[within][rarest(places[within], frequency[within])])
+                chosen = rarest(places[within], anchors[within], frequency[within])
                 parts.append(pd.DataFrame({"doc": doc, "low": low, "high": high, "anchor": chosen}))
         if parts:
             yield pa.RecordBatch.from_pandas(pd.concat(parts), OPEN, preserve_index=False)
@@ -290,6 +307,90 @@ def _shingles_of(texts: pd.Series) -> list[np.ndarray]:
     return [part for shingles, counts in shingle_batches(texts) for part in np.split(shingles, np.cumsum(counts)[:-1])]
 
 
+def _stretch_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in _passages(batches):
+        for doc, low, own in zip(batch["doc"], batch["low"], _shingles_of(batch["passage"])):
+            yield pd.DataFrame({"shingle": own.view(np.int64), "doc": doc, "low": low, "place": np.arange(len(own))})
+
+
+def _text_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        at = 0
+        for shingles, counts in shingle_batches(batch["text"]):
+            firsts = np.repeat(batch["first"].to_numpy()[at : at + len(counts)], counts)
+            at += len(counts)
+            yield pd.DataFrame({"shingle": shingles.view(np.int64), "first": firsts})
+
+
+def may_hold_more(known: np.ndarray, covered: np.ndarray) -> bool:
+    """Whether a document can have a passage with a word not ``covered`` if it holds the
+    ``known`` shingles, or some of them."""
+    sums = np.append(0, np.cumsum(known - SIMILARITY))
+    # The best end from each place on; a passage ends where that is no less than its beginning.
+    best = np.maximum.accumulate(np.where(np.append(False, known), sums, -np.inf)[::-1])[::-1]
+    begins = np.flatnonzero(known)
+    ends = np.searchsorted(-best, 1e-9 - sums[begins], side="right") - 1
+    begins, ends = begins[ends - begins >= LENGTH], ends[ends - begins >= LENGTH]
+    new = np.append(0, np.cumsum(~covered))
+    return bool((new[ends + SHINGLE_WORDS - 1] > new[begins]).any())
+
+
+def compare_at_hand(
+    doc: int, places: np.ndarray, shingles: np.ndarray, frequency: np.ndarray, firsts: np.ndarray
+) -> tuple[list[tuple[int, int, int]], np.ndarray]:
+    """Passages of a stretch that the holders at hand have, as (holder, begin, end), and the
+    shingles whose other holders may have more.
+
+    ``firsts`` has a row of holders for each of the ``places``.
+    """
+    covered = np.zeros(places.max() + SHINGLE_WORDS, bool)
+
+    def known(chosen: np.ndarray) -> np.ndarray:
+        return np.isin(np.arange(places.max() + 1), chosen)
+
+    def possible(chosen: np.ndarray) -> bool:
+        return may_hold_more(known(chosen), covered)
+
+    earlier = firsts < doc
+    some = earlier.any(axis=1)
+    if not possible(places[some]):
+        return [], shingles[:0]
+    found, held = [], []
+    holders, counts = np.unique(firsts[earlier], return_counts=True)
+    for holder in holders[counts >= SIMILARITY * LENGTH].tolist():
+        held.append((firsts == holder).any(axis=1))
+        found += [(holder, begin, end) for begin, end in shared_runs(known(places[held[-1]]))]
+    for _, begin, end in found:
+        covered[begin:end] = True
+    if not possible(places[some]):
+        return found, shingles[:0]
+    # Who has no shingle that a compared holder lacks has no other passage than that one.
+    choices = [rarest(places[some], shingles[some], frequency[some], possible)]
+    choices += [np.unique(shingles[some & ~own]) for own in held if not possible(places[own])]
+    costs = dict(zip(shingles.tolist(), frequency.tolist()))
+    return found, min(choices, key=lambda choice: sum(costs[shingle] for shingle in choice.tolist()))
+
+
+COMPARED = "doc long, low int, shingle long, first long, begin int, end int"
+
+
+def _compare_at_hand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["doc", "low", "shingle", "first", "begin", "end"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    for batch in slices(batches):
+        rows, known = [], batch.column("known")
+        ends = np.cumsum(known.value_lengths().to_numpy(zero_copy_only=False)).tolist()
+        columns = [column.to_numpy() for column in known.flatten().flatten()]
+        ids = zip(batch.column("doc").to_pylist(), batch.column("low").to_pylist())
+        for (doc, low), begin, end in zip(ids, [0, *ends], ends):
+            places, shingles, frequency, *firsts = (column[begin:end] for column in columns)
+            found, others = compare_at_hand(doc, places, shingles, frequency, np.stack(firsts, axis=1))
+            rows += [(doc, low, None, first, low + a, low + b) for first, a, b in found]
+            rows += [(doc, low, shingle, None, None, None) for shingle in others.tolist()]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Passages compared with the first document; rows of one come together, so it is read once."""
     for batch in (whole[i : i + ROWS_AT_ONCE] for whole in batches for i in range(0, len(whole), ROWS_AT_ONCE)):
@@ -355,9 +456,9 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     Words count from 0; ``end`` is the first word after the passage. Texts of fewer than
     50 words, null ones included, have no passages; repeats within a text don't count.
     """
-    index = saved(texts.select("doc", "text").mapInPandas(_anchors, "anchor long, doc long, place int"), "passage-anchors")
+    index = saved(texts.select("doc", "text").mapInPandas(_anchors, "anchor long, doc long, place int, once boolean"), "passage-anchors")
     holders = index.groupBy("anchor").agg(
-        F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("frequency")
+        F.min("doc").alias("first"), F.max("doc").alias("last"), F.count_if("once").alias("frequency")
     )
     # Saved, so that its shuffle files are gone before the join writes its own.
     holders = saved(holders.filter("first < last").drop("last"), "passage-holders")
@@ -399,10 +500,25 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     # Of equal texts the first one holds all that the others do.
     different = texts.groupBy(text_key(F.col("text"))).agg(F.min("doc").alias("first")).select("first")
     earlier = earlier.join(different, "first", "left_semi")
-    pairs = left.join(earlier, "anchor").filter("first < doc")
-    pairs = pairs.select("doc", "first", F.greatest(F.col("low") - MARGIN, F.lit(0)).alias("low")).distinct()
-    stretches = with_text(left.withColumn("first", F.col("doc"))).mapInPandas(_passages, cut)
-    rest = compared(stretches.drop("first").join(pairs, ["doc", "low"]).select("doc", "first", "low", "passage"))
+    possible = earlier.select("first").distinct().join(whole.withColumnRenamed("doc", "first"), "first")
+    stretches = with_text(left.withColumn("first", F.col("doc")))
+    wanted = stretches.mapInPandas(_stretch_shingles, "shingle long, doc long, low int, place int")
+    wanted = saved(wanted, "passage-shingles")
+    shingles = possible.mapInPandas(_text_shingles, "shingle long, first long")
+    shingles = shingles.join(wanted.select("shingle").distinct(), "shingle", "left_semi").distinct()
+    shingles = saved(shingles, "passage-shingle-holders")
+    part = F.pmod(F.xxhash64("first"), F.lit(AT_HAND))
+    least = [F.min(F.when(part == n, F.col("first"))) for n in range(AT_HAND)]
+    at_hand = [F.coalesce(first, F.lit(LAST)).alias(f"first_{n}") for n, first in enumerate(least)]
+    known = wanted.join(shingles.groupBy("shingle").agg(F.count("*").alias("frequency"), *at_hand), "shingle")
+    columns = ["place", "shingle", "frequency", *(f"first_{n}" for n in range(AT_HAND))]
+    known = known.groupBy("doc", "low").agg(F.collect_list(F.struct(*columns)).alias("known"))
+    near = saved(known.mapInArrow(_compare_at_hand, COMPARED), "passage-compared")
+    pairs = near.select("doc", "low", "shingle").join(shingles, "shingle").filter("first < doc")
+    pairs = pairs.select("doc", "first", "low").distinct()
+    cut_out = stretches.mapInPandas(_passages, cut).drop("first")
+    rest = compared(cut_out.join(pairs, ["doc", "low"]).select("doc", "first", "low", "passage"))
+    rest = rest.unionByName(near.filter("shingle is null").select("doc", "first", "begin", "end"))
     rest = rest.groupBy("doc", "begin", "end").agg(F.min("first").alias("first"))
     rest = rest.groupBy("doc").agg(F.collect_list(F.struct("first", "begin", "end")).alias("ranges"))
     rest = rest.mapInPandas(_first_holders, form)
