@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from timeclerk.operators import punches as P
 from timeclerk.operators.absence import leave_against_requests
 from timeclerk.plans import month_view
+from timeclerk.plans.punches import peak_people_on_site
 from timeclerk.sources.schemas import TABLES
 
 START = datetime(2025, 3, 1)
@@ -28,6 +29,30 @@ def test_peaks_match_a_count_of_every_moment(spark):
     assert P.peak_occupancy(spark.createDataFrame([], "start_ts timestamp_ntz, end_ts timestamp_ntz")).count() == 0
 
 
+def test_people_who_leave_right_after_midnight(spark):
+    """Nothing happens at midnight itself, but the most people of the second day are there then."""
+    stays = [(START + timedelta(hours=20, minutes=i), START + timedelta(hours=24, minutes=20 + i)) for i in range(3)]
+    stays += [(None, START), (START, None), (START + timedelta(hours=30), START + timedelta(hours=31))]
+    found = P.peak_occupancy(spark.createDataFrame(stays, "start_ts timestamp_ntz, end_ts timestamp_ntz"))
+    midnight = START + timedelta(days=1)
+    assert {tuple(r) for r in found.collect()} == {
+        (START.date(), 3, START + timedelta(hours=20, minutes=2)),
+        (midnight.date(), 3, midnight),
+    }
+
+
+def test_peaks_read_and_pair_the_punches_once(spark, data_dir):
+    """Hours, midnights and moments all rest on the same stays."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused before it runs
+    try:
+        plan = peak_people_on_site(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan parquet [punch_id") == 1
+    assert plan.count("Generate inline") == 1
+
+
 def test_buddies_match_a_walk_over_each_device(spark):
     """One gate takes most swipes; pairs also follow each other across the hour."""
     draw = random.Random(4)

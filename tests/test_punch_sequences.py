@@ -32,3 +32,20 @@ def test_neighbours_match_brute_force(spark):
         gap = (by_id[pid][3] - by_id[prev][3]).total_seconds()
         same = by_id[pid][4] == by_id[prev][4]
         assert (pid in taps) == (same and gap <= 120)
+
+
+def test_odd_punches_among_neighbours(spark):
+    """Equal punches keep one order over the hour's edge; those without a badge or time are left out."""
+    at = datetime(2025, 3, 1, 9)
+    later = at + timedelta(hours=2)
+    rows = [
+        (1, 1, "door", at, "IN", at),
+        (2, 1, "door", later, "OUT", later),
+        (2, 1, "gate", later, "OUT", later),
+        (3, 1, "door", later + timedelta(hours=1), "IN", later),
+        (4, None, "door", at, "IN", at),
+        (5, 1, "door", None, "IN", at),
+    ]
+    found = P.with_neighbours(spark.createDataFrame(rows, S.CLOCK_PUNCHES)).collect()
+    ids = sorted((r.punch_id, r.prev.punch_id if r.prev else 0, r.next.punch_id if r.next else 0) for r in found)
+    assert ids == [(1, 0, 2), (2, 1, 2), (2, 2, 3), (3, 2, 0)]

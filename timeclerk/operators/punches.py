peak_people_on_site: pair punches and list stays once

Symptom: peak_people_on_site wrote 1067 MB and read 1676 MB of shuffle data for 0.09 GB of input.
Evidence: The plan scanned the punches twice, sent a summary of every hour to its employee and back to join it with all punches, and worked out the stays three times, because a join's own null filters kept Spark from reusing the shuffles.
Fix: Only the first and last punch of an hour now look for a neighbour in other hours, without a join, and midnights, hours and moments all come from one sum of arrivals and departures. work_intervals_from_punches, double_tap_punches and buddy_punch_pairs find neighbours the same way; their cost was not measured.
Effect: at 1 GB of input CPU 1746 -> 832 s, shuffle 11.23 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 0.88 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 537 -> 671 MB; at 6 GB of input CPU 8381 -> 3791 s, shuffle 67.93 -> 30.06 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 5.25 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1704 -> 947 s, shuffle 10.22 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 0.87 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 537 -> 671 MB.

@@ -11,8 +11,8 @@ badges. Two rules follow from that:
   join they would otherwise all hash to the same task.
 
 Per-employee sequences (previous / next punch) are windowed per employee and
-hour and stitched across hours through a per-hour summary, so no employee's
-whole history has to be held by one window task.
+hour and stitched across hours through each hour's first and last punch, so no
+employee's whole history has to be held by one window task.
 """
 
 from __future__ import annotations
@@ -135,32 +135,28 @@ def with_neighbours(punches: DataFrame, by: str = "employee_id", carried: tuple[
     Rows are windowed per employee and hour, so one window task holds at most
     one badge's punches of one hour (even a faulty reader repeating a badge
     cannot pile a whole history into one task, nor a busy gate all its days).
-    The hours are stitched through a per-(employee, hour) summary: the first
-    punch of an hour takes as ``prev`` the last punch of that employee's
-    previous active hour, and the last punch takes the next active hour's
-    first punch as ``next``.
+    The hours are stitched through their ends alone: the first punch of an hour takes
+    as ``prev`` the last punch of that employee's previous active hour, and the last
+    punch takes the next active hour's first punch as ``next``. Punches without a time
+    or without an employee have no neighbours and are left out.
     """
-    punch = F.struct("punch_ts", "punch_id", *carried)
-    p = punches.withColumn("_hour", E.hour_start("punch_ts"))
-    in_hour = Window.partitionBy(by, "_hour").orderBy("punch_ts", "punch_id")
-    p = p.withColumn("_prev", F.lag(punch).over(in_hour)).withColumn("_next", F.lead(punch).over(in_hour))
-    # Summarised from the windowed rows, which are already grouped by
-    # (employee, hour): both branches share one exchange, so the punches
-    # are read once.
-    hours = p.groupBy(by, "_hour").agg(F.min(punch).alias("_first"), F.max(punch).alias("_last"))
-    by_hour = Window.partitionBy(by).orderBy("_hour")
-    hours = hours.select(
-        by,
-        "_hour",
-        F.lag("_last").over(by_hour).alias("_prev_hour_last"),
-        F.lead("_first").over(by_hour).alias("_next_hour_first"),
-    )
-    return (
-        p.join(hours, [by, "_hour"])
-        .withColumn("prev", F.coalesce("_prev", "_prev_hour_last"))
-        .withColumn("next", F.coalesce("_next", "_next_hour_first"))
-        .drop("_prev", "_next", "_prev_hour_last", "_next_hour_first", "_hour")
-    )
+    columns = ["punch_ts", "punch_id", *carried]
+
+    def adjacent(step, window) -> F.Column:
+        # Built from single columns, so that no copy of them moves between tasks as a struct.
+        return F.when(step(F.lit(True)).over(window), F.struct(*[step(c).over(window).alias(c) for c in columns]))
+
+    p = punches.where(F.col(by).isNotNull() & F.col("punch_ts").isNotNull()).withColumn("_hour", E.hour_start("punch_ts"))
+    in_hour = Window.partitionBy(by, "_hour").orderBy(*columns)
+    p = p.withColumns({"prev": adjacent(F.lag, in_hour), "next": adjacent(F.lead, in_hour)}).drop("_hour")
+    inside = F.col("prev").isNotNull() & F.col("next").isNotNull()
+    # At most two punches an hour. Of equal ones the first has no ``prev`` yet.
+    ends = Window.partitionBy(by).orderBy(*columns, F.col("prev").isNotNull())
+    stitched = p.where(~inside).withColumns({
+        "prev": F.coalesce("prev", adjacent(F.lag, ends)),
+        "next": F.coalesce("next", adjacent(F.lead, ends)),
+    })
+    return p.where(inside).unionByName(stitched)
 
 
 def work_intervals(punches: DataFrame) -> DataFrame:
@@ -226,16 +222,22 @@ def peak_occupancy(intervals: DataFrame) -> DataFrame:
         F.struct(F.col("start_ts").alias("ts"), F.lit(1).alias("change")),
         F.struct(F.col("end_ts").alias("ts"), F.lit(-1).alias("change")),
     )
-    days = stays.agg(F.to_date(F.min("start_ts")).alias("a"), F.to_date(F.max("end_ts")).alias("b")).where("a IS NOT NULL")
-    midnights = days.select(F.explode(F.sequence("a", "b")).alias("day"))
-    midnights = midnights.select(F.col("day").cast("timestamp_ntz").alias("ts"), F.lit(0).alias("change"))
-    moments = stays.select(F.inline(ends)).unionByName(midnights).groupBy("ts").agg(F.sum("change").alias("change"))
-    moments = moments.withColumn("_hour", E.hour_start("ts"))
-    hours = moments.groupBy("_hour").agg(F.sum("change").alias("_net"))
+    changes = stays.select(F.inline(ends)).groupBy("ts").agg(F.sum("change").alias("change"))
+    changes = changes.withColumn("_hour", E.hour_start("ts"))
+    hours = changes.groupBy("_hour").agg(F.sum("change").alias("change"))
+    # Whoever is there over midnight came in or before an hour that changed the number of
+    # people, and leaves in or after another, so these hours span all midnights that count.
+    days = hours.where("change <> 0").agg(F.to_date(F.min("_hour")).alias("a"), F.to_date(F.max("_hour")).alias("b"))
+    midnights = days.where("a IS NOT NULL").select(F.explode(F.sequence("a", "b").cast("array<timestamp_ntz>")).alias("ts"))
+    midnights = midnights.select("ts", F.lit(0).alias("change"), F.col("ts").alias("_hour"))
+    moments = changes.unionByName(midnights)
+    hours = hours.unionByName(midnights.drop("ts")).groupBy("_hour").agg(F.sum("change").alias("_net"))
     earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.select("_hour", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_there"))
     so_far = F.sum("change").over(Window.partitionBy("_hour").orderBy("ts"))
-    people = moments.withColumn("_so_far", so_far).join(hours, "_hour").withColumn("people", F.col("_there") + F.col("_so_far"))
+    # Every hour is found. An inner join would add a filter to ``changes`` here but not
+    # above, and the stays would be computed twice.
+    people = moments.withColumn("_so_far", so_far).join(hours, "_hour", "left").withColumn("people", F.col("_there") + F.col("_so_far"))
     peak = people.groupBy(F.to_date("ts").alias("day")).agg(F.min(F.struct((-F.col("people")).alias("less"), "ts")).alias("_peak"))
     return peak.select(
         "day", (-F.col("_peak.less")).alias("peak_people"), F.col("_peak.ts").alias("peak_ts")
